@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyweave.functions.columns import ts_lit
 from skyweave.functions.grid import DEFAULT_GRID, HexGrid, cell_center
 from skyweave.operators.flatten import fresh_weather
-from skyweave.operators.latest import latest_per_key
+from skyweave.operators.latest import latest_per_key, one_per_key
 
 
 def _micros(d: timedelta) -> int:
@@ -59,9 +59,10 @@ def nearest_asof_join(left: DataFrame, right: DataFrame, by: str = "cell", left_
     """For each left row, the same-``by`` right row nearest in time within ``tolerance``.
 
     The tolerance is inclusive; at equal distance the earlier right row wins; among
-    right rows with the same time any one. Left rows without a candidate are
-    dropped; repeated left rows are kept unless ``dedupe_on`` names the columns of
-    a left key, in which case one row per key is returned.
+    right rows with the same time the greatest by its columns. Left rows without a
+    candidate are dropped; repeated left rows are kept unless ``dedupe_on`` names
+    the columns of a left key, in which case one row per key is returned (the
+    greatest by its other columns).
 
     Plan: both sides are unioned and shuffled once on ``(by, time bucket)``. Each
     right row is copied into every bucket within ``tolerance`` of it, so a bucket
@@ -96,9 +97,11 @@ def nearest_asof_join(left: DataFrame, right: DataFrame, by: str = "cell", left_
 
     cand = F.when(F.col("_side") == 0, F.struct(F.col("_t").alias("t"), F.col("_r").alias("r")))
     part = Window.partitionBy("_k", "_b")
-    back_w = part.orderBy(F.col("_t").asc(), F.col("_side").asc()) \
+    # At equal times the right row sorts first, and among right rows the greatest
+    # comes last, so both directions settle ties the same way.
+    back_w = part.orderBy(F.col("_t").asc(), F.col("_side").asc(), F.col("_r").asc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fwd_w = part.orderBy(F.col("_t").desc(), F.col("_side").asc()) \
+    fwd_w = part.orderBy(F.col("_t").desc(), F.col("_side").asc(), F.col("_r").asc()) \
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     scored = (both.withColumn("_back", F.last(cand, ignorenulls=True).over(back_w))
               .withColumn("_fwd", F.last(cand, ignorenulls=True).over(fwd_w))
@@ -114,7 +117,7 @@ def nearest_asof_join(left: DataFrame, right: DataFrame, by: str = "cell", left_
     flat = matched.select("_k", "_b", *out_cols)
     if dedupe_on:
         # Repeats of a left key share (by, bucket), so this needs no further shuffle.
-        flat = flat.dropDuplicates(["_k", "_b", *dedupe_on])
+        flat = one_per_key(flat, ["_k", "_b", *dedupe_on])
     return flat.drop("_k", "_b")
 
 
@@ -134,7 +137,10 @@ def observe_cells(plan: DataFrame, feed: DataFrame, as_of: datetime, units: str
 
 
 def landed_feed(raw: DataFrame, as_of: datetime) -> DataFrame:
-    """Per cell, the newest observation at or before ``as_of`` that has a payload."""
+    """Per cell, the newest observation at or before ``as_of`` that has a payload.
+
+    Ties on time go to the greatest payload text.
+    """
     usable = raw.filter(F.col("payload").isNotNull() & F.col("cell").isNotNull()
                         & (F.col("fetched_at") <= ts_lit(as_of)))
     return latest_per_key(usable.select("cell", "fetched_at", "payload"), "cell", "fetched_at")

@@ -1,7 +1,13 @@
-"""Newest row per key."""
+"""Newest row per key, and one representative row per key.
+
+Where several rows qualify, the greatest of them by their remaining columns is
+taken, so reruns and re-partitionings always choose the same row.
+"""
 
 from __future__ import annotations
 
+from typing import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,17 +15,18 @@ from pyspark.sql import functions as F
 def latest_per_key(df: DataFrame, key: str, order: str, keys: DataFrame | None = None) -> DataFrame:
     """The whole newest row for each key; NULL ``order`` values rank last.
 
-    ``max_by`` over an ordering of ``(order is not NULL, order)`` keeps a key whose
-    times are all NULL, and being an ordinary aggregate it combines map-side, so
-    a hot key is reduced to one row per input partition before the shuffle.
-    With ``keys`` only those keys are kept (a semi-join; an empty set gives no rows).
-    Among rows tied on ``order`` any one is returned.
+    ``max_by`` over ``(order is not NULL, order, other columns)`` keeps a key whose
+    times are all NULL and breaks ties by the remaining columns. Being an ordinary
+    aggregate it combines map-side, so a hot key is reduced to one row per input
+    partition before the shuffle. With ``keys`` only those keys are kept (a
+    semi-join; an empty set gives no rows).
     """
     if keys is not None:
         df = df.join(keys.select(key), key, "left_semi")
     cols = df.columns
+    others = [c for c in cols if c not in (key, order)]
     row = F.struct(*[F.col(c) for c in cols])
-    rank = F.struct(F.col(order).isNotNull(), F.col(order))
+    rank = F.struct(F.col(order).isNotNull(), F.col(order), *[F.col(c) for c in others])
     return df.groupBy(key).agg(F.max_by(row, rank).alias("_row")).select(
         *[F.col("_row").getField(c).alias(c) for c in cols])
 
@@ -27,3 +34,14 @@ def latest_per_key(df: DataFrame, key: str, order: str, keys: DataFrame | None =
 def latest_snapshots(snapshots: DataFrame, key: str = "region_code", order: str = "t") -> DataFrame:
     """Newest snapshot per region before flattening; NULL regions form one group."""
     return latest_per_key(snapshots, key, order)
+
+
+def one_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per key: the greatest by the remaining columns, in column order."""
+    key = list(key)
+    cols = df.columns
+    others = [c for c in cols if c not in key]
+    if not others:
+        return df.dropDuplicates(key)
+    folded = df.groupBy(*key).agg(F.max(F.struct(*[F.col(c) for c in others])).alias("_r"))
+    return folded.select(*[F.col(c) if c in key else F.col("_r").getField(c).alias(c) for c in cols])

@@ -13,6 +13,8 @@ from typing import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyweave.operators.latest import one_per_key
+
 CITY_ATTRS = ("name", "state", "country", "lat", "lon")
 
 
@@ -51,11 +53,12 @@ def upsert_payloads(target: DataFrame, updates: DataFrame, key: str = "cell",
     """Replace payload and time per key with the newest update; insert new keys.
 
     The update wins even when it is older than the stored row (last write wins).
-    Updates fold map-side with ``max_by``, so a hot key costs one row per partition.
+    Among updates tied on time the greatest payload wins. Updates fold map-side,
+    so a hot key costs one row per partition before the shuffle.
     """
     folded = updates.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()
                             & F.col(payload).isNotNull()) \
-        .groupBy(key).agg(F.max_by(F.struct(F.col(ts), F.col(payload)), F.col(ts)).alias("_w"))
+        .groupBy(key).agg(F.max(F.struct(F.col(ts), F.col(payload))).alias("_w"))
     u = folded.select(F.col(key), F.col("_w").getField(ts).alias(target_ts),
                       F.col("_w").getField(payload).alias(target_payload),
                       F.lit(True).alias("_in")).alias("u")
@@ -71,12 +74,14 @@ HIT_KEY = ("icao24", "ts", "cell")
 
 def fold_hits(hits: DataFrame) -> DataFrame:
     """One row per hit key: the row with the newest ``weather_ts``, but the callsign
-    of the newest row that has one (NULL if none)."""
+    of the newest row that has one (NULL if none). Ties go to the greatest values."""
     others = [c for c in hits.columns if c not in HIT_KEY and c != "callsign"]
-    newest = F.struct(F.col("weather_ts").isNotNull(), F.col("weather_ts"))
+    rest = [c for c in others if c != "weather_ts"]
+    newest = F.struct(F.col("weather_ts").isNotNull(), F.col("weather_ts"), *[F.col(c) for c in rest])
+    named = F.struct(F.col("weather_ts").isNotNull(), F.col("weather_ts"), F.col("callsign"))
     folded = hits.groupBy(*HIT_KEY).agg(
         F.max_by(F.struct(*[F.col(c) for c in others]), newest).alias("_r"),
-        F.max_by(F.col("callsign"), F.when(F.col("callsign").isNotNull(), newest)).alias("callsign"))
+        F.max_by(F.col("callsign"), F.when(F.col("callsign").isNotNull(), named)).alias("callsign"))
     return folded.select(*[F.col(c) for c in hits.columns if c in HIT_KEY or c == "callsign"],
                          *[F.col("_r").getField(c).alias(c) for c in others]) \
         .select(*hits.columns)
@@ -108,4 +113,4 @@ def upsert_hits(target: DataFrame, updates: DataFrame) -> DataFrame:
 
 def new_keys_only(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows whose key is absent from ``target``, one per key: what an idempotent append adds."""
-    return rows.dropDuplicates(list(key)).join(target.select(*key), list(key), "left_anti")
+    return one_per_key(rows, key).join(target.select(*key), list(key), "left_anti")

@@ -40,7 +40,7 @@ from skyweave.operators.joins import (
     observe_cells,
     stale_active_cells,
 )
-from skyweave.operators.latest import latest_per_key, latest_snapshots
+from skyweave.operators.latest import latest_per_key, latest_snapshots, one_per_key
 from skyweave.operators.maintenance import expire_rows
 from skyweave.operators.merge import new_keys_only, seed_cells, upsert_cities, upsert_hits, \
     upsert_payloads
@@ -171,7 +171,7 @@ def recent_state_rows(snapshots: DataFrame, as_of: datetime,
     """Distinct (icao24, ts) states with cells from snapshots taken since ``as_of - lookback``."""
     since = int((as_of - lookback).timestamp())
     recent = snapshots.filter(F.col("time").isNotNull() & (F.col("time") >= F.lit(since)))
-    return states_with_cells(explode_state_vectors(recent), grid).dropDuplicates(STATE_KEY)
+    return one_per_key(states_with_cells(explode_state_vectors(recent), grid), STATE_KEY)
 
 
 def load_recent_states(snapshots: DataFrame, as_of: datetime, store: TableStore,
@@ -205,14 +205,13 @@ def hits_from_positions(positions: DataFrame, latest: DataFrame, as_of: datetime
                         grid: HexGrid = DEFAULT_GRID) -> DataFrame:
     """Positions (icao24, callsign, ts, lat, lon) on the grid, joined to fresh weather.
 
-    Invalid positions are dropped. One row per (icao24, ts, cell), with a non-NULL
-    callsign when any position of that key has one.
+    Invalid positions are dropped. One row per (icao24, ts, cell): the greatest
+    position of that key, and its greatest non-NULL callsign when there is one.
     """
     placed = positions.withColumn("cell", cell_of("lat", "lon", grid)).filter(
         F.col("cell").isNotNull())
     per_key = placed.groupBy(*HIT_KEY).agg(
-        F.max_by(F.struct("lat", "lon"), F.col("callsign").isNotNull()).alias("_p"),
-        F.max("callsign").alias("callsign"))
+        F.max(F.struct("lat", "lon")).alias("_p"), F.max("callsign").alias("callsign"))
     fresh = fresh_weather(latest, as_of, max_age).select(
         "cell", F.col("last_updated").alias("weather_ts"), "weather")
     return per_key.join(fresh, "cell", "inner").select(

@@ -373,6 +373,24 @@ def nearest_asof_join(spark: SparkSession, tables_dir: str) -> DataFrame:
     return J.nearest_asof_join(states, history, right_cols=("weather",))
 
 
+OBSERVE_CELLS_SQL = f"""
+WITH feed AS (
+  SELECT cell, payload FROM (
+    SELECT cell, payload, row_number() OVER (PARTITION BY cell ORDER BY fetched_at DESC, payload DESC) AS rn
+    FROM weather_obs
+    WHERE payload IS NOT NULL AND cell IS NOT NULL AND fetched_at <= {AS_OF_SQL}
+  ) WHERE rn = 1),
+plan AS (SELECT cell FROM cell_weather
+         WHERE last_updated IS NULL OR last_updated < {AS_OF_SQL} - INTERVAL 30 MINUTE)
+SELECT p.cell, degrees(asin(greatest(-1, least(1, 1.5 * 3.729 * CAST(split_part(p.cell, '_', 3) AS BIGINT)
+             * cos(radians(37.5)) / 6371.0088)))) AS lat,
+       degrees(3.729 * sqrt(3) * (CAST(split_part(p.cell, '_', 2) AS BIGINT)
+             + CAST(split_part(p.cell, '_', 3) AS BIGINT) / 2)
+             / (6371.0088 * cos(radians(37.5)))) AS lon,
+       'standard' AS units, 'openweather_current' AS source, {AS_OF_SQL} AS fetched_at, f.payload
+FROM plan p JOIN feed f ON p.cell = f.cell
+"""
+
 def observe_cells(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """One landed observation per stale cell, wrapped as a raw weather row."""
     latest = _t(spark, tables_dir, "cell_weather")
@@ -384,6 +402,16 @@ def observe_cells(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF)
 
 # --- latest, aggregates and top-k -------------------------------------------------------------
 
+LATEST_PER_KEY_SQL = """
+SELECT cell, lat, lon, units, source, fetched_at, payload FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY cell
+      ORDER BY fetched_at DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST,
+               units DESC NULLS LAST, source DESC NULLS LAST, payload DESC NULLS LAST) AS rn
+  FROM weather_obs WHERE cell IN (SELECT cell FROM cell_weather)
+) WHERE rn = 1
+"""
+
 def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest whole raw weather row per cell of the latest-weather table."""
     return L.latest_per_key(_t(spark, tables_dir, "weather_obs"), "cell", "fetched_at",
@@ -512,6 +540,18 @@ def condition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.condition_counts(_t(spark, tables_dir, "cell_weather"))
 
 
+TEMPERATURE_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT t FROM (SELECT {temp_sql('weather')} AS t FROM cell_weather) WHERE t IS NOT NULL),
+r AS (SELECT CASE WHEN min(t) = max(t) THEN min(t) - 0.5 ELSE min(t) END AS lo,
+             CASE WHEN min(t) = max(t) THEN max(t) + 0.5 ELSE max(t) END AS hi FROM v),
+w AS (SELECT lo, (hi - lo) / 40 AS width FROM r WHERE lo IS NOT NULL),
+b AS (SELECT CAST(range + 1 AS INTEGER) AS bin FROM range(40))
+SELECT b.bin, w.lo + (b.bin - 1) * w.width AS lo, w.lo + b.bin * w.width AS hi,
+       (SELECT count(*) FROM v WHERE v.t >= w.lo + (b.bin - 1) * w.width
+                                 AND (v.t < w.lo + b.bin * w.width OR b.bin = 40)) AS n
+FROM b CROSS JOIN w
+"""
+
 def temperature_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """40-bin histogram of current cell temperatures."""
     return R.temperature_histogram(_t(spark, tables_dir, "cell_weather"))
@@ -575,6 +615,28 @@ def constraint_violations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- merges -----------------------------------------------------------------------------------
 
+UPSERT_CITIES_SQL = """
+WITH u AS (
+  SELECT city_id, name, state, country, lat, lon FROM (
+    SELECT id AS city_id, name, state, country, coord.lat AS lat, coord.lon AS lon,
+           row_number() OVER (PARTITION BY id ORDER BY name DESC NULLS LAST, state DESC NULLS LAST,
+                              country DESC NULLS LAST, coord.lat DESC NULLS LAST,
+                              coord.lon DESC NULLS LAST) AS rn
+    FROM city_docs
+    WHERE country = 'US' AND coord IS NOT NULL AND coord.lat IS NOT NULL AND coord.lon IS NOT NULL
+  ) WHERE rn = 1),
+merged AS (
+  SELECT coalesce(t.city_id, u.city_id) AS city_id,
+         CASE WHEN u.city_id IS NOT NULL THEN u.name ELSE t.name END AS name,
+         CASE WHEN u.city_id IS NOT NULL THEN u.state ELSE t.state END AS state,
+         CASE WHEN u.city_id IS NOT NULL THEN u.country ELSE t.country END AS country,
+         CASE WHEN u.city_id IS NOT NULL THEN u.lat ELSE t.lat END AS lat,
+         CASE WHEN u.city_id IS NOT NULL THEN u.lon ELSE t.lon END AS lon,
+         t.cell AS cell
+  FROM city_rows t FULL OUTER JOIN u ON t.city_id = u.city_id)
+SELECT * FROM merged
+"""
+
 def upsert_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated US city documents merged into the city table by city id."""
     updates = P.curate_cities(_t(spark, tables_dir, "city_docs"))
@@ -594,6 +656,18 @@ def seed_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.seed_cells(_t(spark, tables_dir, "cell_weather"), _t(spark, tables_dir, "city_rows"))
 
 
+UPSERT_PAYLOADS_SQL = """
+WITH u AS (
+  SELECT cell, fetched_at, payload FROM (
+    SELECT *, row_number() OVER (PARTITION BY cell ORDER BY fetched_at DESC, payload DESC) AS rn
+    FROM weather_obs WHERE cell IS NOT NULL AND fetched_at IS NOT NULL AND payload IS NOT NULL
+  ) WHERE rn = 1)
+SELECT coalesce(t.cell, u.cell) AS cell,
+       CASE WHEN u.cell IS NOT NULL THEN u.fetched_at ELSE t.last_updated END AS last_updated,
+       CASE WHEN u.cell IS NOT NULL THEN u.payload ELSE t.weather END AS weather
+FROM cell_weather t FULL OUTER JOIN u ON t.cell = u.cell
+"""
+
 def upsert_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest raw payload per cell merged into the latest-weather table, last write winning."""
     return M.upsert_payloads(_t(spark, tables_dir, "cell_weather"), _t(spark, tables_dir, "weather_obs"))
@@ -601,6 +675,21 @@ def upsert_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- jobs -------------------------------------------------------------------------------------
 
+RECENT_WEATHER_EXPOSURE_SQL = f"""
+WITH m AS (
+  SELECT s.icao24, s.callsign, s.ts, s.lat, s.lon, s.cell, h.fetched_at AS weather_ts, h.weather,
+         row_number() OVER (PARTITION BY s.rid
+                            ORDER BY abs(epoch_us(h.fetched_at) - epoch_us(s.ts)), h.fetched_at,
+                                     h.weather DESC NULLS LAST) AS rn
+  FROM (SELECT *, row_number() OVER () AS rid FROM flight_states
+        WHERE ts >= {AS_OF_SQL} - INTERVAL 1 HOUR AND cell IS NOT NULL) s
+  JOIN (SELECT * FROM cell_history WHERE fetched_at >= {AS_OF_SQL} - INTERVAL 2 HOUR) h
+    ON h.cell = s.cell AND h.fetched_at BETWEEN s.ts - INTERVAL 15 MINUTE AND s.ts + INTERVAL 15 MINUTE),
+labelled AS (SELECT {label_report_sql('weather')} AS label FROM m WHERE rn = 1)
+SELECT label, states, {pct_sql('states', 'total')} AS pct, total
+FROM (SELECT label, count(*) AS states, sum(count(*)) OVER () AS total FROM labelled GROUP BY label)
+"""
+
 def recent_weather_exposure(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What weather aircraft flew through in the last hour, as a mix of labels.
 
@@ -618,6 +707,29 @@ def recent_weather_exposure(spark: SparkSession, tables_dir: str, as_of: datetim
     return mix
 
 
+BUILD_CITY_CELLS_SQL = """
+WITH u AS (
+  SELECT city_id, name, state, country, lat, lon FROM (
+    SELECT id AS city_id, name, state, country, coord.lat AS lat, coord.lon AS lon,
+           row_number() OVER (PARTITION BY id ORDER BY name DESC NULLS LAST, state DESC NULLS LAST,
+                              country DESC NULLS LAST, coord.lat DESC NULLS LAST,
+                              coord.lon DESC NULLS LAST) AS rn
+    FROM city_docs
+    WHERE country = 'US' AND coord IS NOT NULL AND coord.lat IS NOT NULL AND coord.lon IS NOT NULL
+  ) WHERE rn = 1),
+merged AS (
+  SELECT coalesce(t.city_id, u.city_id) AS city_id,
+         CASE WHEN u.city_id IS NOT NULL THEN u.name ELSE t.name END AS name,
+         CASE WHEN u.city_id IS NOT NULL THEN u.state ELSE t.state END AS state,
+         CASE WHEN u.city_id IS NOT NULL THEN u.country ELSE t.country END AS country,
+         CASE WHEN u.city_id IS NOT NULL THEN u.lat ELSE t.lat END AS lat,
+         CASE WHEN u.city_id IS NOT NULL THEN u.lon ELSE t.lon END AS lon,
+         t.cell AS cell
+  FROM city_rows t FULL OUTER JOIN u ON t.city_id = u.city_id)
+SELECT city_id, name, state, country, lat, lon, coalesce(""" + cell_sql("lat", "lon") + """, cell) AS cell
+FROM merged
+"""
+
 def build_city_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate city documents into the city table with cells, and seed new cells."""
     result = E.build_city_cells(_t(spark, tables_dir, "city_docs"), _t(spark, tables_dir, "city_rows"),
@@ -625,6 +737,27 @@ def build_city_cells(spark: SparkSession, tables_dir: str) -> DataFrame:
     return result.cities
 
 
+REFRESH_STALE_WEATHER_SQL = f"""
+WITH feed AS (
+  SELECT cell, payload FROM (
+    SELECT cell, payload, row_number() OVER (PARTITION BY cell ORDER BY fetched_at DESC, payload DESC) AS rn
+    FROM weather_obs
+    WHERE payload IS NOT NULL AND cell IS NOT NULL AND fetched_at <= {AS_OF_SQL}
+  ) WHERE rn = 1),
+plan AS (SELECT cell FROM cell_weather
+         WHERE last_updated IS NULL OR last_updated < {AS_OF_SQL} - INTERVAL 30 MINUTE
+         ORDER BY last_updated ASC NULLS FIRST, cell
+         LIMIT (SELECT least(500, greatest(0, 900 - count(*))) FROM weather_obs
+                WHERE CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) = DATE '2026-02-10'))
+SELECT p.cell, degrees(asin(greatest(-1, least(1, 1.5 * 3.729 * CAST(split_part(p.cell, '_', 3) AS BIGINT)
+             * cos(radians(37.5)) / 6371.0088)))) AS lat,
+       degrees(3.729 * sqrt(3) * (CAST(split_part(p.cell, '_', 2) AS BIGINT)
+             + CAST(split_part(p.cell, '_', 3) AS BIGINT) / 2)
+             / (6371.0088 * cos(radians(37.5)))) AS lon,
+       'standard' AS units, 'openweather_current' AS source, {AS_OF_SQL} AS fetched_at, f.payload
+FROM plan p JOIN feed f ON p.cell = f.cell
+"""
+
 def refresh_stale_weather(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Stale cells within the daily budget, each with one landed observation appended as raw."""
     raw = _t(spark, tables_dir, "weather_obs")
@@ -636,6 +769,21 @@ def refresh_stale_weather(spark: SparkSession, tables_dir: str, as_of: datetime
     return written
 
 
+SYNC_LATEST_WEATHER_SQL = f"""
+WITH n AS (
+  SELECT cell, fetched_at, payload FROM (
+    SELECT cell, fetched_at, payload,
+           row_number() OVER (PARTITION BY cell ORDER BY fetched_at DESC NULLS LAST,
+                              payload DESC NULLS LAST) AS rn
+    FROM weather_obs WHERE cell IN (SELECT cell FROM cell_weather)
+  ) WHERE rn = 1 AND payload IS NOT NULL AND json_valid(payload))
+SELECT t.cell,
+       CASE WHEN n.cell IS NOT NULL THEN coalesce(n.fetched_at, {AS_OF_SQL}) ELSE t.last_updated END
+         AS last_updated,
+       CASE WHEN n.cell IS NOT NULL THEN n.payload ELSE t.weather END AS weather
+FROM cell_weather t LEFT JOIN n ON t.cell = n.cell
+"""
+
 def sync_latest_weather(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The latest-weather table after copying in each known cell's newest observation."""
     merged = E.sync_latest_weather(_t(spark, tables_dir, "weather_obs"),
@@ -651,6 +799,28 @@ def drain_stale_weather(spark: SparkSession, tables_dir: str, as_of: datetime =
     return latest
 
 
+LOAD_RECENT_STATES_SQL = f"""
+WITH recent AS (
+  SELECT to_timestamp(time) AS ts, s[1] AS icao24, s[2] AS callsign,
+         TRY_CAST(s[7] AS DOUBLE) AS lat, TRY_CAST(s[6] AS DOUBLE) AS lon,
+         TRY_CAST(s[9] AS BOOLEAN) AS on_ground, TRY_CAST(s[10] AS DOUBLE) AS velocity,
+         TRY_CAST(s[11] AS DOUBLE) AS heading, TRY_CAST(s[12] AS DOUBLE) AS vert_rate,
+         TRY_CAST(s[14] AS DOUBLE) AS geo_altitude, TRY_CAST(s[8] AS DOUBLE) AS baro_altitude
+  FROM (SELECT time, unnest(states) AS s FROM state_snapshots
+        WHERE states IS NOT NULL AND time >= epoch({AS_OF_SQL} - INTERVAL 20 MINUTE))),
+celled AS (SELECT ts, icao24, callsign, lat, lon, {cell_sql('lat', 'lon')} AS cell, on_ground, velocity,
+                  heading, vert_rate, geo_altitude, baro_altitude FROM recent)
+SELECT ts, icao24, callsign, lat, lon, cell, on_ground, velocity, heading, vert_rate, geo_altitude,
+       baro_altitude FROM (
+  SELECT *, row_number() OVER (
+      PARTITION BY icao24, ts
+      ORDER BY callsign DESC NULLS LAST, lat DESC NULLS LAST, lon DESC NULLS LAST,
+               cell DESC NULLS LAST, on_ground DESC NULLS LAST, velocity DESC NULLS LAST,
+               heading DESC NULLS LAST, vert_rate DESC NULLS LAST, geo_altitude DESC NULLS LAST,
+               baro_altitude DESC NULLS LAST) AS rn
+  FROM celled) WHERE rn = 1
+"""
+
 def load_recent_states(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The last 20 minutes of raw snapshots as keyed states with cells, merged and exported."""
     store = _store(spark, "load_recent_states")
@@ -658,6 +828,20 @@ def load_recent_states(spark: SparkSession, tables_dir: str, as_of: datetime = A
                                 export=f"{store.root}/states_hourly")
 
 
+REFRESH_ACTIVE_CELLS_SQL = f"""
+WITH feed AS (
+  SELECT cell, payload FROM (
+    SELECT cell, payload, row_number() OVER (PARTITION BY cell ORDER BY fetched_at DESC, payload DESC) AS rn
+    FROM weather_obs
+    WHERE payload IS NOT NULL AND cell IS NOT NULL AND fetched_at <= {AS_OF_SQL}
+  ) WHERE rn = 1),
+active AS (SELECT DISTINCT cell FROM flight_states
+           WHERE ts >= {AS_OF_SQL} - INTERVAL 20 MINUTE AND cell IS NOT NULL ORDER BY cell LIMIT 250),
+stale AS (SELECT a.cell FROM active a LEFT JOIN cell_weather w ON a.cell = w.cell
+          WHERE w.last_updated IS NULL OR w.last_updated < {AS_OF_SQL} - INTERVAL 45 MINUTE)
+SELECT s.cell, {AS_OF_SQL} AS fetched_at, f.payload AS weather FROM stale s JOIN feed f ON s.cell = f.cell
+"""
+
 def refresh_active_cells(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """History rows written by refreshing the stale cells where aircraft are."""
     store = _store(spark, "refresh_active_cells")
@@ -677,6 +861,27 @@ def build_snapshot_hits(spark: SparkSession, tables_dir: str, as_of: datetime =
                                  existing=_t(spark, tables_dir, "flight_hits"))
 
 
+BUILD_SNAPSHOT_HITS_FROM_VECTORS_SQL = f"""
+WITH newest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bbox_id
+                                              ORDER BY time DESC NULLS LAST,
+                                                       fetched_at DESC NULLS LAST) AS rn
+                 FROM state_snapshots) WHERE rn = 1),
+flat AS (
+  SELECT s[1] AS icao24,
+         nullif(regexp_replace(s[2], '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), '') AS callsign,
+         to_timestamp(time) AS ts, TRY_CAST(s[7] AS DOUBLE) AS lat, TRY_CAST(s[6] AS DOUBLE) AS lon
+  FROM (SELECT time, unnest(states) AS s FROM newest WHERE states IS NOT NULL)),
+placed AS (SELECT *, {cell_sql('lat', 'lon')} AS cell FROM flat),
+per_key AS (
+  SELECT icao24, ts, cell, max(callsign) AS callsign,
+         arg_max(lat, (lat, lon)) AS lat, arg_max(lon, (lat, lon)) AS lon
+  FROM placed WHERE cell IS NOT NULL GROUP BY icao24, ts, cell)
+SELECT k.icao24, k.callsign, k.ts, k.lat, k.lon, k.cell, w.last_updated AS weather_ts, w.weather
+FROM per_key k JOIN cell_weather w ON k.cell = w.cell
+WHERE w.last_updated IS NOT NULL AND w.last_updated >= {AS_OF_SQL} - INTERVAL 60 MINUTE
+"""
+
 def build_snapshot_hits_from_vectors(spark: SparkSession, tables_dir: str,
                                      as_of: datetime = AS_OF) -> DataFrame:
     """Hits of the newest positional snapshot per box, upserted into the hits table."""
@@ -690,6 +895,24 @@ def build_snapshot_hits_from_vectors(spark: SparkSession, tables_dir: str,
     return written
 
 
+BUILD_HOURLY_HITS_SQL = f"""
+WITH m AS (
+  SELECT s.icao24, s.callsign, s.ts, s.lat, s.lon, s.cell, h.fetched_at AS weather_ts, h.weather,
+         row_number() OVER (PARTITION BY s.rid
+                            ORDER BY abs(epoch_us(h.fetched_at) - epoch_us(s.ts)), h.fetched_at,
+                                     h.weather DESC NULLS LAST) AS rn
+  FROM (SELECT *, row_number() OVER () AS rid FROM flight_states
+        WHERE ts >= {AS_OF_SQL} - INTERVAL 1 HOUR AND cell IS NOT NULL) s
+  JOIN (SELECT * FROM cell_history WHERE fetched_at >= {AS_OF_SQL} - INTERVAL 2 HOUR) h
+    ON h.cell = s.cell AND h.fetched_at BETWEEN s.ts - INTERVAL 15 MINUTE AND s.ts + INTERVAL 15 MINUTE)
+SELECT icao24, callsign, ts, lat, lon, cell, weather_ts, weather,
+       {label_counts_sql('weather')} AS weather_kind, {temp_sql('weather')} AS weather_temp_k
+FROM (SELECT *, row_number() OVER (PARTITION BY icao24, ts, cell
+                                   ORDER BY callsign DESC NULLS LAST, lat DESC NULLS LAST,
+                                            lon DESC NULLS LAST) AS k
+      FROM m WHERE rn = 1) WHERE k = 1
+"""
+
 def build_hourly_hits(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Hourly nearest-weather hits, merged into the hits table and exported by hour."""
     store = _store(spark, "hourly_hits")
@@ -699,6 +922,13 @@ def build_hourly_hits(spark: SparkSession, tables_dir: str, as_of: datetime = AS
                                existing=_t(spark, tables_dir, "flight_hits"))
 
 
+EXPORT_CURATED_SQL = f"""
+SELECT 'weather_latest' AS table_name, '20260210_000000' AS run_id, count(*) AS rows FROM cell_weather
+UNION ALL SELECT 'weather_history', '20260210_000000', count(*) FROM cell_history
+          WHERE fetched_at > {AS_OF_SQL} - INTERVAL 1 DAY
+UNION ALL SELECT 'hits', '20260210_000000', count(*) FROM flight_hits
+"""
+
 def export_curated(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Latest weather, last day of history and all hits exported under one run folder."""
     root = run_folder(spark, "export_curated")
