@@ -74,8 +74,23 @@ def valid_coordinates(lat: Column | str, lon: Column | str) -> Column:
 
 
 def is_valid_json(payload: Column | str) -> Column:
-    """True when the text is one complete JSON value; false for NULL or broken text."""
-    return F.try_parse_json(_col(payload)).isNotNull()
+    """True when the text is exactly one complete JSON value; false for NULL or broken text.
+
+    ``try_parse_json`` stops after the first value and ignores what follows, so the
+    text is also parsed inside ``[...]`` and inside ``{"v": ...}``: trailing content
+    either adds a second array element or breaks one of the two wrappers.
+    """
+    text = _col(payload)
+    as_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    single = F.try_variant_get(as_list, "$[1]", "variant").isNull()
+    return F.coalesce(as_list.isNotNull() & as_field.isNotNull() & single, F.lit(False))
+
+
+def parse_json_strict(text: Column | str) -> Column:
+    """The text as a VARIANT when it is exactly one JSON value, else NULL."""
+    text = _col(text)
+    return F.when(is_valid_json(text), F.try_parse_json(text))
 
 
 def payload_to_json(payload: Column | str) -> Column:
@@ -85,7 +100,8 @@ def payload_to_json(payload: Column | str) -> Column:
 
 
 def payload_fields(payload: Column | str) -> Column:
-    return F.from_json(_col(payload), PAYLOAD_FIELDS)
+    payload = _col(payload)
+    return F.when(is_valid_json(payload), F.from_json(payload, PAYLOAD_FIELDS))
 
 
 def label_counts(payload: Column | str) -> Column:
@@ -104,7 +120,7 @@ def label_hits(payload: Column | str) -> Column:
 
 def label_report(payload: Column | str) -> Column:
     """``weather[0].main`` when it is a non-empty JSON string, else ``'Unknown'``."""
-    main = F.try_variant_get(F.try_parse_json(_col(payload)), "$.weather[0].main", "variant")
+    main = F.try_variant_get(parse_json_strict(payload), "$.weather[0].main", "variant")
     text = F.try_variant_get(main, "$", "string")
     is_text = F.schema_of_variant(main) == F.lit("STRING")
     return F.when(is_text & (text != F.lit("")), text).otherwise(F.lit("Unknown"))

@@ -272,3 +272,59 @@ def expire_table(store: TableStore, name: str, df: DataFrame, ts_col: str, as_of
     kept = expire_rows(counted, ts_col, as_of, keep).observe(after, F.count(F.lit(1)).alias("n"))
     written = store.replace(name, kept)
     return written, int(before.get["n"]) - int(after.get["n"])
+
+
+# --- landing and loading ----------------------------------------------------------------------
+
+RESPONSE_BODY = "time bigint, states array<array<string>>"
+
+
+def land_state_snapshots(responses: DataFrame, tiles: DataFrame, store: TableStore,
+                         max_tiles: int = 6) -> tuple[DataFrame, DataFrame]:
+    """Store landed aircraft responses of the first ``max_tiles`` boxes as raw snapshots.
+
+    ``responses`` holds ``bbox_id``, ``fetched_at`` and the response ``body`` text.
+    Failed responses (body not valid JSON) and other boxes store nothing. Returns the
+    stored rows and the aircraft count of each stored snapshot.
+    """
+    from skyweave.operators.aggregates import aircraft_per_snapshot
+    from skyweave.operators.geo import first_tiles
+
+    polled = responses.join(F.broadcast(first_tiles(tiles, max_tiles).select("bbox_id")),
+                            "bbox_id", "left_semi")
+    ok = polled.filter(is_valid_json("body")).withColumn("_b", F.from_json("body", RESPONSE_BODY))
+    rows = ok.select("bbox_id", "fetched_at", F.col("_b.time").alias("time"),
+                     F.col("_b.states").alias("states"))
+    stored = store.replace("snapshots_batch", rows)
+    store.append("snapshots_raw", stored)
+    return stored, aircraft_per_snapshot(stored)
+
+
+def ingest_city_list(spark, paths: list[str], store: TableStore) -> tuple[DataFrame, int]:
+    """Read city-list files (top-level JSON arrays, plain or gzip) into the raw city collection.
+
+    Non-object elements are skipped and ``_id`` is set from ``id`` where absent. The
+    collection is replaced as a new version, so a file that is not an array fails
+    the job and leaves the previous contents current. Returns the collection and
+    the number of documents loaded.
+    """
+    from skyweave.sinks.writers import counted_write
+    from skyweave.sources.readers import read_json_array
+
+    docs = with_document_id(read_json_array(spark, paths, schemas.CITY_DOCS))
+    version: dict[str, DataFrame] = {}
+
+    def write(df: DataFrame) -> None:
+        version["docs"] = store.replace("city_docs", df)
+
+    n = counted_write(docs, write)
+    return version["docs"], n
+
+
+def weather_snapshot_report(spark, root: str, bins: int = 40) -> tuple[DataFrame, DataFrame]:
+    """Cells per label and the temperature histogram of the newest curated export."""
+    from skyweave.operators.reports import condition_counts, temperature_histogram
+    from skyweave.sources.readers import read_latest_export
+
+    latest = read_latest_export(spark, root, "weather_latest", schemas.CELL_WEATHER)
+    return condition_counts(latest), temperature_histogram(latest, bins)

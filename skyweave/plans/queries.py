@@ -358,7 +358,7 @@ SELECT icao24, ts, cell, weather_ts, weather FROM (
   SELECT s.icao24, s.ts, s.cell, h.fetched_at AS weather_ts, h.weather, s.rid,
          row_number() OVER (PARTITION BY s.rid
                             ORDER BY abs(epoch_us(h.fetched_at) - epoch_us(s.ts)), h.fetched_at,
-                                     h.weather) AS rn
+                                     h.weather DESC NULLS LAST) AS rn
   FROM (SELECT *, row_number() OVER () AS rid FROM flight_states WHERE cell IS NOT NULL) s
   JOIN cell_history h
     ON h.cell = s.cell AND h.fetched_at BETWEEN s.ts - INTERVAL 15 MINUTE AND s.ts + INTERVAL 15 MINUTE
@@ -961,3 +961,44 @@ def full_refresh(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF)
         keyed_snapshots=_t(spark, tables_dir, "keyed_snapshots"),
         hits=_t(spark, tables_dir, "flight_hits"))
     return run(spark, inputs, run_folder(spark, "full_refresh"), as_of)
+
+
+# --- streams ----------------------------------------------------------------------------------
+
+STREAM_STATES_INGEST_SQL = LOAD_RECENT_STATES_SQL.replace(
+    "time >= epoch(" + AS_OF_SQL + " - INTERVAL 20 MINUTE)", "time IS NOT NULL")
+
+
+def stream_states_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The keyed states table built by streaming the stored snapshots."""
+    from skyweave.streaming import jobs as S
+
+    stream = S.table_stream(spark, f"{tables_dir}/state_snapshots.parquet", schemas.STATE_SNAPSHOTS)
+    return S.stream_states_ingest(spark, stream, run_folder(spark, "stream_states"))
+
+
+STREAM_LATEST_WEATHER_SQL = SYNC_LATEST_WEATHER_SQL
+
+
+def stream_latest_weather(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The latest-weather table kept current by streaming the raw observations."""
+    from skyweave.streaming import jobs as S
+
+    stream = S.table_stream(spark, f"{tables_dir}/weather_obs.parquet", schemas.WEATHER_OBS)
+    return S.stream_latest_weather(spark, stream, _t(spark, tables_dir, "cell_weather"),
+                                   run_folder(spark, "stream_latest"), as_of)
+
+
+STREAM_HOURLY_HITS_SQL = f"""
+SELECT DISTINCT icao24, ts, cell, weather_ts, weather, {label_counts_sql('weather')} AS weather_kind
+FROM ({NEAREST_ASOF_JOIN_SQL})
+"""
+
+
+def stream_hourly_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nearest-weather hits maintained by streaming states and history together."""
+    from skyweave.streaming import jobs as S
+
+    states = S.table_stream(spark, f"{tables_dir}/flight_states.parquet", schemas.FLIGHT_STATES)
+    history = S.table_stream(spark, f"{tables_dir}/cell_history.parquet", schemas.CELL_HISTORY)
+    return S.stream_hourly_hits(spark, states, history, run_folder(spark, "stream_hits"))

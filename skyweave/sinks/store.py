@@ -55,8 +55,7 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path) if not partition_by \
-            else self.spark.read.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:
         path = self.current(name)

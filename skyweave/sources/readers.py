@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyweave import schemas
+from skyweave.functions.columns import parse_json_strict
 from skyweave.sources.fs import child_dirs
 
 
@@ -19,8 +20,8 @@ def read_json_array(spark: SparkSession, path: str | list[str], schema: T.Struct
     an array fails the job.
     """
     paths = path if isinstance(path, list) else [path]
-    files = spark.read.text(paths, wholetext=True)
-    doc = F.try_parse_json(F.col("value"))
+    files = spark.read.option("recursiveFileLookup", "true").text(paths, wholetext=True)
+    doc = parse_json_strict(F.col("value"))
     kind = F.schema_of_variant(doc)
     checked = files.select(
         F.when(kind.startswith("ARRAY"), doc)
