@@ -91,6 +91,8 @@ def cell_center(cell: Column | str, grid: HexGrid = DEFAULT_GRID) -> Column:
     x = F.lit(s * SQRT3) * (q + r / 2.0)
     y = F.lit(1.5 * s) * r
     lon = F.degrees(x / F.lit(grid.radius_km * grid.k))
-    sin_lat = F.least(F.greatest(y * F.lit(grid.k) / F.lit(grid.radius_km), F.lit(-1.0)), F.lit(1.0))
+    raw = y * F.lit(grid.k) / F.lit(grid.radius_km)
+    # Clamp near the poles; greatest/least would turn a NULL into the bound.
+    sin_lat = F.when(raw > 1.0, F.lit(1.0)).when(raw < -1.0, F.lit(-1.0)).otherwise(raw)
     lat = F.degrees(F.asin(sin_lat))
     return F.struct(lat.alias("lat"), lon.alias("lon"))

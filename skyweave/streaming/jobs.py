@@ -59,9 +59,12 @@ def stream_states_ingest(spark: SparkSession, snapshots: DataFrame, root: str,
                          grid: HexGrid = DEFAULT_GRID) -> DataFrame:
     """Flatten arriving snapshots into the keyed states table, partitioned by dt and hour.
 
-    Per batch: flatten, one row per (icao24, ts), drop keys already stored (only
-    the batch's dates are scanned, by partition pruning) and append. Appends are
-    atomic, so replaying a batch adds nothing. Returns the final states table.
+    Per batch: flatten and keep one row per (icao24, ts), the greatest by its other
+    columns. Keys not yet stored are appended (only the batch's dates are scanned,
+    by partition pruning); appends are atomic, so replaying a batch adds nothing.
+    When a batch brings a greater row for a stored key, the table is rewritten with
+    it, so the final table never depends on where batches or restarts fell.
+    Returns the final states table.
     """
     store = TableStore(spark, f"{root}/tables")
     if not store.has("states"):
@@ -75,9 +78,20 @@ def stream_states_ingest(spark: SparkSession, snapshots: DataFrame, root: str,
         days = [r["dt"] for r in rows.select("dt").distinct().collect()]
         if not days:
             return
-        stored = store.read("states", STATES_PARTITIONED).filter(F.col("dt").isin(days))
-        new = rows.join(stored.select(*STATE_KEY), STATE_KEY, "left_anti")
-        store.append("states", new.select(*STATES_PARTITIONED.fieldNames()), ["dt", "hour"])
+        table = store.read("states", STATES_PARTITIONED)
+        stored = table.filter(F.col("dt").isin(days))
+        others = [c for c in STATES_PARTITIONED.fieldNames() if c not in STATE_KEY]
+        new_row = F.struct(*[F.col(f"n.{c}") for c in others])
+        old_row = F.struct(*[F.col(f"o.{c}") for c in others])
+        greater = rows.alias("n").join(stored.alias("o"), STATE_KEY, "inner") \
+            .filter(new_row > old_row).select(*STATE_KEY)
+        if greater.isEmpty():
+            new = rows.join(stored.select(*STATE_KEY), STATE_KEY, "left_anti")
+            store.append("states", new.select(*STATES_PARTITIONED.fieldNames()), ["dt", "hour"])
+        else:
+            merged = one_per_key(table.unionByName(rows.select(*STATES_PARTITIONED.fieldNames())),
+                                 STATE_KEY)
+            store.replace("states", merged.select(*STATES_PARTITIONED.fieldNames()), ["dt", "hour"])
 
     _run(snapshots, f"{root}/checkpoint", handle, "states_ingest")
     return store.read("states", STATES_PARTITIONED).select(*schemas.column_names(schemas.FLIGHT_STATES))
