@@ -12,6 +12,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from skyweave import schemas
 from skyweave.functions.columns import (
@@ -44,7 +45,7 @@ from skyweave.operators.latest import latest_per_key, latest_snapshots, one_per_
 from skyweave.operators.maintenance import expire_rows
 from skyweave.operators.merge import new_keys_only, seed_cells, upsert_cities, upsert_hits, \
     upsert_payloads
-from skyweave.sinks.store import TableStore
+from skyweave.sinks.store import PartitionedTable, TableStore
 from skyweave.sinks.writers import write_partitioned
 
 STATE_KEY = ["icao24", "ts"]
@@ -183,7 +184,12 @@ def load_recent_states(snapshots: DataFrame, as_of: datetime, store: TableStore,
     the hourly export replaces just the hours this batch touches.
     """
     batch = store.replace("states_batch", recent_state_rows(snapshots, as_of, lookback, grid))
+    earliest = batch.agg(F.min(F.unix_micros("ts"))).first()[0]
+    # Only stored states at or after the batch's earliest time can share its keys;
+    # the bound is a literal, so it reaches the Parquet scan as a pushed filter.
     existing = store.read("states", schemas.FLIGHT_STATES)
+    if earliest is not None:
+        existing = existing.filter(F.col("ts") >= F.timestamp_micros(F.lit(earliest)))
     store.append("states", new_keys_only(batch, existing, STATE_KEY))
     if export is not None:
         write_partitioned(with_partition_text(batch, "ts"), export, ["dt", "hour"])
@@ -219,11 +225,34 @@ def hits_from_positions(positions: DataFrame, latest: DataFrame, as_of: datetime
         "cell", "weather_ts", "weather")
 
 
+HITS_BY_DAY = T.StructType(schemas.FLIGHT_HITS.fields + [T.StructField("dt", T.StringType())])
+
+
+def hits_table(store: TableStore) -> PartitionedTable:
+    """The hits table of a store, partitioned by the UTC date of ``ts``."""
+    return PartitionedTable(store.spark, f"{store.root}/hits_by_day", HITS_BY_DAY, ["dt"], store)
+
+
 def merge_hits(store: TableStore, new_hits: DataFrame, existing: DataFrame | None = None) -> DataFrame:
-    """Upsert hits into the hits table and return the table as written."""
-    target = existing if existing is not None else store.read("hits", schemas.FLIGHT_HITS)
-    updates = weather_attributes(new_hits).select(*schemas.column_names(schemas.FLIGHT_HITS))
-    return store.replace("hits", upsert_hits(target, updates))
+    """Upsert hits into the date-partitioned hits table, rewriting only touched dates.
+
+    ``existing`` seeds the table the first time. Only the updates' dates are read
+    from the table (partition pruning), merged and written back. Returns the
+    merged rows of those dates.
+    """
+    table = hits_table(store)
+    if not table.exists():
+        seed = existing if existing is not None else store.spark.createDataFrame([], schemas.FLIGHT_HITS)
+        table.write_all(seed.withColumn("dt", utc_date_text("ts")))
+    updates = store.replace("hits_updates", weather_attributes(new_hits)
+                            .select(*schemas.column_names(schemas.FLIGHT_HITS))
+                            .withColumn("dt", utc_date_text("ts")))
+    days = [r["dt"] for r in updates.select("dt").distinct().collect()]
+    if not days:
+        return updates
+    target = table.read().filter(F.col("dt").isin(days)).drop("dt")
+    merged = upsert_hits(target, updates.drop("dt")).withColumn("dt", utc_date_text("ts"))
+    return table.overwrite_partitions(merged, "hits_merged")
 
 
 def build_snapshot_hits(snapshots: DataFrame, latest: DataFrame, as_of: datetime,

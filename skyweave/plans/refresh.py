@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave import schemas
+from skyweave.functions.columns import utc_date_text
 from skyweave.plans import jobs as E
 from skyweave.sinks.store import TableStore
 
@@ -21,7 +22,6 @@ FLOW_TABLES = {
     "weather_raw": schemas.WEATHER_OBS,
     "snapshots_raw": schemas.STATE_SNAPSHOTS,
     "states": schemas.FLIGHT_STATES,
-    "hits": schemas.FLIGHT_HITS,
 }
 
 
@@ -40,13 +40,16 @@ class FlowInputs:
 def ensure_tables(store: TableStore, inputs: FlowInputs) -> None:
     """Create each curated table once, from the stored state it starts from."""
     starts = {"cities": inputs.cities, "weather_latest": inputs.latest,
-              "weather_raw": inputs.raw_weather, "hits": inputs.hits}
+              "weather_raw": inputs.raw_weather}
     spark = store.spark
     for name, schema in FLOW_TABLES.items():
         if not store.has(name):
             df = starts.get(name)
             store.replace(name, df.select(*schemas.column_names(schema)) if df is not None
                           else spark.createDataFrame([], schema))
+    hits = E.hits_table(store)
+    if not hits.exists():
+        hits.write_all(inputs.hits.withColumn("dt", utc_date_text("ts")))
 
 
 def full_refresh(spark: SparkSession, inputs: FlowInputs, root: str, as_of: datetime,
@@ -91,8 +94,7 @@ def full_refresh(spark: SparkSession, inputs: FlowInputs, root: str, as_of: date
         E.load_recent_states(store.read("snapshots_raw"), as_of, store, export=export)
 
     def hits() -> None:
-        E.build_snapshot_hits(inputs.keyed_snapshots, store.read("weather_latest"), as_of, store,
-                              existing=store.read("hits"))
+        E.build_snapshot_hits(inputs.keyed_snapshots, store.read("weather_latest"), as_of, store)
 
     for name, run in [("city_cells", city_cells), ("refresh_weather", refresh),
                       ("sync_weather", sync), ("expire_weather", retention),
@@ -101,4 +103,5 @@ def full_refresh(spark: SparkSession, inputs: FlowInputs, root: str, as_of: date
         step(name, run)
     for name in FLOW_TABLES:
         summary.append(("full_refresh", name, store.read(name).count()))
+    summary.append(("full_refresh", "hits", E.hits_table(store).read().count()))
     return spark.createDataFrame(summary, STEP_SUMMARY)

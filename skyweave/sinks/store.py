@@ -66,3 +66,44 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+
+
+class PartitionedTable:
+    """A Parquet table partitioned by date-like columns, merged one partition at a time.
+
+    A merge computes the new contents of just the partitions its updates touch,
+    stages them as a table version in ``staging`` (so the write below never reads
+    the path it overwrites), and replaces those partitions with Spark's dynamic
+    partition overwrite. Other partitions are never read or rewritten. If a job
+    stops between the two steps, rerunning the merge recomputes the same staged rows.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType,
+                 partition_by: Sequence[str], staging: TableStore):
+        self.spark = spark
+        self.path = path.rstrip("/")
+        self.schema = schema
+        self.partition_by = list(partition_by)
+        self.staging = staging
+
+    def exists(self) -> bool:
+        return exists(self.spark, f"{self.path}/_SUCCESS") or bool(
+            [d for d in child_dirs(self.spark, self.path) if "=" in d])
+
+    def read(self) -> DataFrame:
+        if not self.exists():
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self.path)
+
+    def write_all(self, df: DataFrame) -> None:
+        """Replace the whole table (used once, to create it)."""
+        df.select(*self.schema.fieldNames()).write.mode("overwrite") \
+            .partitionBy(*self.partition_by).parquet(self.path)
+
+    def overwrite_partitions(self, df: DataFrame, name: str) -> DataFrame:
+        """Stage ``df`` and make it the whole contents of the partitions it holds."""
+        staged = self.staging.replace(name, df.select(*self.schema.fieldNames()))
+        (staged.repartition(*self.partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by)
+         .parquet(self.path))
+        return staged

@@ -24,7 +24,7 @@ from skyweave.operators.flatten import explode_state_vectors, states_with_cells
 from skyweave.operators.joins import nearest_asof_join
 from skyweave.operators.latest import latest_per_key, one_per_key
 from skyweave.operators.merge import upsert_payloads
-from skyweave.sinks.store import TableStore
+from skyweave.sinks.store import PartitionedTable, TableStore
 
 STATE_KEY = ["icao24", "ts"]
 HIT_KEY = ["icao24", "ts", "cell"]
@@ -161,6 +161,10 @@ STREAM_HITS = T.StructType([
 ])
 
 
+STREAM_HITS_BY_DAY = T.StructType(STREAM_HITS.fields + [T.StructField("dt", T.StringType())])
+ARRIVALS_BY_DAY = T.StructType(ARRIVALS.fields + [T.StructField("day", T.StringType())])
+
+
 def _bucket(ts: str, width_us: int):
     return F.floor(F.unix_micros(F.col(ts)) / width_us)
 
@@ -171,17 +175,18 @@ def stream_hourly_hits(spark: SparkSession, states: DataFrame, history: DataFram
     """Continuously match arriving states to the nearest same-cell weather within ``tolerance``.
 
     Both streams are unioned into one arrival stream. Each batch is stored under
-    its batch id, then the (cell, time bucket) groups it touches are recomputed
-    exactly from everything stored so far and upserted into the hits table. A
-    nearer observation arriving late therefore replaces an earlier match, and a
-    late state finds observations that came before it. Returns the hits table.
+    its batch id and UTC day, then the (cell, time bucket) groups it touches are
+    recomputed exactly from everything stored on the days within the tolerance, and
+    the results replace their keys in the date-partitioned hits table (only the
+    touched dates are rewritten). A nearer observation arriving late therefore
+    replaces an earlier match, and a late state finds observations that came
+    before it. Returns the hits table.
     """
     store = TableStore(spark, f"{root}/tables")
+    hits = PartitionedTable(spark, f"{root}/hits", STREAM_HITS_BY_DAY, ["dt"], store)
     seen_root = f"{root}/arrivals"
     width = int(bucket.total_seconds() * 1_000_000)
     tol = int(tolerance.total_seconds() * 1_000_000)
-    if not store.has("hits"):
-        store.replace("hits", spark.createDataFrame([], STREAM_HITS))
 
     s = states.filter(F.col("cell").isNotNull() & F.col("ts").isNotNull()).select(
         F.lit("state").alias("kind"), "icao24", "callsign", "ts", "lat", "lon", "cell",
@@ -194,9 +199,19 @@ def stream_hourly_hits(spark: SparkSession, states: DataFrame, history: DataFram
     arrivals = s.unionByName(o)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{seen_root}/batch={batch_id:010d}")
-        everything = spark.read.schema(ARRIVALS).parquet(seen_root)
-        fresh = spark.read.schema(ARRIVALS).parquet(f"{seen_root}/batch={batch_id:010d}")
+        # Arrivals are kept by batch and UTC day; a replayed batch overwrites its own folder.
+        batch.withColumn("day", utc_date_text("ts")).write.mode("overwrite").partitionBy("day") \
+            .parquet(f"{seen_root}/batch={batch_id:010d}")
+        fresh = spark.read.schema(ARRIVALS_BY_DAY).parquet(f"{seen_root}/batch={batch_id:010d}")
+        # Matches can only change on days within the tolerance of an arrival.
+        near = fresh.select(F.explode(F.array(utc_date_text(F.col("ts") - F.expr(f"INTERVAL {tol} MICROSECONDS")),
+                                              utc_date_text(F.col("ts") + F.expr(f"INTERVAL {tol} MICROSECONDS")))
+                                      ).alias("day")).distinct()
+        days = [r["day"] for r in near.collect()]
+        if not days:
+            return
+        everything = spark.read.schema(ARRIVALS_BY_DAY).parquet(seen_root) \
+            .filter(F.col("day").isin(days))
         # Buckets whose matches can change: those of new states, and those within
         # the tolerance of new observations.
         touched = fresh.select(
@@ -214,10 +229,13 @@ def stream_hourly_hits(spark: SparkSession, states: DataFrame, history: DataFram
                                     dedupe_on=["icao24", "ts"])
         rows = matched.select("icao24", "ts", "cell", "weather_ts", "weather",
                               label_counts("weather").alias("weather_kind"))
-        rows = store.replace("hits_batch", rows)
-        current = store.read("hits", STREAM_HITS)
+        rows = store.replace("hits_batch", rows.withColumn("dt", utc_date_text("ts")))
+        touched_days = [r["dt"] for r in rows.select("dt").distinct().collect()]
+        if not touched_days:
+            return
+        current = hits.read().filter(F.col("dt").isin(touched_days))
         kept = current.join(rows.select(*HIT_KEY), HIT_KEY, "left_anti")
-        store.replace("hits", kept.unionByName(rows))
+        hits.overwrite_partitions(kept.unionByName(rows), "hits_merged")
 
     _run(arrivals, f"{root}/checkpoint", handle, "hourly_hits")
-    return store.read("hits", STREAM_HITS)
+    return hits.read().drop("dt")

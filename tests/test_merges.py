@@ -67,3 +67,27 @@ def test_merges_are_idempotent(spark, sf001):
     hits = read_table(spark, sf001, "flight_hits")
     merged = M.upsert_hits(hits, hits).cache()
     assert rows(M.upsert_hits(merged, hits)) == rows(merged)
+
+
+def test_hits_merge_rewrites_only_touched_days(spark, tmp_root):
+    import os
+    from datetime import timedelta
+
+    from skyweave.plans import jobs as E
+    from skyweave.sinks.store import TableStore
+
+    store = TableStore(spark, tmp_root)
+    day1, day2 = T - timedelta(days=3), T
+    old = spark.createDataFrame([("a", "A", day1, 1.0, 2.0, "c", day1, '{"x":1}', None, None),
+                                 ("b", "B", day2, 1.0, 2.0, "c", day2, '{"x":2}', None, None)],
+                                schemas.FLIGHT_HITS)
+    E.merge_hits(store, old.limit(0), existing=old)
+    folder = f"{tmp_root}/hits_by_day/dt={day1.date()}"
+    before = sorted(os.listdir(folder))
+    update = spark.createDataFrame([("b", None, day2, 1.0, 2.0, "c", day2 + timedelta(minutes=5),
+                                     '{"weather":[{"main":"Rain"}]}', None, None)], schemas.FLIGHT_HITS)
+    E.merge_hits(store, update)
+    E.merge_hits(store, update)
+    assert sorted(os.listdir(folder)) == before
+    got = {r.icao24: (r.callsign, r.weather_kind) for r in E.hits_table(store).read().collect()}
+    assert got == {"a": ("A", None), "b": ("B", "Rain")}
