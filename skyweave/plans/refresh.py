@@ -37,16 +37,38 @@ class FlowInputs:
     hits: DataFrame
 
 
+def ensure_columns(store: TableStore, name: str, schema) -> bool:
+    """Add the schema's columns missing from a stored table (as NULL), as a new version.
+
+    Returns whether the table changed; a table that already has them is left alone.
+    """
+    current = store.read(name)
+    missing = [f for f in schema.fields if f.name not in current.columns]
+    if not missing:
+        return False
+    for f in missing:
+        current = current.withColumn(f.name, F.lit(None).cast(f.dataType))
+    store.replace(name, current.select(*schemas.column_names(schema)))
+    return True
+
+
 def ensure_tables(store: TableStore, inputs: FlowInputs) -> None:
-    """Create each curated table once, from the stored state it starts from."""
+    """Create each curated table once, from the stored state it starts from, and add
+    columns that older versions of a table lack (the city table's ``cell``)."""
     starts = {"cities": inputs.cities, "weather_latest": inputs.latest,
               "weather_raw": inputs.raw_weather}
     spark = store.spark
     for name, schema in FLOW_TABLES.items():
         if not store.has(name):
             df = starts.get(name)
+            if df is not None:
+                for f in schema.fields:
+                    if f.name not in df.columns:
+                        df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
             store.replace(name, df.select(*schemas.column_names(schema)) if df is not None
                           else spark.createDataFrame([], schema))
+        else:
+            ensure_columns(store, name, schema)
     hits = E.hits_table(store)
     if not hits.exists():
         hits.write_all(inputs.hits.withColumn("dt", utc_date_text("ts")))

@@ -75,3 +75,33 @@ def test_drain_stops_when_nothing_is_left(spark, tmp_root):
     got = {r.cell: r.weather for r in final.collect()}
     assert got == {"6_1_1": '{"x":1}', "6_2_2": '{"x":2}', "6_3_3": None}
     assert rounds == 2
+
+
+def test_tables_gain_missing_columns_once(spark, tmp_root):
+    from skyweave.plans.refresh import ensure_columns
+
+    store = TableStore(spark, tmp_root)
+    store.replace("cities", spark.createDataFrame([(1, "A", "TX", "US", 30.0, -97.0)],
+                                                  "city_id long, name string, state string, country string, "
+                                                  "lat double, lon double"))
+    assert ensure_columns(store, "cities", schemas.CITY_ROWS)
+    assert store.read("cities").columns == schemas.column_names(schemas.CITY_ROWS)
+    assert not ensure_columns(store, "cities", schemas.CITY_ROWS)
+
+
+def test_full_refresh_rerun_changes_nothing(spark, tmp_root, sf001):
+    from skyweave.plans import queries as Q
+    from skyweave.plans.refresh import FlowInputs, full_refresh
+    from skyweave.sources.readers import read_table
+
+    def t(name):
+        return read_table(spark, sf001, name)
+
+    inputs = FlowInputs(city_docs=t("city_docs"), cities=t("city_rows"), latest=t("cell_weather"),
+                        raw_weather=t("weather_obs"), weather_feed=t("weather_obs"),
+                        snapshots=t("state_snapshots"), keyed_snapshots=t("keyed_snapshots"),
+                        hits=t("flight_hits"))
+    first = sorted(tuple(r) for r in full_refresh(spark, inputs, tmp_root, Q.AS_OF).collect())
+    again = sorted(tuple(r) for r in full_refresh(spark, inputs, tmp_root, Q.AS_OF).collect())
+    assert first == again
+    assert dict((r[1], r[2]) for r in first)["hits"] > 0
