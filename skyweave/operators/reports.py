@@ -25,17 +25,18 @@ def pct_half_even(part: Column, total: Column, decimals: int = 1) -> Column:
     return (F.when(up, q + 1).otherwise(q) / scale).cast("double")
 
 
-def label_mix(labelled: DataFrame, label: str = "label", count_name: str = "hits") -> DataFrame:
-    """Rows per label with share and total.
+def label_mix(labelled: DataFrame, label: str = "label", count_name: str = "hits",
+              by: tuple[str, ...] = ()) -> DataFrame:
+    """Rows per label (within each ``by`` group) with share and group total.
 
-    The grouped result has one row per label, a small set, so the total is a
-    window over it rather than a second pass over the input.
+    The grouped result has one row per label and group, a small set, so the total
+    is a window over it rather than a second pass over the input.
     """
-    counts = labelled.groupBy(label).agg(F.count(F.lit(1)).alias(count_name))
-    total = F.sum(count_name).over(Window.partitionBy()).cast("bigint")
+    counts = labelled.groupBy(*by, label).agg(F.count(F.lit(1)).alias(count_name))
+    total = F.sum(count_name).over(Window.partitionBy(*by)).cast("bigint")
     return counts.withColumn("total", total) \
         .withColumn("pct", pct_half_even(F.col(count_name), F.col("total"))) \
-        .select(label, count_name, "pct", "total")
+        .select(*by, label, count_name, "pct", "total")
 
 
 def weather_mix(hits: DataFrame, as_of: datetime,

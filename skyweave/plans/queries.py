@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyweave import schemas
@@ -1002,3 +1002,76 @@ def stream_hourly_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     states = S.table_stream(spark, f"{tables_dir}/flight_states.parquet", schemas.FLIGHT_STATES)
     history = S.table_stream(spark, f"{tables_dir}/cell_history.parquet", schemas.CELL_HISTORY)
     return S.stream_hourly_hits(spark, states, history, run_folder(spark, "stream_hits"))
+
+
+# --- added reports ----------------------------------------------------------------------------
+
+_NEAREST_MATCH_ROWS = """
+  SELECT s.icao24, s.ts, s.cell, h.fetched_at AS weather_ts, h.weather,
+         row_number() OVER (PARTITION BY s.rid
+                            ORDER BY abs(epoch_us(h.fetched_at) - epoch_us(s.ts)), h.fetched_at,
+                                     h.weather DESC NULLS LAST) AS rn
+  FROM (SELECT *, row_number() OVER () AS rid FROM flight_states WHERE cell IS NOT NULL) s
+  JOIN cell_history h
+    ON h.cell = s.cell AND h.fetched_at BETWEEN s.ts - INTERVAL 15 MINUTE AND s.ts + INTERVAL 15 MINUTE
+"""
+
+HOURLY_WEATHER_EXPOSURE_SQL = f"""
+WITH m AS ({_NEAREST_MATCH_ROWS}),
+labelled AS (SELECT make_timestamptz(epoch_us(ts) // 3600000000 * 3600000000) AS hour,
+                    {label_report_sql('weather')} AS label FROM m WHERE rn = 1)
+SELECT hour, label, states, {pct_sql('states', 'total')} AS pct, total
+FROM (SELECT hour, label, count(*) AS states, sum(count(*)) OVER (PARTITION BY hour) AS total
+      FROM labelled GROUP BY hour, label)
+"""
+
+
+def hourly_weather_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weather aircraft flew through, per UTC hour: the time series behind the last-hour mix.
+
+    Every state with a cell takes the nearest same-cell observation within 15
+    minutes (unmatched states drop out); per hour of the state time, the matched
+    states per report label with their share of that hour.
+    """
+    states = _t(spark, tables_dir, "flight_states").select("ts", "cell")
+    matched = J.nearest_asof_join(states, _t(spark, tables_dir, "cell_history"))
+    hour = F.timestamp_micros(F.floor(F.unix_micros("ts") / C.MICROS_PER_HOUR) * C.MICROS_PER_HOUR)
+    labelled = matched.select(hour.alias("hour"), C.label_report("weather").alias("label"))
+    return R.label_mix(labelled, count_name="states", by=("hour",))
+
+
+CELL_TRAFFIC_WEATHER_SQL = f"""
+WITH m AS ({_NEAREST_MATCH_ROWS}),
+matched AS (SELECT cell, {label_report_sql('weather')} AS label FROM m WHERE rn = 1),
+per_label AS (SELECT cell, label, count(*) AS n FROM matched GROUP BY cell, label),
+top AS (SELECT cell, label FROM (SELECT *, row_number() OVER (PARTITION BY cell ORDER BY n DESC, label) AS k
+                                 FROM per_label) WHERE k = 1),
+traffic AS (SELECT cell, count(*) AS states FROM flight_states WHERE cell IS NOT NULL GROUP BY cell),
+hit AS (SELECT cell, sum(n) AS matched FROM per_label GROUP BY cell)
+SELECT t.cell, t.states, CAST(coalesce(h.matched, 0) AS BIGINT) AS matched,
+       {pct_sql('coalesce(h.matched, 0)', 't.states')} AS matched_pct, top.label AS top_label
+FROM traffic t LEFT JOIN hit h ON t.cell = h.cell LEFT JOIN top ON t.cell = top.cell
+"""
+
+
+def cell_traffic_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per cell: states seen, how many matched weather within 15 minutes, and the top label.
+
+    The matched count and top label come from the as-of join; the traffic count
+    is a map-side combined aggregate, so the hub cell costs one row per partition.
+    Ties for the top label go to the smaller label.
+    """
+    states = _t(spark, tables_dir, "flight_states").filter(F.col("cell").isNotNull())
+    traffic = states.groupBy("cell").agg(F.count(F.lit(1)).alias("states"))
+    matched = J.nearest_asof_join(states.select("ts", "cell"), _t(spark, tables_dir, "cell_history"))
+    per_label = matched.groupBy("cell", C.label_report("weather").alias("label")) \
+        .agg(F.count(F.lit(1)).alias("n"))
+    rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.col("n").desc(), F.col("label")))
+    summary = per_label.withColumn("_k", rank).groupBy("cell").agg(
+        F.sum("n").cast("bigint").alias("matched"),
+        F.max(F.when(F.col("_k") == 1, F.col("label"))).alias("top_label"))
+    out = traffic.join(summary, "cell", "left").withColumn(
+        "matched", F.coalesce(F.col("matched"), F.lit(0)).cast("bigint"))
+    return out.select("cell", "states", "matched",
+                      R.pct_half_even(F.col("matched"), F.col("states")).alias("matched_pct"),
+                      "top_label")
