@@ -55,7 +55,8 @@ def nearest_asof_join(left: DataFrame, right: DataFrame, by: str = "cell", left_
                       match_col: str = "weather_ts",
                       tolerance: timedelta = timedelta(minutes=15),
                       bucket: timedelta = timedelta(minutes=30),
-                      dedupe_on: Sequence[str] | None = None) -> DataFrame:
+                      dedupe_on: Sequence[str] | None = None,
+                      max_group_rows: int | None = 1_000_000) -> DataFrame:
     """For each left row, the same-``by`` right row nearest in time within ``tolerance``.
 
     The tolerance is inclusive; at equal distance the earlier right row wins; among
@@ -70,6 +71,13 @@ def nearest_asof_join(left: DataFrame, right: DataFrame, by: str = "cell", left_
     one ascending and one descending in time, give the nearest earlier and later
     candidate in linear time. Bucketing splits a hot key over time, so no single
     task holds all rows of one cell.
+
+    A bucket holding more than ``max_group_rows`` left rows (a hot cell at a busy
+    time) is split further into equal sub-intervals, and right rows are copied
+    into each sub-interval within the tolerance. Finding such buckets is one
+    map-side combined count over (key, bucket); the list of hot buckets has at most
+    ``left rows / max_group_rows`` entries, so it is broadcast. ``None`` turns the
+    split off.
     """
     tol = _micros(tolerance)
     width = max(_micros(bucket), 1)
@@ -93,10 +101,16 @@ def nearest_asof_join(left: DataFrame, right: DataFrame, by: str = "cell", left_
                                              F.floor((rt + tol) / width))).alias("_b"),
                         F.lit(0).alias("_side"), F.lit(None).cast(ltype).alias("_l"),
                         rrow.alias("_r"))
+    hot = _hot_buckets(lsel, by, lt, width, max_group_rows)
+    if hot is None:
+        lside = lside.withColumn("_sub", F.lit(0))
+        rside = rside.withColumn("_sub", F.lit(0))
+    else:
+        lside, rside = _split_hot(lside, rside, hot, width, tol)
     both = lside.unionByName(rside)
 
     cand = F.when(F.col("_side") == 0, F.struct(F.col("_t").alias("t"), F.col("_r").alias("r")))
-    part = Window.partitionBy("_k", "_b")
+    part = Window.partitionBy("_k", "_b", "_sub")
     # At equal times the right row sorts first, and among right rows the greatest
     # comes last, so both directions settle ties the same way.
     back_w = part.orderBy(F.col("_t").asc(), F.col("_side").asc(), F.col("_r").asc()) \
@@ -114,11 +128,46 @@ def nearest_asof_join(left: DataFrame, right: DataFrame, by: str = "cell", left_
         F.col("_p").isNotNull() & (F.abs(F.col("_p.t") - F.col("_t")) <= tol))
     out_cols = [F.col("_l").getField(c).alias(c) for c in lcols] + \
         [F.col("_p.r").getField(c).alias(c) for c in [match_col] + list(right_cols)]
-    flat = matched.select("_k", "_b", *out_cols)
+    flat = matched.select("_k", "_b", "_sub", *out_cols)
     if dedupe_on:
-        # Repeats of a left key share (by, bucket), so this needs no further shuffle.
-        flat = one_per_key(flat, ["_k", "_b", *dedupe_on])
-    return flat.drop("_k", "_b")
+        # Repeats of a left key share (by, bucket, sub-bucket), so this needs no
+        # further shuffle.
+        flat = one_per_key(flat, ["_k", "_b", "_sub", *dedupe_on])
+    return flat.drop("_k", "_b", "_sub")
+
+
+HOT_BROADCAST_LIMIT = 200_000
+
+
+def _hot_buckets(left: DataFrame, by: str, lt, width: int, max_group_rows: int | None):
+    """(key, bucket, parts) for buckets with more than ``max_group_rows`` left rows, or None."""
+    if not max_group_rows:
+        return None
+    counts = left.groupBy(F.col(by).alias("_k"), F.floor(lt / width).alias("_b")) \
+        .agg(F.count(F.lit(1)).alias("_n"))
+    hot = counts.filter(F.col("_n") > max_group_rows).select(
+        "_k", "_b", F.ceil(F.col("_n") / max_group_rows).cast("long").alias("_parts")).cache()
+    n = hot.count()
+    if n == 0:
+        hot.unpersist()
+        return None
+    # At most left rows / max_group_rows entries; broadcast while that stays small.
+    return F.broadcast(hot) if n <= HOT_BROADCAST_LIMIT else hot
+
+
+def _split_hot(lside: DataFrame, rside: DataFrame, hot: DataFrame, width: int, tol: int):
+    """Give rows of hot buckets a sub-bucket; copy right rows into every sub-bucket in reach."""
+    parts = F.coalesce(F.col("_parts"), F.lit(1))
+    offset = F.col("_t") - F.col("_b") * width
+    lsub = lside.join(hot, ["_k", "_b"], "left").withColumn(
+        "_sub", F.least(F.floor(offset * parts / width), parts - 1)).drop("_parts")
+    lo = F.greatest(offset - tol, F.lit(0))
+    hi = F.least(offset + tol, F.lit(width - 1))
+    rsub = rside.join(hot, ["_k", "_b"], "left").withColumn(
+        "_sub", F.explode(F.sequence(F.least(F.floor(lo * parts / width), parts - 1),
+                                     F.least(F.floor(hi * parts / width), parts - 1)))) \
+        .drop("_parts")
+    return lsub, rsub
 
 
 def observe_cells(plan: DataFrame, feed: DataFrame, as_of: datetime, units: str = "standard",

@@ -78,3 +78,29 @@ def test_one_hot_cell(spark):
     states = [(f"s{i}", at(i * 1.3), "hub") for i in range(120)]
     obs = [("hub", at(i * 4.1), f"w{i % 3}") for i in range(45)]
     assert run(spark, states, obs, timedelta(minutes=20)) == brute_force(states, obs)
+
+
+def test_hot_buckets_are_split_without_changing_results(spark):
+    states = [(f"s{i}", at(i * 0.05), "hub") for i in range(300)] + [("x", at(3), "cold")]
+    obs = [("hub", at(i * 0.7), f"w{i % 4}") for i in range(30)] + [("cold", at(2), "c")]
+    left = spark.createDataFrame(states, "icao24 string, ts timestamp, cell string")
+    right = spark.createDataFrame(obs, "cell string, fetched_at timestamp, weather string")
+    got = nearest_asof_join(left, right, bucket=timedelta(minutes=30), max_group_rows=7).collect()
+    got = sorted((r.icao24, r.ts.replace(tzinfo=timezone.utc), r.cell,
+                  r.weather_ts.replace(tzinfo=timezone.utc), r.weather) for r in got)
+    assert got == brute_force(states, obs)
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(st.tuples(st.sampled_from(["a", "b"]), minute, st.sampled_from(["c1", "c2"])),
+                min_size=1, max_size=40),
+       st.lists(st.tuples(st.sampled_from(["c1", "c2"]), minute, st.sampled_from(["x", "y"])),
+                min_size=0, max_size=20),
+       st.integers(min_value=1, max_value=4))
+def test_split_matches_brute_force(spark, states, obs, cap):
+    left = spark.createDataFrame(states, "icao24 string, ts timestamp, cell string")
+    right = spark.createDataFrame(obs, "cell string, fetched_at timestamp, weather string")
+    got = nearest_asof_join(left, right, bucket=timedelta(minutes=20), max_group_rows=cap).collect()
+    got = sorted((r.icao24, r.ts.replace(tzinfo=timezone.utc), r.cell,
+                  r.weather_ts.replace(tzinfo=timezone.utc), r.weather) for r in got)
+    assert got == brute_force(states, obs)
