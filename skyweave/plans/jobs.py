@@ -24,7 +24,12 @@ from skyweave.functions.columns import (
     utc_date_text,
 )
 from skyweave.functions.grid import DEFAULT_GRID, HexGrid, cell_of
-from skyweave.operators.aggregates import active_cells, cell_assignment_stats, refresh_queue
+from skyweave.operators.aggregates import (
+    active_cells,
+    aircraft_per_snapshot,
+    cell_assignment_stats,
+    refresh_queue,
+)
 from skyweave.operators.flatten import (
     curate_cities,
     explode_state_records,
@@ -34,7 +39,7 @@ from skyweave.operators.flatten import (
     states_with_cells,
     with_document_id,
 )
-from skyweave.operators.geo import assign_cells
+from skyweave.operators.geo import assign_cells, first_tiles
 from skyweave.operators.joins import (
     landed_feed,
     nearest_asof_join,
@@ -46,7 +51,9 @@ from skyweave.operators.maintenance import expire_rows
 from skyweave.operators.merge import new_keys_only, seed_cells, upsert_cities, upsert_hits, \
     upsert_payloads
 from skyweave.sinks.store import PartitionedTable, TableStore
-from skyweave.sinks.writers import write_partitioned
+from skyweave.operators.reports import condition_counts, temperature_histogram
+from skyweave.sinks.writers import counted_write, write_partitioned
+from skyweave.sources.readers import read_json_array, read_latest_export
 
 STATE_KEY = ["icao24", "ts"]
 HIT_KEY = ["icao24", "ts", "cell"]
@@ -237,16 +244,16 @@ def merge_hits(store: TableStore, new_hits: DataFrame, existing: DataFrame | Non
     """Upsert hits into the date-partitioned hits table, rewriting only touched dates.
 
     ``existing`` seeds the table the first time. Only the updates' dates are read
-    from the table (partition pruning), merged and written back. Returns the
-    merged rows of those dates.
+    from the table (partition pruning), merged and written back. ``new_hits``
+    should be stored rows, as it is read twice. Returns the merged rows of those
+    dates.
     """
     table = hits_table(store)
     if not table.exists():
         seed = existing if existing is not None else store.spark.createDataFrame([], schemas.FLIGHT_HITS)
         table.write_all(seed.withColumn("dt", utc_date_text("ts")))
-    updates = store.replace("hits_updates", weather_attributes(new_hits)
-                            .select(*schemas.column_names(schemas.FLIGHT_HITS))
-                            .withColumn("dt", utc_date_text("ts")))
+    updates = weather_attributes(new_hits).select(*schemas.column_names(schemas.FLIGHT_HITS)) \
+        .withColumn("dt", utc_date_text("ts"))
     days = [r["dt"] for r in updates.select("dt").distinct().collect()]
     if not days:
         return updates
@@ -316,9 +323,6 @@ def land_state_snapshots(responses: DataFrame, tiles: DataFrame, store: TableSto
     Failed responses (body not valid JSON) and other boxes store nothing. Returns the
     stored rows and the aircraft count of each stored snapshot.
     """
-    from skyweave.operators.aggregates import aircraft_per_snapshot
-    from skyweave.operators.geo import first_tiles
-
     polled = responses.join(F.broadcast(first_tiles(tiles, max_tiles).select("bbox_id")),
                             "bbox_id", "left_semi")
     ok = polled.filter(is_valid_json("body")).withColumn("_b", F.from_json("body", RESPONSE_BODY))
@@ -337,9 +341,6 @@ def ingest_city_list(spark, paths: list[str], store: TableStore) -> tuple[DataFr
     the job and leaves the previous contents current. Returns the collection and
     the number of documents loaded.
     """
-    from skyweave.sinks.writers import counted_write
-    from skyweave.sources.readers import read_json_array
-
     docs = with_document_id(read_json_array(spark, paths, schemas.CITY_DOCS))
     version: dict[str, DataFrame] = {}
 
@@ -352,8 +353,5 @@ def ingest_city_list(spark, paths: list[str], store: TableStore) -> tuple[DataFr
 
 def weather_snapshot_report(spark, root: str, bins: int = 40) -> tuple[DataFrame, DataFrame]:
     """Cells per label and the temperature histogram of the newest curated export."""
-    from skyweave.operators.reports import condition_counts, temperature_histogram
-    from skyweave.sources.readers import read_latest_export
-
     latest = read_latest_export(spark, root, "weather_latest", schemas.CELL_WEATHER)
     return condition_counts(latest), temperature_histogram(latest, bins)

@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from skyweave import schemas
 from skyweave.functions import columns as C
-from skyweave.functions.grid import cell_of
 from skyweave.operators import aggregates as A
 from skyweave.operators import flatten as P
 from skyweave.operators import geo as G
@@ -28,6 +27,8 @@ from skyweave.operators import maintenance as K
 from skyweave.operators import merge as M
 from skyweave.operators import reports as R
 from skyweave.plans import jobs as E
+from skyweave.plans.refresh import FlowInputs
+from skyweave.plans.refresh import full_refresh as run_flow
 from skyweave.plans.reference_sql import (
     AS_OF_SQL,
     cell_sql,
@@ -40,7 +41,9 @@ from skyweave.plans.reference_sql import (
 from skyweave.session import run_folder
 from skyweave.sinks import exports as X
 from skyweave.sinks.store import TableStore
+from skyweave.streaming import jobs as S
 from skyweave.sources.readers import read_table
+from skyweave.sources.readers import scan_table as scan
 
 AS_OF = datetime(2026, 2, 10, tzinfo=timezone.utc)
 
@@ -258,8 +261,6 @@ WHERE ts >= {AS_OF_SQL} - INTERVAL 20 MINUTE AND cell IS NOT NULL
 
 def scan_table(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """A projected, filtered scan of the states table; both reach the Parquet reader."""
-    from skyweave.sources.readers import scan_table as scan
-
     where = (F.col("ts") >= C.ts_lit(as_of - timedelta(minutes=20))) & F.col("cell").isNotNull()
     return scan(spark, f"{tables_dir}/flight_states.parquet", ["icao24", "ts", "cell"], where,
                 schemas.FLIGHT_STATES)
@@ -951,8 +952,6 @@ def export_recent_hits(spark: SparkSession, tables_dir: str, as_of: datetime = A
 
 def full_refresh(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The whole flow as one application; returns the rows each step wrote."""
-    from skyweave.plans.refresh import FlowInputs, full_refresh as run
-
     inputs = FlowInputs(
         city_docs=_t(spark, tables_dir, "city_docs"), cities=_t(spark, tables_dir, "city_rows"),
         latest=_t(spark, tables_dir, "cell_weather"), raw_weather=_t(spark, tables_dir, "weather_obs"),
@@ -960,7 +959,7 @@ def full_refresh(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF)
         snapshots=_t(spark, tables_dir, "state_snapshots"),
         keyed_snapshots=_t(spark, tables_dir, "keyed_snapshots"),
         hits=_t(spark, tables_dir, "flight_hits"))
-    return run(spark, inputs, run_folder(spark, "full_refresh"), as_of)
+    return run_flow(spark, inputs, run_folder(spark, "full_refresh"), as_of)
 
 
 # --- streams ----------------------------------------------------------------------------------
@@ -971,8 +970,6 @@ STREAM_STATES_INGEST_SQL = LOAD_RECENT_STATES_SQL.replace(
 
 def stream_states_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The keyed states table built by streaming the stored snapshots."""
-    from skyweave.streaming import jobs as S
-
     stream = S.table_stream(spark, f"{tables_dir}/state_snapshots.parquet", schemas.STATE_SNAPSHOTS)
     return S.stream_states_ingest(spark, stream, run_folder(spark, "stream_states"))
 
@@ -982,8 +979,6 @@ STREAM_LATEST_WEATHER_SQL = SYNC_LATEST_WEATHER_SQL
 
 def stream_latest_weather(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The latest-weather table kept current by streaming the raw observations."""
-    from skyweave.streaming import jobs as S
-
     stream = S.table_stream(spark, f"{tables_dir}/weather_obs.parquet", schemas.WEATHER_OBS)
     return S.stream_latest_weather(spark, stream, _t(spark, tables_dir, "cell_weather"),
                                    run_folder(spark, "stream_latest"), as_of)
@@ -997,8 +992,6 @@ FROM ({NEAREST_ASOF_JOIN_SQL})
 
 def stream_hourly_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nearest-weather hits maintained by streaming states and history together."""
-    from skyweave.streaming import jobs as S
-
     states = S.table_stream(spark, f"{tables_dir}/flight_states.parquet", schemas.FLIGHT_STATES)
     history = S.table_stream(spark, f"{tables_dir}/cell_history.parquet", schemas.CELL_HISTORY)
     return S.stream_hourly_hits(spark, states, history, run_folder(spark, "stream_hits"))
