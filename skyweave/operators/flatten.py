@@ -8,7 +8,15 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.functions.columns import clean_callsign, epoch_to_timestamp, ts_lit
+from skyweave.functions.columns import (
+    clean_callsign,
+    epoch_to_timestamp,
+    hour_text,
+    ts_lit,
+    utc_date,
+    utc_date_text,
+    utc_hour,
+)
 from skyweave.functions.grid import DEFAULT_GRID, HexGrid, cell_of
 
 
@@ -134,3 +142,17 @@ def payload_updates(raw: DataFrame, as_of: datetime, key: str = "cell",
     """Merge input from raw rows: NULL times become ``as_of``; rows lacking key or payload go."""
     return (raw.filter(F.col(key).isNotNull() & F.col(payload).isNotNull())
             .select(key, F.coalesce(F.col(ts), ts_lit(as_of)).alias(ts), payload))
+
+
+def with_time_partitions(df: DataFrame, ts_col: str = "ts", typed: bool = False,
+                         names: tuple[str, str] | None = None) -> DataFrame:
+    """Add UTC partition values of ``ts_col``, whatever the session time zone.
+
+    Text form: ``dt`` ('yyyy-MM-dd') and two-digit ``hour``; typed form: ``date``
+    (DateType) and ``hour`` (0..23). ``names`` overrides the two column names.
+    """
+    if typed:
+        date_name, hour_name = names or ("date", "hour")
+        return df.withColumn(date_name, utc_date(ts_col)).withColumn(hour_name, utc_hour(ts_col))
+    date_name, hour_name = names or ("dt", "hour")
+    return df.withColumn(date_name, utc_date_text(ts_col)).withColumn(hour_name, hour_text(ts_col))

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 
 from skyweave import schemas
 from skyweave.functions.columns import (
-    hour_text,
     is_valid_json,
     label_hits,
     temp_kelvin,
@@ -38,6 +37,7 @@ from skyweave.operators.flatten import (
     payload_updates,
     states_with_cells,
     with_document_id,
+    with_time_partitions,
 )
 from skyweave.operators.geo import assign_cells, first_tiles
 from skyweave.operators.joins import (
@@ -61,7 +61,7 @@ HIT_KEY = ["icao24", "ts", "cell"]
 
 def with_partition_text(df: DataFrame, ts_col: str) -> DataFrame:
     """Add ``dt`` (yyyy-MM-dd) and two-digit ``hour`` text of a UTC timestamp."""
-    return df.withColumn("dt", utc_date_text(ts_col)).withColumn("hour", hour_text(ts_col))
+    return with_time_partitions(df, ts_col)
 
 
 def weather_attributes(hits: DataFrame, payload: str = "weather") -> DataFrame:

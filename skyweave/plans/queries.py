@@ -135,9 +135,9 @@ FROM flight_states
 
 def with_time_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """UTC date and hour partition values of each state, as text and typed."""
-    return _t(spark, tables_dir, "flight_states").select(
-        "icao24", "ts", C.utc_date_text("ts").alias("dt"), C.hour_text("ts").alias("hour"),
-        C.utc_date("ts").alias("date"), C.utc_hour("ts").alias("hour_num"))
+    states = _t(spark, tables_dir, "flight_states").select("icao24", "ts")
+    text = P.with_time_partitions(states, "ts")
+    return P.with_time_partitions(text, "ts", typed=True, names=("date", "hour_num"))
 
 
 VALID_COORDINATES_SQL = f"""

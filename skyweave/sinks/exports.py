@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from skyweave import schemas
-from skyweave.functions.columns import utc_date, utc_hour
-from skyweave.operators.flatten import within_lookback
+from skyweave.operators.flatten import with_time_partitions, within_lookback
 from skyweave.sinks.writers import counted_write
 
 
@@ -57,8 +56,7 @@ def export_recent_hits(hits: DataFrame, root: str, as_of: datetime,
     and each written file is sorted by time. Returns the folder read back.
     """
     spark: SparkSession = hits.sparkSession
-    rows = within_lookback(hits, "ts", as_of, lookback) \
-        .withColumn("date", utc_date("ts")).withColumn("hour", utc_hour("ts"))
+    rows = with_time_partitions(within_lookback(hits, "ts", as_of, lookback), "ts", typed=True)
     if rows.isEmpty():
         return spark.createDataFrame([], RECENT_HITS)
     (rows.repartitionByRange("date", "hour", "ts").sortWithinPartitions("date", "hour", "ts")
