@@ -170,8 +170,14 @@ def _split_hot(lside: DataFrame, rside: DataFrame, hot: DataFrame, width: int, t
     return lsub, rsub
 
 
-def observe_cells(plan: DataFrame, feed: DataFrame, as_of: datetime, units: str = "standard",
-                  source: str = "openweather_current", grid: HexGrid = DEFAULT_GRID) -> DataFrame:
+# Tags stored on raw rows made by a refresh: the weather units requested (Kelvin)
+# and the name of the weather feed.
+REFRESH_UNITS = "standard"
+REFRESH_SOURCE = "openweather_current"
+
+
+def observe_cells(plan: DataFrame, feed: DataFrame, as_of: datetime, units: str = REFRESH_UNITS,
+                  source: str = REFRESH_SOURCE, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
     """Wrap one landed observation per planned cell as a raw weather row.
 
     ``feed`` holds at most one row per cell (cell, payload). Cells without an

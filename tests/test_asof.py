@@ -1,4 +1,4 @@
-"""Nearest-time as-of join against a brute-force reference."""
+"""Nearest-time as-of join against a brute-force matcher."""
 
 from datetime import datetime, timedelta, timezone
 
