@@ -37,17 +37,35 @@ def first_tiles(tiles: DataFrame, max_tiles: int = 6) -> DataFrame:
     return tiles.filter((F.col("ord") >= 0) & (F.col("ord") < max_tiles))
 
 
-def assign_tiles(states: DataFrame, tiles: DataFrame, max_tiles: int = 6) -> DataFrame:
+def tile_index(boxes: DataFrame, index_deg: float = 1.0) -> DataFrame:
+    """Each box once per ``index_deg`` x ``index_deg`` index square it touches.
+
+    Edges are inclusive, so a box reaches the squares of both its bounds. With at
+    most six boxes this has at most 6 x 181 x 361 rows, whatever the states.
+    """
+    return boxes.select(
+        "bbox_id", "lamin", "lomin", "lamax", "lomax",
+        F.explode(F.sequence(F.floor(F.col("lamin") / index_deg),
+                             F.floor(F.col("lamax") / index_deg))).alias("_gy")
+    ).select("*", F.explode(F.sequence(F.floor(F.col("lomin") / index_deg),
+                                       F.floor(F.col("lomax") / index_deg))).alias("_gx"))
+
+
+def assign_tiles(states: DataFrame, tiles: DataFrame, max_tiles: int = 6,
+                 index_deg: float = 1.0) -> DataFrame:
     """One row per (state, box) with the position inside the box, edges included.
 
     A point on a shared edge gets a row for each box; a point in no box, or with a
-    NULL, NaN or infinite coordinate, gets none. The boxes are broadcast (at most
-    ``max_tiles`` rows) so the states are never shuffled.
+    NULL, NaN or infinite coordinate, gets none. States find candidate boxes by an
+    equi-join on the index square of their position against the broadcast box
+    index (bounded size, see :func:`tile_index`), then keep exact containment; the
+    states are never shuffled and no nested-loop join is planned.
     """
-    boxes = F.broadcast(first_tiles(tiles, max_tiles).select("bbox_id", "lamin", "lomin", "lamax",
-                                                            "lomax"))
-    s = states.select("icao24", "ts", "lat", "lon")
-    cond = (s["lat"] >= boxes["lamin"]) & (s["lat"] <= boxes["lamax"]) \
-        & (s["lon"] >= boxes["lomin"]) & (s["lon"] <= boxes["lomax"])
-    return s.join(boxes, cond, "inner").select(s["icao24"], s["ts"], s["lat"], s["lon"],
-                                               boxes["bbox_id"])
+    index = F.broadcast(tile_index(first_tiles(tiles, max_tiles), index_deg))
+    s = states.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select(
+        "icao24", "ts", "lat", "lon", F.floor(F.col("lat") / index_deg).alias("_gy"),
+        F.floor(F.col("lon") / index_deg).alias("_gx"))
+    inside = (F.col("lat") >= F.col("lamin")) & (F.col("lat") <= F.col("lamax")) \
+        & (F.col("lon") >= F.col("lomin")) & (F.col("lon") <= F.col("lomax"))
+    return s.join(index, ["_gy", "_gx"], "inner").filter(inside) \
+        .select("icao24", "ts", "lat", "lon", "bbox_id")

@@ -129,3 +129,16 @@ def test_store_versions_and_appends(spark, tmp_root):
     store.replace("t", store.read("t").filter("id > 0"))
     assert store.current("t") != first and store.read("t").count() == 3
     assert store.read("missing", schemas.CELL_WEATHER).count() == 0
+
+
+def test_tiles_edges_and_outside_points(spark):
+    from skyweave.operators.geo import assign_tiles
+
+    tiles = spark.createDataFrame([(0, "W1", 32.0, -125.0, 42.0, -114.0), (2, "SW", 24.0, -117.0, 32.0, -106.0),
+                                   (9, "E3", 32.0, -90.0, 42.0, -80.0)], schemas.TILE_BOXES)
+    states = spark.createDataFrame([("a", AS_OF, 32.0, -115.0), ("b", AS_OF, 40.7, -74.0),
+                                    ("c", AS_OF, float("nan"), -115.0), ("d", AS_OF, 35.0, -90.0),
+                                    ("e", AS_OF, None, -115.0), ("f", AS_OF, 42.0, -114.0)],
+                                   "icao24 string, ts timestamp, lat double, lon double")
+    got = sorted((r.icao24, r.bbox_id) for r in assign_tiles(states, tiles).collect())
+    assert got == [("a", "SW"), ("a", "W1"), ("f", "W1")]

@@ -14,7 +14,8 @@ def plan(df) -> str:
                                   "top_callsigns", "active_cells", "upsert_payloads"])
 def test_no_cartesian_or_python(spark, sf001, name):
     text = plan(getattr(Q, name)(spark, sf001))
-    for bad in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas"):
+    for bad in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
+                "FlatMapGroupsInPandas"):
         assert bad not in text
 
 
@@ -33,6 +34,6 @@ def test_asof_shuffles_once(spark, sf001):
     assert text.count("Exchange hashpartitioning") == 1
 
 
-def test_tiles_are_broadcast(spark, sf001):
-    assert "BroadcastNestedLoopJoin" in plan(Q.assign_tiles(spark, sf001)) or \
-        "BroadcastExchange" in plan(Q.assign_tiles(spark, sf001))
+def test_tiles_join_is_a_broadcast_equi_join(spark, sf001):
+    text = plan(Q.assign_tiles(spark, sf001))
+    assert "BroadcastHashJoin" in text and "NestedLoop" not in text
