@@ -76,15 +76,15 @@ def valid_coordinates(lat: Column | str, lon: Column | str) -> Column:
 def is_valid_json(payload: Column | str) -> Column:
     """True when the text is exactly one complete JSON value; false for NULL or broken text.
 
-    ``try_parse_json`` stops after the first value and ignores what follows, so the
-    text is also parsed inside ``[...]`` and inside ``{"v": ...}``: trailing content
-    either adds a second array element or breaks one of the two wrappers.
+    JSON readers stop after the first value and ignore what follows, so the text is
+    checked inside ``[...]`` (exactly one element) and inside ``{"v": ...}`` (still
+    an object): trailing content either adds an element or breaks the object.
+    Both checks stream the text without building it, and accept repeated keys.
     """
     text = _col(payload)
-    as_list = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    as_field = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    single = F.try_variant_get(as_list, "$[1]", "variant").isNull()
-    return F.coalesce(as_list.isNotNull() & as_field.isNotNull() & single, F.lit(False))
+    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    keys = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.coalesce((elements == 1) & keys.isNotNull(), F.lit(False))
 
 
 def parse_json_strict(text: Column | str) -> Column:
@@ -118,9 +118,15 @@ def label_hits(payload: Column | str) -> Column:
     return label_counts(payload)
 
 
+# The first label kept as a VARIANT, so a JSON string can be told from a number.
+LABEL_VARIANT = "weather array<struct<main variant>>"
+
+
 def label_report(payload: Column | str) -> Column:
     """``weather[0].main`` when it is a non-empty JSON string, else ``'Unknown'``."""
-    main = F.try_variant_get(parse_json_strict(payload), "$.weather[0].main", "variant")
+    payload = _col(payload)
+    parsed = F.when(is_valid_json(payload), F.from_json(payload, LABEL_VARIANT))
+    main = F.get(parsed.getField("weather"), 0).getField("main")
     text = F.try_variant_get(main, "$", "string")
     is_text = F.schema_of_variant(main) == F.lit("STRING")
     return F.when(is_text & (text != F.lit("")), text).otherwise(F.lit("Unknown"))

@@ -19,8 +19,12 @@ def _micros(d: timedelta) -> int:
 
 
 def restrict_to_keys(df: DataFrame, keys: DataFrame, on: str = "cell") -> DataFrame:
-    """Rows of ``df`` whose ``on`` value is in ``keys`` (semi-join, duplicates in keys harmless)."""
-    return df.join(keys.select(on), on, "left_semi")
+    """Rows of ``df`` whose ``on`` value is in ``keys`` (a semi-join).
+
+    The key set is made distinct first (combined map-side), so the side a semi-join
+    builds or broadcasts is one row per key however often keys repeat.
+    """
+    return df.join(keys.select(on).distinct(), on, "left_semi")
 
 
 def stale_active_cells(active: DataFrame, latest: DataFrame, as_of: datetime,

@@ -70,3 +70,9 @@ def test_epoch_seconds(spark):
     df = spark.createDataFrame([(1770681600,), (None,)], "t long")
     got = df.select(F.unix_micros(C.epoch_to_timestamp("t"))).collect()
     assert [r[0] for r in got] == [1770681600 * 1_000_000, None]
+
+
+def test_repeated_keys_are_still_json(spark):
+    df = spark.createDataFrame([('{"weather":[{"main":"Rain","main":"Snow"}],"a":1,"a":2}',)], "p string")
+    row = df.select(C.is_valid_json("p"), C.label_counts("p"), C.label_report("p")).first()
+    assert row[0] is True and row[1] in {"Rain", "Snow"} and row[2] in {"Rain", "Snow"}
