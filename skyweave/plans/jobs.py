@@ -122,20 +122,22 @@ def sync_latest_weather(raw: DataFrame, latest: DataFrame, as_of: datetime) -> D
 
 def drain_stale_weather(latest: DataFrame, raw: DataFrame, feed: DataFrame, as_of: datetime,
                         store: TableStore, max_age: timedelta = timedelta(minutes=30),
-                        batch: int = 500, limit: int = 900, grid: HexGrid = DEFAULT_GRID,
-                        max_rounds: int = 1000) -> tuple[DataFrame, int]:
+                        batch: int = 500, limit: int = 900,
+                        grid: HexGrid = DEFAULT_GRID) -> tuple[DataFrame, int]:
     """Refresh and sync stale cells round after round at one run time.
 
     Each round's raw rows are appended and the latest table rewritten, so every
     round starts from stored tables and the plan's lineage stays short. Stops after
     a round that appends nothing (budget spent, queue empty or no answers left).
-    Returns the final latest table and the number of rounds that appended rows.
+    Every appending round spends at least one fetch of the day's ``limit``, so
+    there are at most ``limit`` such rounds. Returns the final latest table and the
+    number of rounds that appended rows.
     """
     store.replace("weather_raw", raw)
     current = store.replace("weather_latest", latest)
     answers = landed_feed(feed, as_of)
     rounds = 0
-    for _ in range(max_rounds):
+    while True:
         plan = refresh_queue(current, store.read("weather_raw"), as_of, max_age, batch, limit)
         rows = store.replace("weather_round", observe_cells(plan, answers, as_of, grid=grid))
         if rows.isEmpty():

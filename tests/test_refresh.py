@@ -105,3 +105,32 @@ def test_full_refresh_rerun_changes_nothing(spark, tmp_root, sf001):
     again = sorted(tuple(r) for r in full_refresh(spark, inputs, tmp_root, Q.AS_OF).collect())
     assert first == again
     assert dict((r[1], r[2]) for r in first)["hits"] > 0
+
+
+def test_full_refresh_resumes_after_a_stop(spark, tmp_root, sf001, monkeypatch):
+    from skyweave.plans import jobs
+    from skyweave.plans import queries as Q
+    from skyweave.plans.refresh import FlowInputs, full_refresh
+    from skyweave.sources.readers import read_table
+
+    def t(name):
+        return read_table(spark, sf001, name)
+
+    inputs = FlowInputs(city_docs=t("city_docs"), cities=t("city_rows"), latest=t("cell_weather"),
+                        raw_weather=t("weather_obs"), weather_feed=t("weather_obs"),
+                        snapshots=t("state_snapshots"), keyed_snapshots=t("keyed_snapshots"),
+                        hits=t("flight_hits"))
+    whole = sorted(tuple(r) for r in full_refresh(spark, inputs, f"{tmp_root}/whole", Q.AS_OF).collect())
+
+    def stop(*args, **kwargs):
+        raise RuntimeError("stopped")
+
+    real = jobs.load_recent_states
+    monkeypatch.setattr(jobs, "load_recent_states", stop)
+    try:
+        full_refresh(spark, inputs, f"{tmp_root}/resumed", Q.AS_OF)
+    except RuntimeError:
+        pass
+    monkeypatch.setattr(jobs, "load_recent_states", real)
+    resumed = sorted(tuple(r) for r in full_refresh(spark, inputs, f"{tmp_root}/resumed", Q.AS_OF).collect())
+    assert resumed == whole
