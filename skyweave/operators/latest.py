@@ -8,32 +8,43 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_per_key(df: DataFrame, key: str, order: str, keys: DataFrame | None = None) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str, order: str, keys: DataFrame | None = None,
+                   tiebreak: Sequence[Column] = ()) -> DataFrame:
     """The whole newest row for each key; NULL ``order`` values rank last.
 
     ``max_by`` over ``(order is not NULL, order, other columns)`` keeps a key whose
     times are all NULL and breaks ties by the remaining columns. Being an ordinary
     aggregate it combines map-side, so a hot key is reduced to one row per input
     partition before the shuffle. With ``keys`` only those keys are kept (a
-    semi-join; an empty set gives no rows).
+    semi-join; an empty set gives no rows). ``tiebreak`` columns, when given, are
+    compared before the remaining columns.
     """
     if keys is not None:
         df = df.join(keys.select(key), key, "left_semi")
     cols = df.columns
     others = [c for c in cols if c not in (key, order)]
     row = F.struct(*[F.col(c) for c in cols])
-    rank = F.struct(F.col(order).isNotNull(), F.col(order), *[F.col(c) for c in others])
+    rank = F.struct(F.col(order).isNotNull(), F.col(order), *tiebreak, *[F.col(c) for c in others])
     return df.groupBy(key).agg(F.max_by(row, rank).alias("_row")).select(
         *[F.col("_row").getField(c).alias(c) for c in cols])
 
 
+def aircraft_ids(states: Column) -> Column:
+    """The snapshot's aircraft ids joined by commas, a readable tiebreak between snapshots."""
+    return F.array_join(F.transform(states, lambda s: F.coalesce(s.getField("icao24"), F.lit(""))),
+                        ",")
+
+
 def latest_snapshots(snapshots: DataFrame, key: str = "region_code", order: str = "t") -> DataFrame:
-    """Newest snapshot per region before flattening; NULL regions form one group."""
-    return latest_per_key(snapshots, key, order)
+    """Newest snapshot per region before flattening; NULL regions form one group.
+
+    Snapshots of one region and time are told apart by their aircraft ids first.
+    """
+    return latest_per_key(snapshots, key, order, tiebreak=[aircraft_ids(F.col("states"))])
 
 
 def one_per_key(df: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -419,6 +419,19 @@ def latest_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
                             keys=_t(spark, tables_dir, "cell_weather"))
 
 
+_NEWEST_KEYED = """
+  SELECT region_code, t, states FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY region_code
+        ORDER BY t DESC NULLS LAST,
+                 array_to_string(list_transform(states, lambda s: coalesce(s.icao24, '')), ',')
+                   DESC NULLS LAST) AS rn
+    FROM keyed_snapshots) WHERE rn = 1
+"""
+
+LATEST_SNAPSHOTS_SQL = _NEWEST_KEYED
+
+
 def latest_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Newest keyed snapshot per region, before flattening."""
     return L.latest_snapshots(_t(spark, tables_dir, "keyed_snapshots"))
@@ -854,6 +867,26 @@ def refresh_active_cells(spark: SparkSession, tables_dir: str, as_of: datetime =
                                   raw_export=f"{store.root}/weather_raw_hourly")
 
 
+BUILD_SNAPSHOT_HITS_SQL = f"""
+WITH newest AS ({_NEWEST_KEYED}),
+flat AS (
+  SELECT e.icao24 AS icao24,
+         nullif(regexp_replace(e.callsign, '^[ \\t\\n\\r\\f\\v]+|[ \\t\\n\\r\\f\\v]+$', '', 'g'), '')
+           AS callsign,
+         t AS ts, e.latitude AS lat, e.longitude AS lon
+  FROM (SELECT t, unnest(states) AS e FROM newest WHERE states IS NOT NULL)
+  WHERE e.latitude IS NOT NULL AND e.longitude IS NOT NULL),
+placed AS (SELECT *, {cell_sql('lat', 'lon')} AS cell FROM flat),
+per_key AS (
+  SELECT icao24, ts, cell, max(callsign) AS callsign,
+         arg_max(lat, (lat, lon)) AS lat, arg_max(lon, (lat, lon)) AS lon
+  FROM placed WHERE cell IS NOT NULL GROUP BY icao24, ts, cell)
+SELECT k.icao24, k.callsign, k.ts, k.lat, k.lon, k.cell, w.last_updated AS weather_ts, w.weather
+FROM per_key k JOIN cell_weather w ON k.cell = w.cell
+WHERE w.last_updated IS NOT NULL AND w.last_updated >= {AS_OF_SQL} - INTERVAL 60 MINUTE
+"""
+
+
 def build_snapshot_hits(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Hits of the newest keyed snapshot per region, upserted into the hits table."""
     store = _store(spark, "snapshot_hits")
@@ -862,7 +895,7 @@ def build_snapshot_hits(spark: SparkSession, tables_dir: str, as_of: datetime =
                                  existing=_t(spark, tables_dir, "flight_hits"))
 
 
-BUILD_SNAPSHOT_HITS_FROM_VECTORS_SQL = f"""
+BUILD_SNAPSHOT_HITS_FROM_VECTORS_SQL = rf"""
 WITH newest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY bbox_id
                                               ORDER BY time DESC NULLS LAST,
