@@ -62,3 +62,19 @@ def test_late_nearer_observation_replaces_match(spark, tmp_root):
     spark.createDataFrame([(t + timedelta(minutes=10), "cd", None, 1.0, 2.0, "c", None, None, None, None, None, None)],
                           schemas.FLIGHT_STATES).write.parquet(f"{st_dir}/2")
     assert sorted((r.icao24, r.weather) for r in run().collect()) == [("ab", "near"), ("cd", "near")]
+
+
+def test_hourly_hits_stream_in_pieces_equals_whole_tables(spark, tmp_root, sf001):
+    from oracle import diff
+    from skyweave.plans import queries as Q
+
+    states = spark.read.schema(schemas.FLIGHT_STATES).parquet(f"{sf001}/flight_states.parquet")
+    history = spark.read.schema(schemas.CELL_HISTORY).parquet(f"{sf001}/cell_history.parquet")
+    for name, df in (("states", states), ("history", history)):
+        for i, part in enumerate(df.randomSplit([1.0, 1.0, 1.0], seed=11)):
+            part.write.mode("overwrite").parquet(f"{tmp_root}/{name}/p{i}")
+    got = S.stream_hourly_hits(
+        spark, S.table_stream(spark, f"{tmp_root}/states/*", schemas.FLIGHT_STATES, max_files_per_trigger=1),
+        S.table_stream(spark, f"{tmp_root}/history/*", schemas.CELL_HISTORY, max_files_per_trigger=1),
+        f"{tmp_root}/job")
+    assert diff(got, sf001, Q.STREAM_HOURLY_HITS_SQL) is None
