@@ -15,6 +15,7 @@ def test_clean_callsign(spark):
     assert got == ["AAL1133", None, None, "AB C", "X", None, "ab"]
 
 
+# Payloads made up for the test, including deliberately truncated and trailing-text ones.
 PAYLOADS = [
     ('{"weather":[{"main":"Rain"}],"main":{"temp":280.5}}', "Rain", "Rain", 280.5),
     ('{"weather":[{"main":7}]}', "Unknown", "7", None),
@@ -41,6 +42,7 @@ def test_weather_labels(spark):
 
 
 def test_json_validity_needs_one_whole_value(spark):
+    # Broken JSON texts made up for the test.
     rows = ['{"a":1}', '{"a":1} x', '[1]\n[2]', "", None, '{"a":1', "null", '"t"']
     df = spark.createDataFrame([(r,) for r in rows], "p string")
     assert [r[0] for r in df.select(C.is_valid_json("p")).collect()] == \
@@ -73,6 +75,7 @@ def test_epoch_seconds(spark):
 
 
 def test_repeated_keys_are_still_json(spark):
+    # A payload with repeated keys, made up for the test.
     df = spark.createDataFrame([('{"weather":[{"main":"Rain","main":"Snow"}],"a":1,"a":2}',)], "p string")
     row = df.select(C.is_valid_json("p"), C.label_counts("p"), C.label_report("p")).first()
     assert row[0] is True and row[1] in {"Rain", "Snow"} and row[2] in {"Rain", "Snow"}

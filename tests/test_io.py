@@ -34,6 +34,7 @@ def test_json_array_plain_and_gzip(spark, tmp_root):
     assert (three.coord.lat, three.coord.lon, three.name) == (1.5, 2.0, None)
 
 
+# Files that are not one top-level array, made up for the test.
 @pytest.mark.parametrize("text", ['{"id": 1}', '[{"id": 1}] trailing', "[{"])
 def test_json_array_rejects_other_top_levels(spark, tmp_root, text):
     write(f"{tmp_root}/bad/a.json", text)
@@ -46,6 +47,7 @@ def test_failed_ingest_keeps_previous_collection(spark, tmp_root):
     write(f"{tmp_root}/ok/a.json", '[{"id": 1}, {"id": 2, "_id": 5}]')
     docs, n = E.ingest_city_list(spark, [f"{tmp_root}/ok"], store)
     assert n == 2 and sorted((r.id, r._id) for r in docs.collect()) == [(1, 1), (2, 5)]
+    # Made up for the test: a file holding an object, not an array.
     write(f"{tmp_root}/bad/a.json", '{"id": 3}')
     with pytest.raises(Exception):
         E.ingest_city_list(spark, [f"{tmp_root}/bad"], store)
@@ -65,6 +67,7 @@ def test_snapshot_lines_keep_element_text(spark, tmp_root):
 def test_landing_skips_failed_responses_and_other_boxes(spark, tmp_root):
     tiles = spark.createDataFrame([(0, "W1", 32.0, -125.0, 42.0, -114.0), (7, "E2", 42.0, -103.0, 49.5, -90.0)],
                                   schemas.TILE_BOXES)
+    # Responses made up for the test; "<html>oops" stands for a failed request.
     responses = spark.createDataFrame(
         [("W1", AS_OF, '{"time": 1, "states": [["a"], ["b"]]}'), ("W1", AS_OF, "<html>oops"),
          ("E2", AS_OF, '{"time": 2, "states": []}'), ("W1", AS_OF, '{"time": 3, "states": null}')],

@@ -57,6 +57,7 @@ def test_stale_active_cells(spark):
 
 def test_sync_keeps_cell_when_newest_payload_is_bad(spark):
     start = latest(spark, [("a", AS_OF - timedelta(days=1), "old"), ("b", None, None)])
+    # Observations made up for the test; the newest one for "a" has no payload.
     obs = raw(spark, [("a", 0.0, 0.0, None, None, AS_OF - timedelta(hours=2), '{"ok":1}'),
                       ("a", 0.0, 0.0, None, None, AS_OF - timedelta(hours=1), None),
                       ("b", 0.0, 0.0, None, None, None, '{"b":1}'),
