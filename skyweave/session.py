@@ -44,8 +44,9 @@ def shared_root(spark: SparkSession) -> str:
         return root.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+    # spark.checkpoint.dir cannot change in a running session; the checkpoint folder
+    # set here is what later calls find through getCheckpointDir().
     root = tempfile.mkdtemp(prefix="skyweave-")
-    spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
     return root
 
