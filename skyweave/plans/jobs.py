@@ -126,23 +126,27 @@ def drain_stale_weather(latest: DataFrame, raw: DataFrame, feed: DataFrame, as_o
                         grid: HexGrid = DEFAULT_GRID) -> tuple[DataFrame, int]:
     """Refresh and sync stale cells round after round at one run time.
 
-    Each round's raw rows are appended and the latest table rewritten, so every
-    round starts from stored tables and the plan's lineage stays short. Stops after
-    a round that appends nothing (budget spent, queue empty or no answers left).
-    Every appending round spends at least one fetch of the day's ``limit``, so
-    there are at most ``limit`` such rounds. Returns the final latest table and the
-    number of rounds that appended rows.
+    ``raw`` is the raw table as it stood; the rows this run appends are kept in the
+    store's ``weather_raw_appended`` table, and the budget counts both, so the raw
+    table is never copied. Each round's rows are appended and the latest table
+    rewritten, so every round starts from stored tables and the plan's lineage stays
+    short. Stops after a round that appends nothing (budget spent, queue empty or
+    no answers left). Every appending round spends at least one fetch of the day's
+    ``limit``, so there are at most ``limit`` such rounds. Returns the final latest
+    table and the number of rounds that appended rows.
     """
-    store.replace("weather_raw", raw)
     current = store.replace("weather_latest", latest)
     answers = landed_feed(feed, as_of)
     rounds = 0
     while True:
-        plan = refresh_queue(current, store.read("weather_raw"), as_of, max_age, batch, limit)
+        used = raw.select("fetched_at")
+        if store.has("weather_raw_appended"):
+            used = used.unionByName(store.read("weather_raw_appended").select("fetched_at"))
+        plan = refresh_queue(current, used, as_of, max_age, batch, limit)
         rows = store.replace("weather_round", observe_cells(plan, answers, as_of, grid=grid))
         if rows.isEmpty():
             break
-        store.append("weather_raw", rows)
+        store.append("weather_raw_appended", rows)
         current = store.replace("weather_latest", upsert_payloads(current, rows))
         rounds += 1
     return current, rounds

@@ -776,10 +776,11 @@ def refresh_stale_weather(spark: SparkSession, tables_dir: str, as_of: datetime
     """Stale cells within the daily budget, each with one landed observation appended as raw."""
     raw = _t(spark, tables_dir, "weather_obs")
     rows = E.refresh_stale_weather(_t(spark, tables_dir, "cell_weather"), raw, raw, as_of)
+    # The stored raw table is the input folder's; this run's rows go to a table of
+    # appended rows, so the raw table is never copied.
     store = _store(spark, "refresh_stale_weather")
-    store.replace("weather_raw", raw)
     written = store.replace("refresh_batch", rows)
-    store.append("weather_raw", written)
+    store.append("weather_raw_appended", written)
     return written
 
 
@@ -858,9 +859,8 @@ SELECT s.cell, {AS_OF_SQL} AS fetched_at, f.payload AS weather FROM stale s JOIN
 
 def refresh_active_cells(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """History rows written by refreshing the stale cells where aircraft are."""
+    # A fresh store: the history and raw tables it appends to hold this run's rows.
     store = _store(spark, "refresh_active_cells")
-    store.replace("weather_history", _t(spark, tables_dir, "cell_history"))
-    store.replace("weather_raw", _t(spark, tables_dir, "weather_obs"))
     return E.refresh_active_cells(_t(spark, tables_dir, "flight_states"),
                                   _t(spark, tables_dir, "cell_weather"),
                                   _t(spark, tables_dir, "weather_obs"), as_of, store,
