@@ -87,22 +87,16 @@ def fold_hits(hits: DataFrame) -> DataFrame:
         .select(*hits.columns)
 
 
-def upsert_hits(target: DataFrame, updates: DataFrame) -> DataFrame:
-    """Merge hits by (icao24, ts, cell): updates overwrite, but keep a known callsign.
-
-    Both sides are folded to one row per key first, since several updates of one
-    key must act as if applied in order.
-    """
-    cols = target.columns
-    u = fold_hits(updates.select(*cols)).withColumn("_in", F.lit(True)).alias("u")
-    t = fold_hits(target).alias("t")
-    cond = [F.col(f"t.{k}").eqNullSafe(F.col(f"u.{k}")) for k in HIT_KEY]
-    joined = t.join(u, cond[0] & cond[1] & cond[2], "full_outer") \
+def _merge_folded_hits(t: DataFrame, u: DataFrame, cols: Sequence[str], null_safe: bool) -> DataFrame:
+    pairs = [(F.col(f"t.{k}"), F.col(f"u.{k}")) for k in HIT_KEY]
+    conds = [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs]
+    joined = t.alias("t").join(u.withColumn("_in", F.lit(True)).alias("u"),
+                               conds[0] & conds[1] & conds[2], "full_outer") \
         .withColumn("_u", F.coalesce(F.col("u._in"), F.lit(False)))
     out = []
     for c in cols:
         if c in HIT_KEY:
-            out.append(F.coalesce(F.col(f"t.{c}"), F.col(f"u.{c}")).alias(c))
+            out.append(F.when(F.col("_u"), F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
         elif c == "callsign":
             out.append(F.when(F.col("_u"), F.coalesce(F.col("u.callsign"), F.col("t.callsign")))
                        .otherwise(F.col("t.callsign")).alias(c))
@@ -111,6 +105,23 @@ def upsert_hits(target: DataFrame, updates: DataFrame) -> DataFrame:
     return joined.select(*out)
 
 
+def upsert_hits(target: DataFrame, updates: DataFrame) -> DataFrame:
+    """Merge hits by (icao24, ts, cell): updates overwrite, but keep a known callsign.
+
+    Both sides are folded to one row per key first, since several updates of one
+    key must act as if applied in order. Rows with a complete key join by plain
+    equality, which reuses the folds' partitioning (no further shuffle); the rare
+    rows with a NULL key part are merged apart with NULL-safe equality.
+    """
+    cols = target.columns
+    complete = F.col("icao24").isNotNull() & F.col("ts").isNotNull() & F.col("cell").isNotNull()
+    t = fold_hits(target)
+    u = fold_hits(updates.select(*cols))
+    whole = _merge_folded_hits(t.filter(complete), u.filter(complete), cols, null_safe=False)
+    partial = _merge_folded_hits(t.filter(~complete), u.filter(~complete), cols, null_safe=True)
+    return whole.unionByName(partial)
+
+
 def new_keys_only(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
     """Rows whose key is absent from ``target``, one per key: what an idempotent append adds."""
     return one_per_key(rows, key).join(target.select(*key), list(key), "left_anti")
