@@ -86,7 +86,6 @@ def nearest_asof_join(left: DataFrame, right: DataFrame, by: str = "cell", left_
     tol = _micros(tolerance)
     width = max(_micros(bucket), 1)
     lcols = left.columns
-    rcols = [right_on] + list(right_cols)
 
     lsel = left.filter(F.col(by).isNotNull() & F.col(left_on).isNotNull())
     rsel = right.filter(F.col(by).isNotNull() & F.col(right_on).isNotNull())
