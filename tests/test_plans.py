@@ -37,3 +37,20 @@ def test_asof_shuffles_once(spark, sf001):
 def test_tiles_join_is_a_broadcast_equi_join(spark, sf001):
     text = plan(Q.assign_tiles(spark, sf001))
     assert "BroadcastHashJoin" in text and "NestedLoop" not in text
+
+
+def test_hits_upsert_join_reuses_the_fold_shuffles(spark, sf001):
+    from skyweave.operators.merge import upsert_hits
+    from skyweave.sources.readers import read_table
+
+    hits = read_table(spark, sf001, "flight_hits")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = plan(upsert_hits(hits, hits))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    # Two folds shuffle on the full key; the join on complete keys adds none of its own.
+    assert "SortMergeJoin [icao24" in text
+    assert text.count("Exchange hashpartitioning(icao24") <= 2
