@@ -40,17 +40,22 @@ def test_tiles_join_is_a_broadcast_equi_join(spark, sf001):
 
 
 def test_hits_upsert_join_reuses_the_fold_shuffles(spark, sf001):
-    from skyweave.operators.merge import upsert_hits
+    import re
+
+    from skyweave.operators.merge import _merge_folded_hits, fold_hits
     from skyweave.sources.readers import read_table
 
     hits = read_table(spark, sf001, "flight_hits")
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        text = plan(upsert_hits(hits, hits))
+        merged = _merge_folded_hits(fold_hits(hits), fold_hits(hits), hits.columns, null_safe=False)
+        text = plan(merged)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # Two folds shuffle on the full key; the join on complete keys adds none of its own.
+    # The folds shuffle on the full key (the second fold reuses the first's
+    # exchange); the join on complete keys adds no exchange of its own.
+    exchanges = re.findall(r"(?m)^[\s:+\-]*Exchange hashpartitioning\((\w+)", text)
     assert "SortMergeJoin [icao24" in text
-    assert text.count("Exchange hashpartitioning(icao24") <= 2
+    assert exchanges == ["icao24"]
