@@ -11,7 +11,8 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import islice
+from functools import cache
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,18 +22,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
-from skyweave.llm.text import blocks
+from skyweave.llm.text import BYTES, SPACED, Texts, blocks
 
-#: Words whose ids a task remembers; the memory starts anew beyond that.
-REMEMBERED_WORDS = 300_000
+#: Pieces of text whose ids a process remembers; beyond that it goes on with those in use.
+REMEMBERED_PIECES = 1_000_000
 #: Rests are packed as soon as this many windows could be filled from the pool.
 POOL_WINDOWS = 256
 
 
+_ALNUM = ((BYTES >= 0x30) & (BYTES <= 0x39)) | ((BYTES >= 0x61) & (BYTES <= 0x7A))
+#: White space, letters and digits, punctuation; 3: what may belong to either neighbour.
+_KIND = np.select([~SPACED, _ALNUM, (BYTES < 0x80) & (BYTES != 0x27)], [0, 1, 2], 3).astype(np.uint8)
+
+
 class WordTokenizer:
-    """Ids of whole texts, for tokenizers that drop white space and never join words across it.
+    """Ids of whole texts, for tokenizers that ignore case, drop white space and part words from punctuation.
 
-    Each different word is tokenised once and its ids are remembered as little-endian bytes.
+    Such a tokenizer never joins anything across these places, so a text may be cut there.
+    Each different piece is tokenised once and its ids are remembered, as little-endian bytes.
     """
 
     def __init__(self, path: str):
@@ -40,16 +47,56 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._ids: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(text or "").encode().split() for text in texts]
-        if len(self._ids) > REMEMBERED_WORDS:
-            self._ids.clear()
-        new = list(set().union(*split).difference(self._ids))
-        for k in range(0, len(new), 10_000):
-            part = new[k:k + 10_000]
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-            self._ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(part, found, strict=True))
-        return [b"".join(map(self._ids.__getitem__, words)) for words in split]
+    def encode(self, column: pa.Array) -> list[bytes]:
+        texts = Texts(column, lower=True)
+        pieces, per_text = self._pieces(texts)
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        new = [piece for piece in distinct if piece not in self._ids]
+        self._ids.update(zip(new, self._tokenise(new), strict=True))
+        found = [self._ids[piece] for piece in distinct]
+        if len(self._ids) > REMEMBERED_PIECES:
+            self._ids = dict(zip(distinct, found, strict=True))  # those in use now
+
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        starts, codes = np.cumsum(sizes) - sizes, coded.indices.to_numpy()
+        ends = np.cumsum(sizes[codes])
+        at = np.repeat(starts[codes] - ends + sizes[codes], sizes[codes]) + np.arange(ends[-1] if len(ends) else 0)
+        ids = np.frombuffer(b"".join(found), "<u4")[at].tobytes()
+        cuts = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(per_text)])].tolist()
+        return [ids[4 * start:4 * end] for start, end in pairwise(cuts)]
+
+    @staticmethod
+    def _pieces(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+        """All pieces in order, and how many of them each text has."""
+        kind = _KIND[texts.data]
+        first = kind > 0
+        first[1:] &= (kind[1:] != kind[:-1]) & ((kind[:-1] == 0) | (kind[1:] + kind[:-1] == 3))
+        begins = texts.offsets[:-1][texts.sizes > 0]
+        first[begins] = kind[begins] > 0
+        starts = np.flatnonzero(first)
+        letters = np.concatenate([[0], np.cumsum(kind > 0)])
+        offsets = np.append(letters[starts], letters[-1]).astype(np.int64)
+        data = np.ascontiguousarray(texts.data[kind > 0])
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+        return pieces, texts.per_text(starts)
+
+    def _tokenise(self, pieces: list[bytes], together: int = 500) -> Iterator[bytes]:
+        """Ids of single pieces, which are cheaper to get for a line of them at a time."""
+        lines = [[piece.decode() for piece in pieces[k:k + together]] for k in range(0, len(pieces), together)]
+        found = self._tokenizer.encode_batch([" ".join(line) for line in lines], add_special_tokens=False)
+        for line, encoding in zip(lines, found, strict=True):
+            sizes = np.fromiter(map(len, line), np.int64, len(line))
+            starts = np.fromiter((start for start, _ in encoding.offsets), np.int64, len(encoding))
+            cuts = [*np.searchsorted(starts, np.cumsum(sizes + 1) - sizes - 1).tolist(), len(encoding)]
+            ids = np.array(encoding.ids, "<u4").tobytes()
+            yield from (ids[4 * start:4 * end] for start, end in pairwise(cuts))
+
+
+@cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One for each process, so that later tasks know the pieces of earlier ones."""
+    return WordTokenizer(path)
 
 
 def fullest(counts: dict[int, int], target: int) -> dict[int, int]:
@@ -141,7 +188,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     Every document ends with the id `end`, so a null or empty text has that id alone. Only the
     last windows of a task aren't full; they are cut at powers of two and need no padding.
     Each task packs what it reads, so nothing is shuffled. `tokenizer` is a file that all
-    executors have; it must drop white space. Repeated rows are packed as often as they occur.
+    executors have; see `WordTokenizer` for its kind. Repeated rows are packed as often as they occur.
     """
     source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.col(f"`{text}`").cast("string").alias("text"))
     schema = T.StructType([source.schema["doc_id"], *(
@@ -151,7 +198,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
     last = np.array([end], "<u4").tobytes()
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, packer, sequence = WordTokenizer(tokenizer), Packer(capacity), TaskContext.get().partitionId() << 40
+        words, packer, sequence = word_tokenizer(tokenizer), Packer(capacity), TaskContext.get().partitionId() << 40
         kind = None
 
         def rows(windows: Iterator[list[tuple]]) -> Iterator[tuple]:
@@ -170,13 +217,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*part, strict=True), kinds, strict=True)], schema.names)
 
         def filled(block: pa.RecordBatch) -> Iterator[list[tuple]]:
-            for key, ids in zip(block.column(0).to_pylist(), words.encode(block.column(1).to_pylist()), strict=True):
+            for key, ids in zip(block.column(0).to_pylist(), words.encode(block.column(1)), strict=True):
                 yield from packer.add((key, ids + last), len(ids) // 4 + 1)
             yield from packer.full()
 
         for batch in batches:
             kind = batch.schema.field(0).type
-            for block in blocks(batch, 1, 1 << 20):
+            for block in blocks(batch, 1):
                 yield from record_batches(filled(block))
         yield from record_batches(packer.rest())
 
