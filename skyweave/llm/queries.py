@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyweave.llm import decontaminate, language, licences, packing, quality, urls, warc
+from skyweave.llm import decontaminate, language, licences, packing, passages, quality, scoring, similar, urls, warc
 from skyweave.session import run_folder
 
 
@@ -52,3 +52,18 @@ def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each tokenised document lies in the training sequences."""
     return packing.pack_digests(_table(spark, tables_dir, "documents"), tokenizer_path())
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The group of near copies that each document belongs to."""
+    return similar.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of each document repeats an earlier passage, and what is left."""
+    return passages.unrepeated_texts(_table(spark, tables_dir, "documents"))
+
+
+def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is under a language model of the corpus."""
+    return scoring.document_scores(_table(spark, tables_dir, "documents"))

@@ -61,7 +61,7 @@ class Texts:
     """The texts of a string column, a null being an empty text."""
 
     def __init__(self, column: pa.Array, lower: bool = False):
-        column = pc.fill_null(column.cast(pa.large_string()), "")
+        column = pc.fill_null(column.cast(pa.large_binary()), b"")
         _, ends, data = column.buffers()
         offsets = np.frombuffer(ends, np.int64)[column.offset:column.offset + len(column) + 1]
         raw = np.frombuffer(data, np.uint8) if data is not None else np.empty(0, np.uint8)
