@@ -223,7 +223,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
 
         for batch in batches:
             kind = batch.schema.field(0).type
-            for block in blocks(batch, 1):
+            for block in blocks(batch, 1, 4 << 20):
                 yield from record_batches(filled(block))
         yield from record_batches(packer.rest())
 

@@ -166,7 +166,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame, path: s
     A null or empty text has one token, its end. Each row is scored for itself, repeated ones too.
     """
     keep = [c for c in docs.columns if c != text]
-    normal = np.logaddexp.reduce(model.weights[0][:, None, :] + model.weights[1][None, :, :], axis=2)
+    normal = np.stack([np.logaddexp.reduce(row + model.weights[1], axis=1) for row in model.weights[0]])
     names = ["key", "n_tokens", "n_known", "logs", "class_score", "rare"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
