@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from skyweave.llm.text import BYTES, SPACED, Texts, blocks
 
 #: Pieces of text whose ids a process remembers; beyond that it goes on with those in use.
-REMEMBERED_PIECES = 1_000_000
+REMEMBERED_PIECES = 300_000
 #: Rests are packed as soon as this many windows could be filled from the pool.
 POOL_WINDOWS = 256
 
@@ -223,7 +223,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
 
         for batch in batches:
             kind = batch.schema.field(0).type
-            for block in blocks(batch, 1, 4 << 20):
+            for block in blocks(batch, 1):
                 yield from record_batches(filled(block))
         yield from record_batches(packer.rest())
 

@@ -33,7 +33,7 @@ _powers: dict[int, np.ndarray] = {}
 def powers(base: int, n: int) -> np.ndarray:
     """base**0 .. base**(n-1) modulo 2**64; the longest table so far is kept for the task."""
     if base not in _powers or len(_powers[base]) < n:
-        size = 1 << max(16, (n - 1).bit_length())
+        size = -(-n // 65536) * 65536
         table = np.full(size, base, np.uint64)
         table[0] = 1
         _powers[base] = np.cumprod(table, dtype=np.uint64)
