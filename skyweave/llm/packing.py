@@ -144,14 +144,22 @@ class Packer:
         counts = {length: len(rests) - (length == longest) for length, rests in self.rests.items()}
         chosen = fullest({k: n for k, n in counts.items() if n and k <= self.capacity - longest}, self.capacity - longest)
         chosen[longest] = chosen.get(longest, 0) + 1
-        pieces = []
-        for length, n in chosen.items():
-            pieces += [self.rests[length].pop() for _ in range(n)]
-            if not self.rests[length]:
-                del self.rests[length]
-            self.waiting -= length * n
+        pieces = [self._take(length) for length, n in chosen.items() for _ in range(n)]
+        slack = self.capacity - sum(length for _, _, length in pieces)
+        if slack and self.rests:  # no choice fills the window, so a rest longer than the slack is cut
+            document, start, length = self._take(max(self.rests))
+            pieces.append((document, start, slack))
+            self.rests[length - slack].append((document, start + slack, length - slack))
+            self.waiting += length - slack
         return pieces
 
+    def _take(self, length: int) -> tuple:
+        piece = self.rests[length].pop()
+        if not self.rests[length]:
+            del self.rests[length]
+        self.waiting -= length
+        return piece
+
     def full(self) -> Iterator[list[tuple]]:
         """Windows for as long as the pool leaves a good choice."""
         if self.waiting > POOL_WINDOWS * self.capacity:
@@ -185,7 +193,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
 
     One row for each piece: `doc_id`, `start` in its document, `length`, its `ids` as
     little-endian 32-bit numbers, `doc_tokens`, `sequence_id` and `offset` in the sequence.
-    Every document ends with the id `end`, so a null or empty text has that id alone. Only the
+    Where no choice of rests fills a window, one more is cut to fit. Every document ends with the id `end`, so a null or empty text has that id alone. Only the
     last windows of a task aren't full; they are cut at powers of two and need no padding.
     Each task packs what it reads, so nothing is shuffled. `tokenizer` is a file that all
     executors have; see `WordTokenizer` for its kind. Repeated rows are packed as often as they occur.
