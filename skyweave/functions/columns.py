@@ -79,12 +79,15 @@ def is_valid_json(payload: Column | str) -> Column:
     JSON readers stop after the first value and ignore what follows, so the text is
     checked inside ``[...]`` (exactly one element) and inside ``{"v": ...}`` (still
     an object): trailing content either adds an element or breaks the object.
-    Both checks stream the text without building it, and accept repeated keys.
+    Both checks stream the text without building it, and accept repeated keys. They
+    also accept single quotes and bare line breaks, which the third check refuses.
     """
     text = _col(payload)
     elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     keys = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return F.coalesce((elements == 1) & keys.isNotNull(), F.lit(False))
+    strict = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
+                         {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    return F.coalesce((elements == 1) & keys.isNotNull() & (F.size(strict) == 1), F.lit(False))
 
 
 def parse_json_strict(text: Column | str) -> Column:
@@ -132,6 +135,14 @@ def label_report(payload: Column | str) -> Column:
     return F.when(is_text & (text != F.lit("")), text).otherwise(F.lit("Unknown"))
 
 
+# The temperature kept as a VARIANT, so a JSON number can be told from a text like "NaN".
+TEMP_VARIANT = "main struct<temp variant>"
+
+
 def temp_kelvin(payload: Column | str) -> Column:
     """``main.temp`` when it is a JSON number, else NULL (Kelvin for standard units)."""
-    return payload_fields(payload).getField("main").getField("temp")
+    payload = _col(payload)
+    parsed = F.when(is_valid_json(payload), F.from_json(payload, TEMP_VARIANT))
+    temp = parsed.getField("main").getField("temp")
+    is_number = F.schema_of_variant(temp).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    return F.when(is_number, F.try_variant_get(temp, "$", "double"))

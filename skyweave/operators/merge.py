@@ -8,9 +8,10 @@ overwrite a value with NULL.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyweave.operators.latest import one_per_key
@@ -123,5 +124,10 @@ def upsert_hits(target: DataFrame, updates: DataFrame) -> DataFrame:
 
 
 def new_keys_only(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Rows whose key is absent from ``target``, one per key: what an idempotent append adds."""
-    return one_per_key(rows, key).join(target.select(*key), list(key), "left_anti")
+    """Rows whose key is absent from ``target``, one per key: what an idempotent append adds.
+
+    A NULL key part equals another NULL, so such rows aren't added again either.
+    """
+    new, old = one_per_key(rows, key).alias("n"), target.select(*key).alias("o")
+    same = reduce(Column.__and__, [F.col(f"n.{k}").eqNullSafe(F.col(f"o.{k}")) for k in key])
+    return new.join(old, same, "left_anti")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from skyweave import schemas
 from skyweave.functions.columns import utc_date_text
+from skyweave.operators.merge import new_keys_only
 from skyweave.plans import jobs as E
 from skyweave.sinks.store import TableStore
 
@@ -79,15 +80,17 @@ def full_refresh(spark: SparkSession, inputs: FlowInputs, root: str, as_of: date
     """Tables, city cells, weather refresh and sync, retention, states and snapshot hits.
 
     Every step reads the store's current tables and writes new versions; a marker
-    table records each finished step, so rerunning with the same ``root`` after a
-    stop resumes at the first unfinished step and a finished run changes nothing.
+    table records each finished step of a run time, so rerunning with the same ``root``
+    and ``as_of`` after a stop resumes at the first unfinished step, a finished run
+    changes nothing, and a later run time refreshes anew.
     """
     store = TableStore(spark, root)
     ensure_tables(store, inputs)
     summary: list[tuple[str, str, int]] = []
+    run_time = f"{as_of:%Y%m%dT%H%M%S}"
 
     def step(name: str, run) -> None:
-        marker = f"_done_{name}"
+        marker = f"_done_{name}_{run_time}"
         if not store.has(marker):
             run()
             store.replace(marker, spark.range(1).select(F.lit(name).alias("step")))
@@ -96,9 +99,12 @@ def full_refresh(spark: SparkSession, inputs: FlowInputs, root: str, as_of: date
         E.build_city_cells(inputs.city_docs, store.read("cities"), store.read("weather_latest"), store)
 
     def refresh() -> None:
-        rows = E.refresh_stale_weather(store.read("weather_latest"), store.read("weather_raw"),
-                                       inputs.weather_feed, as_of)
-        store.append("weather_raw", store.replace("refresh_batch", rows))
+        batch = f"refresh_batch_{run_time}"
+        if not store.has(batch):
+            store.replace(batch, E.refresh_stale_weather(
+                store.read("weather_latest"), store.read("weather_raw"), inputs.weather_feed, as_of))
+        # After a stop between this append and the marker, the same rows come again.
+        store.append("weather_raw", new_keys_only(store.read(batch), store.read("weather_raw"), ["cell", "fetched_at"]))
 
     def sync() -> None:
         merged = E.sync_latest_weather(store.read("weather_raw"), store.read("weather_latest"), as_of)

@@ -23,16 +23,13 @@ class TableStore:
         self.root = root.rstrip("/")
 
     def _versions(self, name: str) -> list[int]:
-        out = []
-        for d in child_dirs(self.spark, f"{self.root}/{name}"):
-            if d.startswith("v=") and d[2:].isdigit():
-                if exists(self.spark, f"{self.root}/{name}/{d}/_SUCCESS"):
-                    out.append(int(d[2:]))
-        return sorted(out)
+        """Numbers of all versions, finished or not."""
+        found = child_dirs(self.spark, f"{self.root}/{name}")
+        return sorted(int(d[2:]) for d in found if d.startswith("v=") and d[2:].isdigit())
 
     def current(self, name: str) -> str | None:
-        versions = self._versions(name)
-        return f"{self.root}/{name}/v={versions[-1]:08d}" if versions else None
+        paths = (f"{self.root}/{name}/v={number:08d}" for number in reversed(self._versions(name)))
+        return next((path for path in paths if exists(self.spark, f"{path}/_SUCCESS")), None)
 
     def has(self, name: str) -> bool:
         return self.current(name) is not None
@@ -47,7 +44,10 @@ class TableStore:
         return reader.parquet(path)
 
     def replace(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Write ``df`` as the next version and return it read back from storage."""
+        """Write ``df`` as the next version and return it read back from storage.
+
+        What a failed write left keeps its number, so a retry never meets it.
+        """
         versions = self._versions(name)
         number = (versions[-1] + 1) if versions else 1
         path = f"{self.root}/{name}/v={number:08d}"
@@ -103,7 +103,7 @@ class PartitionedTable:
     def overwrite_partitions(self, df: DataFrame, name: str) -> DataFrame:
         """Stage ``df`` and make it the whole contents of the partitions it holds."""
         staged = self.staging.replace(name, df.select(*self.schema.fieldNames()))
-        (staged.repartition(*self.partition_by).write.mode("overwrite")
+        (staged.hint("rebalance", *self.partition_by).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(*self.partition_by)
          .parquet(self.path))
         return staged

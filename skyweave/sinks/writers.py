@@ -16,14 +16,14 @@ def write_parquet(df: DataFrame, path: str) -> None:
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str] = ()) -> None:
     """Hive-style ``col=value/`` folders, replacing only the partitions present in ``df``.
 
-    Rows are range-partitioned on the partition columns so a busy hour is spread
-    over several tasks instead of landing in one. With no columns this is
-    :func:`write_parquet`.
+    Rows are gathered by the partition columns, and adaptive execution splits what is
+    too large for one task, so a busy hour is written by several. With no columns this
+    is :func:`write_parquet`.
     """
     if not cols:
         write_parquet(df, path)
         return
-    (df.repartitionByRange(*cols).write.mode("overwrite")
+    (df.hint("rebalance", *cols).write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path))
 
 

@@ -23,7 +23,7 @@ from skyweave.functions.grid import DEFAULT_GRID, HexGrid
 from skyweave.operators.flatten import explode_state_vectors, states_with_cells
 from skyweave.operators.joins import nearest_asof_join
 from skyweave.operators.latest import latest_per_key, one_per_key
-from skyweave.operators.merge import upsert_payloads
+from skyweave.operators.merge import new_keys_only, upsert_payloads
 from skyweave.sinks.store import PartitionedTable, TableStore
 
 STATE_KEY = ["icao24", "ts"]
@@ -86,7 +86,7 @@ def stream_states_ingest(spark: SparkSession, snapshots: DataFrame, root: str,
         greater = rows.alias("n").join(stored.alias("o"), STATE_KEY, "inner") \
             .filter(new_row > old_row).select(*STATE_KEY)
         if greater.isEmpty():
-            new = rows.join(stored.select(*STATE_KEY), STATE_KEY, "left_anti")
+            new = new_keys_only(rows, stored, STATE_KEY)
             store.append("states", new.select(*STATES_PARTITIONED.fieldNames()), ["dt", "hour"])
         else:
             merged = one_per_key(table.unionByName(rows.select(*STATES_PARTITIONED.fieldNames())),
