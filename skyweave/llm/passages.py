@@ -163,7 +163,7 @@ def _compare(length: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trigger, seen = None, np.empty(0, np.uint64)  # windows of the trigger at the end of the last block
         for batch in batches:
-            for block in blocks(batch, 3, 1 << 21):
+            for block in blocks(batch, 3):
                 own = block.column(0).to_numpy()
                 texts = Texts(block.column(3))
                 counts = texts.sizes - length + 1

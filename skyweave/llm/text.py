@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in runs of about this many bytes, so memory doesn't depend on batch sizes.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 256 << 10
 
 BYTES = np.arange(256)
 #: Words `[^\x20\x09-\x0D]+`.
