@@ -125,14 +125,19 @@ def label_hits(payload: Column | str) -> Column:
 LABEL_VARIANT = "weather array<struct<main variant>>"
 
 
-def label_report(payload: Column | str) -> Column:
-    """``weather[0].main`` when it is a non-empty JSON string, else ``'Unknown'``."""
+def label_text(payload: Column | str) -> Column:
+    """``weather[0].main`` when it is a non-empty JSON string, else NULL."""
     payload = _col(payload)
     parsed = F.when(is_valid_json(payload), F.from_json(payload, LABEL_VARIANT))
     main = F.get(parsed.getField("weather"), 0).getField("main")
     text = F.try_variant_get(main, "$", "string")
     is_text = F.schema_of_variant(main) == F.lit("STRING")
-    return F.when(is_text & (text != F.lit("")), text).otherwise(F.lit("Unknown"))
+    return F.when(is_text & (text != F.lit("")), text)
+
+
+def label_report(payload: Column | str) -> Column:
+    """``weather[0].main`` when it is a non-empty JSON string, else ``'Unknown'``."""
+    return F.coalesce(label_text(payload), F.lit("Unknown"))
 
 
 # The temperature kept as a VARIANT, so a JSON number can be told from a text like "NaN".

@@ -20,6 +20,7 @@ from skyweave.functions.columns import (
     label_hits,
     temp_kelvin,
     ts_lit,
+    utc_date,
     utc_date_text,
 )
 from skyweave.functions.grid import DEFAULT_GRID, HexGrid, cell_of
@@ -50,6 +51,7 @@ from skyweave.operators.latest import latest_per_key, latest_snapshots, one_per_
 from skyweave.operators.maintenance import expire_rows
 from skyweave.operators.merge import new_keys_only, seed_cells, upsert_cities, upsert_hits, \
     upsert_payloads
+from skyweave.operators.traffic import daily_weather
 from skyweave.sinks.store import PartitionedTable, TableStore
 from skyweave.operators.reports import condition_counts, temperature_histogram
 from skyweave.sinks.writers import counted_write, write_partitioned
@@ -316,6 +318,21 @@ def expire_table(store: TableStore, name: str, df: DataFrame, ts_col: str, as_of
     return written, int(before.get["n"]) - int(after.get["n"])
 
 
+def summarise_daily_weather(raw: DataFrame, as_of: datetime, store: TableStore,
+                            keep: timedelta = timedelta(days=30)) -> DataFrame:
+    """Rewrite the stored daily weather summary from the raw rows that are still there.
+
+    Raw rows older than ``keep`` may have been removed, so a stored row of a day that
+    began before then stays as it is.
+    """
+    fresh = daily_weather(raw)
+    if store.has("daily_weather"):
+        complete = utc_date(ts_lit(as_of - keep + timedelta(days=1) - timedelta(microseconds=1)))
+        kept = store.read("daily_weather").where(F.col("day") < complete)
+        fresh = fresh.join(kept, ["cell", "day"], "left_anti").unionByName(kept)
+    return store.replace("daily_weather", fresh)
+
+
 # --- landing and loading ----------------------------------------------------------------------
 
 RESPONSE_BODY = "time bigint, states array<array<string>>"

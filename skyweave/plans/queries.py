@@ -26,6 +26,7 @@ from skyweave.operators import latest as L
 from skyweave.operators import maintenance as K
 from skyweave.operators import merge as M
 from skyweave.operators import reports as R
+from skyweave.operators import traffic as W
 from skyweave.plans import jobs as E
 from skyweave.plans.refresh import FlowInputs
 from skyweave.plans.refresh import full_refresh as run_flow
@@ -1101,3 +1102,128 @@ def cell_traffic_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("cell", "states", "matched",
                       R.pct_half_even(F.col("matched"), F.col("states")).alias("matched_pct"),
                       "top_label")
+
+
+def _labelled_matches(states: str) -> str:
+    """CTE `matched`: rows of a SELECT with the label of their cell's nearest weather."""
+    return f"""
+w AS (SELECT cell, fetched_at, min({label_report_sql('weather')}) AS label FROM cell_history GROUP BY cell, fetched_at),
+matched AS (
+  SELECT * FROM (
+    SELECT s.*, w.label, row_number() OVER (PARTITION BY s.rid ORDER BY abs(epoch_us(w.fetched_at) - epoch_us(s.ts)),
+                                                                        w.fetched_at) AS rn
+    FROM (SELECT *, row_number() OVER () AS rid FROM ({states})) s
+    JOIN w ON w.cell = s.cell AND w.fetched_at BETWEEN s.ts - INTERVAL 15 MINUTE AND s.ts + INTERVAL 15 MINUTE)
+  WHERE rn = 1)"""
+
+
+_CLEAN_CALLSIGN = r"nullif(regexp_replace(callsign, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g'), '')"
+
+CALLSIGN_WEATHER_EXPOSURE_SQL = f"""
+WITH {_labelled_matches('SELECT callsign, ts, cell FROM flight_states')}
+SELECT callsign, label, states, rank() OVER (PARTITION BY label ORDER BY states DESC) AS rank
+FROM (SELECT coalesce({_CLEAN_CALLSIGN}, 'UNKNOWN') AS callsign, label, count(*) AS states FROM matched GROUP BY ALL)
+"""
+
+
+def callsign_weather_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Callsigns ranked by how often they flew through each kind of weather."""
+    return W.callsign_weather_exposure(_t(spark, tables_dir, "flight_states"), _t(spark, tables_dir, "cell_history"))
+
+
+WEATHER_SPEED_EFFECT_SQL = f"""
+WITH {_labelled_matches('SELECT DISTINCT * FROM flight_states WHERE NOT on_ground AND isfinite(velocity)')},
+clear AS (SELECT cell, avg(velocity) AS speed FROM matched WHERE label = 'Clear' GROUP BY cell)
+SELECT label, count(*) AS states, count(speed) AS compared,
+       avg(CASE WHEN speed IS NOT NULL THEN velocity END) AS velocity, avg(speed) AS clear_velocity
+FROM matched LEFT JOIN clear ON matched.cell = clear.cell GROUP BY label
+"""
+
+
+def weather_speed_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airborne speed under each kind of weather, beside clear weather in the same cells."""
+    return W.weather_speed_effect(_t(spark, tables_dir, "flight_states"), _t(spark, tables_dir, "cell_history"))
+
+
+BUILD_FLIGHT_LEGS_SQL = f"""
+WITH {_labelled_matches('SELECT DISTINCT icao24, ts, cell FROM flight_states')},
+polls AS (SELECT icao24, ts, ts - lag(ts) OVER (PARTITION BY icao24 ORDER BY ts) AS pause
+          FROM (SELECT DISTINCT icao24, ts FROM flight_states)),
+legs AS (SELECT icao24, ts, count(*) FILTER (pause IS NULL OR pause > INTERVAL 20 MINUTE)
+                            OVER (PARTITION BY icao24 ORDER BY ts) AS leg FROM polls),
+met AS (SELECT l.icao24, leg, list_sort(list(DISTINCT label)) AS labels
+        FROM legs l JOIN matched m ON l.icao24 = m.icao24 AND l.ts = m.ts GROUP BY l.icao24, leg),
+flown AS (SELECT l.icao24, leg, min(l.ts) AS start_ts, max(l.ts) AS end_ts, count(DISTINCT l.ts) AS polls,
+                 count(DISTINCT cell) AS cells, max({_CLEAN_CALLSIGN}) AS callsign
+          FROM legs l JOIN flight_states s ON l.icao24 = s.icao24 AND l.ts = s.ts GROUP BY l.icao24, leg)
+SELECT f.icao24, start_ts, end_ts, polls, cells, callsign, coalesce(labels, []) AS labels
+FROM flown f LEFT JOIN met ON f.icao24 = met.icao24 AND f.leg = met.leg
+"""
+
+
+def build_flight_legs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The legs each aircraft flew, with the cells it crossed and the weather it met."""
+    return W.flight_legs(_t(spark, tables_dir, "flight_states"), _t(spark, tables_dir, "cell_history"))
+
+
+NEARBY_WEATHER_HITS_SQL = f"""
+WITH fresh AS (SELECT cell, last_updated, weather, TRY_CAST(split_part(cell, '_', 2) AS INTEGER) AS q,
+                      TRY_CAST(split_part(cell, '_', 3) AS INTEGER) AS r
+               FROM cell_weather WHERE weather IS NOT NULL AND last_updated >= {AS_OF_SQL} - INTERVAL 60 MINUTE),
+cells AS (SELECT DISTINCT cell, TRY_CAST(split_part(cell, '_', 2) AS INTEGER) AS q,
+                 TRY_CAST(split_part(cell, '_', 3) AS INTEGER) AS r
+          FROM flight_states WHERE cell IS NOT NULL AND ts >= {AS_OF_SQL} - INTERVAL 1 HOUR),
+offers AS (SELECT c.cell, f.cell AS weather_cell, last_updated AS weather_ts, weather,
+                  CASE WHEN c.cell = f.cell THEN 0
+                       ELSE greatest(abs(c.q - f.q), abs(c.r - f.r), abs(c.q - f.q + c.r - f.r)) END AS steps
+           FROM cells c CROSS JOIN fresh f),
+nearest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cell ORDER BY steps, weather_cell) AS rn
+                           FROM offers WHERE steps <= 5) WHERE rn = 1)
+SELECT DISTINCT icao24, ts, s.cell, steps, weather_cell, weather_ts, weather
+FROM flight_states s JOIN nearest n ON s.cell = n.cell WHERE ts >= {AS_OF_SQL} - INTERVAL 1 HOUR
+"""
+
+
+def nearby_weather_hits(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Aircraft of the last hour with the fresh weather nearest to them on the grid."""
+    return W.nearby_weather_hits(_t(spark, tables_dir, "flight_states"), _t(spark, tables_dir, "cell_weather"), as_of)
+
+
+SUMMARISE_DAILY_WEATHER_SQL = f"""
+WITH rows AS (
+  SELECT cell, CAST(fetched_at AT TIME ZONE 'UTC' AS DATE) AS day,
+         CASE WHEN coalesce(units, 'standard') = 'standard' THEN {temp_sql('payload')}
+              WHEN units = 'metric' THEN {temp_sql('payload')} + 273.15 END AS temp,
+         CASE WHEN json_type(json_extract(payload, '$.weather[0].main')) = 'VARCHAR'
+              THEN nullif(json_extract_string(payload, '$.weather[0].main'), '') END AS label
+  FROM (SELECT DISTINCT * FROM weather_obs
+        WHERE cell IS NOT NULL AND fetched_at IS NOT NULL AND CASE WHEN json_valid(payload) THEN true ELSE false END)),
+top AS (SELECT cell, day, label, row_number() OVER (PARTITION BY cell, day ORDER BY count(*) DESC, label) AS rn
+        FROM rows WHERE label IS NOT NULL GROUP BY cell, day, label)
+SELECT r.cell, r.day, count(*) AS observations, min(temp) AS min_temp_k, avg(temp) AS mean_temp_k,
+       max(temp) AS max_temp_k, any_value(top.label) AS label
+FROM rows r LEFT JOIN top ON r.cell = top.cell AND r.day = top.day AND rn = 1 GROUP BY r.cell, r.day
+"""
+
+
+def summarise_daily_weather(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The stored summary of raw weather by cell and day, which outlives the raw rows."""
+    return E.summarise_daily_weather(_t(spark, tables_dir, "weather_obs"), as_of, _store(spark, "daily_weather"))
+
+
+STALE_CELL_BACKLOG_SQL = f"""
+WITH o AS (SELECT cell, fetched_at AT TIME ZONE 'UTC' AS t FROM weather_obs
+           WHERE fetched_at < {AS_OF_SQL} AND json_valid(payload) AND cell IN (SELECT cell FROM cell_weather)),
+days AS (SELECT CAST(unnest(generate_series((SELECT date_trunc('day', min(t))::TIMESTAMP FROM o), TIMESTAMP '2026-02-09',
+                                            INTERVAL 1 DAY)) AS DATE) AS day),
+newest AS (SELECT day, c.cell, max(t) AS t FROM days CROSS JOIN cell_weather c
+           LEFT JOIN o ON o.cell = c.cell AND t < day + INTERVAL 1 DAY GROUP BY day, c.cell)
+SELECT day, count(*) FILTER (t < day + INTERVAL 1410 MINUTE) AS stale, count(*) FILTER (t IS NULL) AS never_fetched,
+       count(*) FILTER (t IS NULL OR t < day + INTERVAL 1410 MINUTE) AS backlog
+FROM newest GROUP BY day
+"""
+
+
+def stale_cell_backlog(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Cells due for a weather fetch at the end of each UTC day."""
+    return W.stale_cell_backlog(_t(spark, tables_dir, "cell_weather"), _t(spark, tables_dir, "weather_obs"), as_of)

@@ -22,6 +22,7 @@ FLOW_TABLES = {
     "weather_latest": schemas.CELL_WEATHER,
     "weather_raw": schemas.WEATHER_OBS,
     "snapshots_raw": schemas.STATE_SNAPSHOTS,
+    "weather_history": schemas.CELL_HISTORY,
     "states": schemas.FLIGHT_STATES,
 }
 
@@ -53,11 +54,11 @@ def ensure_columns(store: TableStore, name: str, schema) -> bool:
     return True
 
 
-def ensure_tables(store: TableStore, inputs: FlowInputs) -> None:
-    """Create each curated table once, from the stored state it starts from, and add
-    columns that older versions of a table lack (the city table's ``cell``)."""
-    starts = {"cities": inputs.cities, "weather_latest": inputs.latest,
-              "weather_raw": inputs.raw_weather}
+def ensure_tables(store: TableStore, inputs: FlowInputs | None = None) -> None:
+    """Create each curated table once, and add columns that older versions of a table
+    lack (the city table's ``cell``). New tables start from ``inputs``, or empty."""
+    starts = {} if inputs is None else {
+        "cities": inputs.cities, "weather_latest": inputs.latest, "weather_raw": inputs.raw_weather}
     spark = store.spark
     for name, schema in FLOW_TABLES.items():
         if not store.has(name):
@@ -72,7 +73,8 @@ def ensure_tables(store: TableStore, inputs: FlowInputs) -> None:
             ensure_columns(store, name, schema)
     hits = E.hits_table(store)
     if not hits.exists():
-        hits.write_all(inputs.hits.withColumn("dt", utc_date_text("ts")))
+        start = spark.createDataFrame([], schemas.FLIGHT_HITS) if inputs is None else inputs.hits
+        hits.write_all(start.withColumn("dt", utc_date_text("ts")))
 
 
 def full_refresh(spark: SparkSession, inputs: FlowInputs, root: str, as_of: datetime,
