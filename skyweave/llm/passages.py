@@ -4,8 +4,9 @@ Every window of 100 bytes has a trigger: the place in it with the smallest rolli
 phrase is the text under consecutive windows with the same trigger, so equal windows lie at
 the same place of phrases that share a trigger, wherever the texts put them. Of equal phrases
 only the first is left in the dictionary, which for repetitive text is much smaller than the
-text. Only dictionary phrases that share a trigger but differ have their windows compared one
-by one, in corpus order; all else is settled by the parse.
+text. Dictionary phrases that share a trigger but differ go through a suffix array, which
+brings their equal windows together in corpus order; all else is settled by the parse. No
+window is longer than its phrase, so the order of whole phrases in the parse is never needed.
 """
 
 from __future__ import annotations
@@ -158,6 +159,26 @@ def _excerpts(length: int):
     return excerpts
 
 
+def suffix_array(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Places of `data` in the order of the `length` bytes that begin there, and a number for each that equal bytes share.
+
+    Equal ones stay in the order of their places. Each step sorts pairs of ranks, which
+    stand for neighbouring stretches, and so doubles how far the order looks.
+    """
+    width = min(7, length)  # so many bytes fit into one signed number
+    key = np.zeros(len(data) - width + 1, np.int64)
+    for k in range(width):
+        key = key << 8 | data[k:k + len(key)]
+    while True:
+        order = np.argsort(key, kind="stable" if width == length else None)
+        group = np.cumsum(np.diff(key[order], prepend=key[order[0]]) != 0)
+        if width == length:
+            return order, group
+        rank, step = np.empty_like(group), min(width, length - width)
+        rank[order] = group
+        key, width = rank[:-step] * len(rank) + rank[step:], width + step
+
+
 def _compare(length: int):
     """Windows of sorted phrases that an earlier phrase with the same trigger has too."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,11 +191,17 @@ def _compare(length: int):
                 ends = np.cumsum(counts)
                 row = np.repeat(np.arange(len(own)), counts)
                 at = np.arange(ends[-1]) + np.repeat(texts.offsets[:-1] - ends + counts, counts)
-                windows = texts.fingerprints(at, at + length)
-                distinct, first = np.unique(windows, return_index=True)
-                repeated = np.ones(len(windows), bool)
-                repeated[first] = np.isin(distinct, seen) if own[0] == trigger else False
-                last = windows[own[row] == own[-1]]
+                again = np.zeros(len(texts.data), bool)
+                inside = again.copy()
+                inside[at] = True
+                order, group = suffix_array(texts.data, length)
+                order, group = order[inside[order]], group[inside[order]]
+                again[order[1:][group[1:] == group[:-1]]] = True
+                repeated = again[at]
+                head, tail = own[row] == trigger, at[own[row] == own[-1]]
+                if own[0] == trigger:
+                    repeated[head] |= np.isin(texts.fingerprints(at[head], at[head] + length), seen)
+                last = texts.fingerprints(tail, tail + length)
                 seen = np.unique(np.concatenate([seen, last]) if own[-1] == trigger else last)
                 trigger = own[-1]
                 begin = repeated.copy()

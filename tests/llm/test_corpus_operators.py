@@ -8,6 +8,8 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,6 +111,33 @@ def test_repeated_passages(docs, rows):
     assert found == expected
 
 
+def test_suffix_array_orders_places_by_what_follows():
+    data = b"abracadabra abracadabra" * 5 + b"bra"
+    order, group = passages.suffix_array(np.frombuffer(data, np.uint8), 33)
+    wanted = sorted(range(len(data) - 32), key=lambda k: (data[k:k + 33], k))
+    assert order.tolist() == wanted
+    assert len(set(group.tolist())) == len({data[k:k + 33] for k in wanted})
+    assert all((a == b) == (data[i:i + 33] == data[j:j + 33]) for a, b, i, j in zip(group, group[1:], wanted, wanted[1:]))
+
+
+def test_phrases_compare_alike_in_one_batch_and_one_by_one():
+    letters = random.Random(3)
+    common = bytes(letters.choices(b"abcd", k=120))
+    texts = [bytes(letters.choices(b"xyz", k=n)) + common[n:] + bytes(letters.choices(b"xyz", k=n)) for n in (0, 5, 9, 5, 2, 30)]
+    rows = pa.record_batch([pa.array([1, 1, 1, 1, 2, 2]), pa.array(range(6)), pa.array([0] * 6), pa.array(texts)],
+                           ["trigger", "doc_id", "place", "bytes"])
+    def found(batches):
+        return [row for batch in passages._compare(100)(iter(batches)) for row in batch.to_pylist()]
+    seen, repeated = set(), 0
+    for text in texts:
+        windows = [text[k:k + 100] for k in range(len(text) - 99)]
+        repeated += sum(window in seen for window in windows)
+        seen.update(windows)
+    single = found([rows.slice(0, 4)])
+    assert single == found([rows.slice(k, 1) for k in range(4)])
+    assert sum(passages._unplace(np.array([row["place"]]))[1][0] for row in found([rows])) == repeated
+
+
 def test_cuts_keep_characters_whole(docs):
     kept = passages.remove_repeated_passages(docs, characters=True).select("passages.kept").collect()
     assert all(bytes(r.kept).decode() is not None for r in kept)
