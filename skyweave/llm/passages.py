@@ -78,12 +78,14 @@ def _parse(length: int):
             document, trigger, phrase, place = (np.concatenate(column) for column in zip(*parts, strict=True))
             rank = pc.rank(own, sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy()[document]
             order = np.lexsort((place, rank, phrase, trigger))
-            document, trigger, phrase, place = document[order], trigger[order], phrase[order], place[order]
+            document, trigger, phrase, place, rank = document[order], trigger[order], phrase[order], place[order], rank[order]
             again = np.zeros(len(order), bool)
             again[1:] = (trigger[1:] == trigger[:-1]) & (phrase[1:] == phrase[:-1])
-            trigger = np.where(again, mix(place.view(np.uint64) + rank[order].astype(np.uint64)), trigger)  # spread them
-            return pa.record_batch([pa.array(trigger.view(np.int64)), pa.array(np.where(again, 0, phrase.view(np.int64))),
-                                    own.take(pa.array(document)), pa.array(place)], ["trigger", "phrase", "doc_id", "place"])
+            once = ~again  # of phrases that repeated rows bring, one is left
+            once[1:] |= (place[1:] != place[:-1]) | (rank[1:] != rank[:-1])
+            trigger = np.where(again, mix(place.view(np.uint64) + rank.astype(np.uint64)), trigger)  # spread them
+            return pa.record_batch([pa.array(trigger.view(np.int64)[once]), pa.array(np.where(again, 0, phrase.view(np.int64))[once]),
+                                    own.take(pa.array(document[once])), pa.array(place[once])], ["trigger", "phrase", "doc_id", "place"])
 
         found = 0
         for batch in batches:
@@ -103,12 +105,34 @@ def _parse(length: int):
     return parse
 
 
+def _once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted phrases, each place of a text once: rows with the same id and text are one document."""
+    before: pa.RecordBatch | None = None  # the last row so far
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        new = np.ones(batch.num_rows, bool)
+        numbers = [name for name in ("trigger", "phrase", "place") if name in batch.schema.names]
+        new[1:] = np.any([np.diff(batch[name].to_numpy()) != 0 for name in numbers], axis=0)
+        alike = np.flatnonzero(~new)
+        new[alike] = ~_same(batch["doc_id"].take(pa.array(alike)), batch["doc_id"].take(pa.array(alike - 1)))
+        if before is not None and all(before[name][0] == batch[name][0] for name in numbers):
+            new[0] = not _same(before["doc_id"], batch["doc_id"][:1])[0]
+        before = batch.slice(batch.num_rows - 1)
+        yield batch if new.all() else batch.filter(pa.array(new))
+
+
+def _same(a: pa.Array, b: pa.Array) -> np.ndarray:
+    """Where two columns are equal; a null equals a null."""
+    return pc.if_else(pc.is_null(a), pc.is_null(b), pc.fill_null(pc.equal(a, b), False)).to_numpy(zero_copy_only=False)
+
+
 def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Of sorted phrases: repeats, with a null trigger, and first ones whose trigger another phrase has."""
     before: tuple | None = None       # trigger and phrase of the last row so far
     waiting: pa.RecordBatch | None = None  # the last first phrase, until the next one is known
     waiting_shared = False
-    for batch in batches:
+    for batch in _once(batches):
         if not batch.num_rows:
             continue
         trigger, phrase = batch.column(0).to_numpy(), batch.column(1).to_numpy()
@@ -183,7 +207,7 @@ def _compare(length: int):
     """Windows of sorted phrases that an earlier phrase with the same trigger has too."""
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trigger, seen = None, np.empty(0, np.uint64)  # windows of the trigger at the end of the last block
-        for batch in batches:
+        for batch in _once(batches):
             for block in blocks(batch, 3):
                 own = block.column(0).to_numpy()
                 texts = Texts(block.column(3))

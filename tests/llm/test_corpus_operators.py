@@ -111,6 +111,18 @@ def test_repeated_passages(docs, rows):
     assert found == expected
 
 
+@pytest.mark.parametrize("parts", [1, 8])
+@pytest.mark.parametrize("key", [1, None])
+def test_repeated_rows_keep_their_text(spark, key, parts):
+    """The texts are invented: two share parts of a passage, so phrases are compared as well."""
+    letters = random.Random(5)
+    first, common, last = ("".join(letters.choices("abcdefgh ", k=400)) for _ in range(3))
+    rows = [(key, first + common), (key, first + common), (key, first + common), (2, common[7:] + last), (2, common[7:] + last)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(parts)
+    found = passages.remove_repeated_passages(docs).select("doc_id", "passages.kept").collect()
+    assert sorted((r.doc_id == 2, bytes(r.kept).decode()) for r in found) == [(False, first + common)] * 3 + [(True, last)] * 2
+
+
 def test_suffix_array_orders_places_by_what_follows():
     data = b"abracadabra abracadabra" * 5 + b"bra"
     order, group = passages.suffix_array(np.frombuffer(data, np.uint8), 33)
