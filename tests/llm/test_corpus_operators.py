@@ -262,6 +262,17 @@ def test_licence_texts_match_in_other_dress(spark):
     assert found == {1: ("MIT", []), 2: (None, []), 3: (None, []), 4: (None, ["MIT"])}
 
 
+def test_licence_texts_match_with_their_titles(spark):
+    known = licences.known_licences()
+    assert {"Apache-2.0", "BSD-3-Clause", "CC0-1.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MIT", "MPL-2.0"} <= set(known)
+    rows = [(name, text) for name, text in known.items()]
+    rows += [(name, f"{licences.TITLES[name][0]}\n\nCopyright (c) 2020 Someone\n\n{text}") for name, text in known.items()]
+    rows += [("Apache-2.0", known["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2020 Someone")),
+             ("GPL-3.0-only", known["GPL-3.0-only"].split("How to Apply These Terms to Your New")[0]), (None, "MIT License")]
+    found = licences.document_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == len(rows) and all(r.whole_text == r.doc_id for r in found)
+
+
 def test_archives_hold_all_pages(spark, tmp_root):
     pages = spark.createDataFrame([(3, "http://a b/", "<p>ü</p>"), (1, None, "<p>ü</p>"), (2, "u", None), (4, "u", ""), (5, "u", "WARC/1.1\r\n\r\n")],
                                   "page_id long, url string, html string")
