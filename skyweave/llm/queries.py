@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from skyweave.llm import decontaminate, language, licences, packing, passages, quality, scoring, similar, urls, warc
+from skyweave.llm import decontaminate, language, licences, lines, packing, passages, quality, scoring, similar, urls, warc
 from skyweave.session import run_folder
 
 
@@ -67,3 +67,8 @@ def unrepeated_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How likely each document is under a language model of the corpus."""
     return scoring.document_scores(_table(spark, tables_dir, "documents"))
+
+
+def unshared_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines of each document stand in many others, and what is left without them."""
+    return lines.document_lines(_table(spark, tables_dir, "documents"))
