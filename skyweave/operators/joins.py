@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyweave.functions.columns import ts_lit
 from skyweave.functions.grid import DEFAULT_GRID, HexGrid, cell_center
 from skyweave.operators.flatten import fresh_weather
-from skyweave.operators.latest import latest_per_key, one_per_key
+from skyweave.operators.latest import one_per_key
 
 
 def _micros(d: timedelta) -> int:
@@ -59,8 +59,7 @@ def nearest_asof_join(left: DataFrame, right: DataFrame, by: str = "cell", left_
                       match_col: str = "weather_ts",
                       tolerance: timedelta = timedelta(minutes=15),
                       bucket: timedelta = timedelta(minutes=30),
-                      dedupe_on: Sequence[str] | None = None,
-                      max_group_rows: int | None = 1_000_000) -> DataFrame:
+                      dedupe_on: Sequence[str] | None = None) -> DataFrame:
     """For each left row, the same-``by`` right row nearest in time within ``tolerance``.
 
     The tolerance is inclusive; at equal distance the earlier right row wins; among
@@ -69,108 +68,50 @@ def nearest_asof_join(left: DataFrame, right: DataFrame, by: str = "cell", left_
     the columns of a left key, in which case one row per key is returned (the
     greatest by its other columns).
 
-    Plan: both sides are unioned and shuffled once on ``(by, time bucket)``. Each
-    right row is copied into every bucket within ``tolerance`` of it, so a bucket
-    sees all candidates of its left rows. Two running ``last(ignorenulls)`` windows,
-    one ascending and one descending in time, give the nearest earlier and later
-    candidate in linear time. Bucketing splits a hot key over time, so no single
-    task holds all rows of one cell.
-
-    A bucket holding more than ``max_group_rows`` left rows (a hot cell at a busy
-    time) is split further into equal sub-intervals, and right rows are copied
-    into each sub-interval within the tolerance. Finding such buckets is one
-    map-side combined count over (key, bucket); the list of hot buckets has at most
-    ``left rows / max_group_rows`` entries, so it is broadcast. ``None`` turns the
-    split off.
+    Only the distinct (key, time) pairs of both sides are matched, see
+    :func:`nearest_times`. Rows then join the match of their own pair, and the right
+    row of the matched one. So rows are never sorted in time, however many share a
+    key and an instant, and adaptive execution can split a busy pair.
     """
-    tol = _micros(tolerance)
-    width = max(_micros(bucket), 1)
-    lcols = left.columns
-
-    lsel = left.filter(F.col(by).isNotNull() & F.col(left_on).isNotNull())
-    rsel = right.filter(F.col(by).isNotNull() & F.col(right_on).isNotNull())
-    lrow = F.struct(*[F.col(c) for c in lcols])
-    rrow = F.struct(F.col(right_on).alias(match_col), *[F.col(c) for c in right_cols])
-    ltype = lsel.select(lrow.alias("x")).schema["x"].dataType
-    rtype = rsel.select(rrow.alias("x")).schema["x"].dataType
-
-    lt = F.unix_micros(F.col(left_on))
-    rt = F.unix_micros(F.col(right_on))
-    lside = lsel.select(F.col(by).alias("_k"), lt.alias("_t"),
-                        F.floor(lt / width).alias("_b"), F.lit(1).alias("_side"),
-                        lrow.alias("_l"), F.lit(None).cast(rtype).alias("_r"))
-    rside = rsel.select(F.col(by).alias("_k"), rt.alias("_t"),
-                        F.explode(F.sequence(F.floor((rt - tol) / width),
-                                             F.floor((rt + tol) / width))).alias("_b"),
-                        F.lit(0).alias("_side"), F.lit(None).cast(ltype).alias("_l"),
-                        rrow.alias("_r"))
-    hot = _hot_buckets(lsel, by, lt, width, max_group_rows)
-    if hot is None:
-        lside = lside.withColumn("_sub", F.lit(0))
-        rside = rside.withColumn("_sub", F.lit(0))
-    else:
-        lside, rside = _split_hot(lside, rside, hot, width, tol)
-    both = lside.unionByName(rside)
-
-    cand = F.when(F.col("_side") == 0, F.struct(F.col("_t").alias("t"), F.col("_r").alias("r")))
-    part = Window.partitionBy("_k", "_b", "_sub")
-    # At equal times the right row sorts first, and among right rows the greatest
-    # comes last, so both directions settle ties the same way.
-    back_w = part.orderBy(F.col("_t").asc(), F.col("_side").asc(), F.col("_r").asc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    fwd_w = part.orderBy(F.col("_t").desc(), F.col("_side").asc(), F.col("_r").asc()) \
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    scored = (both.withColumn("_back", F.last(cand, ignorenulls=True).over(back_w))
-              .withColumn("_fwd", F.last(cand, ignorenulls=True).over(fwd_w))
-              .filter(F.col("_side") == 1))
-    back_gap = F.col("_t") - F.col("_back.t")
-    fwd_gap = F.col("_fwd.t") - F.col("_t")
-    pick = F.when(F.col("_back").isNotNull() & (F.col("_fwd").isNull() | (back_gap <= fwd_gap)),
-                  F.col("_back")).otherwise(F.col("_fwd"))
-    matched = scored.withColumn("_p", pick).filter(
-        F.col("_p").isNotNull() & (F.abs(F.col("_p.t") - F.col("_t")) <= tol))
-    out_cols = [F.col("_l").getField(c).alias(c) for c in lcols] + \
-        [F.col("_p.r").getField(c).alias(c) for c in [match_col] + list(right_cols)]
-    flat = matched.select("_k", "_b", "_sub", *out_cols)
+    rows = left.filter(F.col(by).isNotNull() & F.col(left_on).isNotNull())
     if dedupe_on:
-        # Repeats of a left key share (by, bucket, sub-bucket), so this needs no
-        # further shuffle.
-        flat = one_per_key(flat, ["_k", "_b", "_sub", *dedupe_on])
-    return flat.drop("_k", "_b", "_sub")
-
-
-HOT_BROADCAST_LIMIT = 200_000
-
-
-def _hot_buckets(left: DataFrame, by: str, lt, width: int, max_group_rows: int | None):
-    """(key, bucket, parts) for buckets with more than ``max_group_rows`` left rows, or None."""
-    if not max_group_rows:
-        return None
-    counts = left.groupBy(F.col(by).alias("_k"), F.floor(lt / width).alias("_b")) \
-        .agg(F.count(F.lit(1)).alias("_n"))
-    hot = counts.filter(F.col("_n") > max_group_rows).select(
-        "_k", "_b", F.ceil(F.col("_n") / max_group_rows).cast("long").alias("_parts")).cache()
-    n = hot.count()
-    if n == 0:
-        hot.unpersist()
-        return None
-    # At most left rows / max_group_rows entries; broadcast while that stays small.
-    return F.broadcast(hot) if n <= HOT_BROADCAST_LIMIT else hot
-
-
-def _split_hot(lside: DataFrame, rside: DataFrame, hot: DataFrame, width: int, tol: int):
-    """Give rows of hot buckets a sub-bucket; copy right rows into every sub-bucket in reach."""
-    parts = F.coalesce(F.col("_parts"), F.lit(1))
-    offset = F.col("_t") - F.col("_b") * width
-    lsub = lside.join(hot, ["_k", "_b"], "left").withColumn(
-        "_sub", F.least(F.floor(offset * parts / width), parts - 1)).drop("_parts")
-    lo = F.greatest(offset - tol, F.lit(0))
-    hi = F.least(offset + tol, F.lit(width - 1))
-    rsub = rside.join(hot, ["_k", "_b"], "left").withColumn(
-        "_sub", F.explode(F.sequence(F.least(F.floor(lo * parts / width), parts - 1),
-                                     F.least(F.floor(hi * parts / width), parts - 1)))) \
-        .drop("_parts")
-    return lsub, rsub
+        rows = one_per_key(rows, list(dict.fromkeys([by, *dedupe_on])))
+    seen = right.filter(F.col(by).isNotNull() & F.col(right_on).isNotNull())
+    matches = nearest_times(rows.select(F.col(by).alias("_k"), F.col(left_on).alias("_t")),
+                            seen.select(F.col(by).alias("_k"), F.col(right_on).alias("_t")),
+                            tolerance, bucket)
+    answers = seen.groupBy(F.col(by).alias("_rk"), F.col(right_on).alias("_rt")).agg(
+        F.max(F.struct(*right_cols)).alias("_r"))
+    matched = rows.join(matches, (F.col(by) == F.col("_k")) & (F.col(left_on) == F.col("_t"))) \
+        .join(answers, (F.col(by) == F.col("_rk")) & (F.col("_match") == F.col("_rt")))
+    return matched.select(*left.columns, F.col("_match").alias(match_col),
+                          *[F.col("_r").getField(c).alias(c) for c in right_cols])
+
+
+def nearest_times(times: DataFrame, observed: DataFrame, tolerance: timedelta,
+                  bucket: timedelta) -> DataFrame:
+    """For each distinct (_k, _t) of ``times``, the nearest ``observed`` time of that key as ``_match``.
+
+    Pairs without one within ``tolerance`` are left out. Both sides are shuffled on
+    (key, time bucket), each observed time into every bucket within its reach; there a
+    running greatest earlier time and a running least later one are the candidates.
+    A busy key is spread over its buckets.
+    """
+    tol, width = _micros(tolerance), max(_micros(bucket), 1)
+    at = F.unix_micros("_t")
+    asked = times.distinct().select("_k", at.alias("_at"), F.floor(at / width).alias("_b"), F.lit(True).alias("_asks"))
+    offered = observed.distinct().select("_k", at.alias("_at"), F.explode(F.sequence(
+        F.floor((at - tol) / width), F.floor((at + tol) / width))).alias("_b"), F.lit(False).alias("_asks"))
+    offer = F.when(~F.col("_asks"), F.col("_at"))
+    bucketed = Window.partitionBy("_k", "_b").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # At equal times the observed one sorts first in both directions.
+    both = asked.unionByName(offered) \
+        .withColumn("_before", F.max(offer).over(bucketed.orderBy(F.asc("_at"), F.asc("_asks")))) \
+        .withColumn("_after", F.min(offer).over(bucketed.orderBy(F.desc("_at"), F.asc("_asks"))))
+    earlier, later = F.col("_at") - F.col("_before"), F.col("_after") - F.col("_at")
+    nearest = F.when(later.isNull() | (earlier <= later), F.col("_before")).otherwise(F.col("_after"))
+    return both.filter("_asks").withColumn("_match", nearest).filter(F.abs(F.col("_match") - F.col("_at")) <= tol) \
+        .select("_k", F.timestamp_micros("_at").alias("_t"), F.timestamp_micros("_match").alias("_match"))
 
 
 # Tags stored on raw rows made by a refresh: the weather units requested (Kelvin)
@@ -181,24 +122,18 @@ REFRESH_SOURCE = "openweather_current"
 
 def observe_cells(plan: DataFrame, feed: DataFrame, as_of: datetime, units: str = REFRESH_UNITS,
                   source: str = REFRESH_SOURCE, grid: HexGrid = DEFAULT_GRID) -> DataFrame:
-    """Wrap one landed observation per planned cell as a raw weather row.
+    """One landed observation per planned cell, wrapped as a raw weather row.
 
-    ``feed`` holds at most one row per cell (cell, payload). Cells without an
-    answer drop out of the inner join; the sample point is the cell's centre.
+    ``feed`` holds landed responses (raw weather rows); a cell's answer is the newest of
+    them that has a payload and came by ``as_of``. Cells without one drop out. The feed
+    is restricted to planned cells first, so only their payloads are compared. The
+    sample point is the cell's centre.
     """
-    joined = plan.select("cell").join(feed.select("cell", "payload"), "cell", "inner")
+    usable = feed.filter(F.col("payload").isNotNull() & F.col("cell").isNotNull()
+                         & (F.col("fetched_at") <= ts_lit(as_of))).select("cell", "fetched_at", "payload")
+    answers = restrict_to_keys(usable, plan).groupBy("cell").agg(F.max(F.struct("fetched_at", "payload")).alias("_a"))
     centre = cell_center("cell", grid)
-    return joined.select(
+    return answers.select(
         "cell", centre.getField("lat").alias("lat"), centre.getField("lon").alias("lon"),
         F.lit(units).alias("units"), F.lit(source).alias("source"),
-        ts_lit(as_of).alias("fetched_at"), "payload")
-
-
-def landed_feed(raw: DataFrame, as_of: datetime) -> DataFrame:
-    """Per cell, the newest observation at or before ``as_of`` that has a payload.
-
-    Ties on time go to the greatest payload text.
-    """
-    usable = raw.filter(F.col("payload").isNotNull() & F.col("cell").isNotNull()
-                        & (F.col("fetched_at") <= ts_lit(as_of)))
-    return latest_per_key(usable.select("cell", "fetched_at", "payload"), "cell", "fetched_at")
+        ts_lit(as_of).alias("fetched_at"), F.col("_a.payload").alias("payload"))

@@ -73,54 +73,22 @@ def upsert_payloads(target: DataFrame, updates: DataFrame, key: str = "cell",
 HIT_KEY = ("icao24", "ts", "cell")
 
 
-def fold_hits(hits: DataFrame) -> DataFrame:
-    """One row per hit key: the row with the newest ``weather_ts``, but the callsign
-    of the newest row that has one (NULL if none). Ties go to the greatest values."""
-    others = [c for c in hits.columns if c not in HIT_KEY and c != "callsign"]
-    rest = [c for c in others if c != "weather_ts"]
-    newest = F.struct(F.col("weather_ts").isNotNull(), F.col("weather_ts"), *[F.col(c) for c in rest])
-    named = F.struct(F.col("weather_ts").isNotNull(), F.col("weather_ts"), F.col("callsign"))
-    folded = hits.groupBy(*HIT_KEY).agg(
-        F.max_by(F.struct(*[F.col(c) for c in others]), newest).alias("_r"),
-        F.max_by(F.col("callsign"), F.when(F.col("callsign").isNotNull(), named)).alias("callsign"))
-    return folded.select(*[F.col(c) for c in hits.columns if c in HIT_KEY or c == "callsign"],
-                         *[F.col("_r").getField(c).alias(c) for c in others]) \
-        .select(*hits.columns)
-
-
-def _merge_folded_hits(t: DataFrame, u: DataFrame, cols: Sequence[str], null_safe: bool) -> DataFrame:
-    pairs = [(F.col(f"t.{k}"), F.col(f"u.{k}")) for k in HIT_KEY]
-    conds = [a.eqNullSafe(b) if null_safe else a == b for a, b in pairs]
-    joined = t.alias("t").join(u.withColumn("_in", F.lit(True)).alias("u"),
-                               conds[0] & conds[1] & conds[2], "full_outer") \
-        .withColumn("_u", F.coalesce(F.col("u._in"), F.lit(False)))
-    out = []
-    for c in cols:
-        if c in HIT_KEY:
-            out.append(F.when(F.col("_u"), F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
-        elif c == "callsign":
-            out.append(F.when(F.col("_u"), F.coalesce(F.col("u.callsign"), F.col("t.callsign")))
-                       .otherwise(F.col("t.callsign")).alias(c))
-        else:
-            out.append(F.when(F.col("_u"), F.col(f"u.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
-    return joined.select(*out)
-
-
 def upsert_hits(target: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge hits by (icao24, ts, cell): updates overwrite, but keep a known callsign.
 
-    Both sides are folded to one row per key first, since several updates of one
-    key must act as if applied in order. Rows with a complete key join by plain
-    equality, which reuses the folds' partitioning (no further shuffle); the rare
-    rows with a NULL key part are merged apart with NULL-safe equality.
+    Each key takes its row with the newest ``weather_ts`` from the updates if they have
+    it, else from the target, and in the same way the newest callsign that isn't NULL.
+    Ties go to the greatest values. Both sides meet in one aggregation, which combines
+    rows before the shuffle and treats NULLs in a key as equal.
     """
     cols = target.columns
-    complete = F.col("icao24").isNotNull() & F.col("ts").isNotNull() & F.col("cell").isNotNull()
-    t = fold_hits(target)
-    u = fold_hits(updates.select(*cols))
-    whole = _merge_folded_hits(t.filter(complete), u.filter(complete), cols, null_safe=False)
-    partial = _merge_folded_hits(t.filter(~complete), u.filter(~complete), cols, null_safe=True)
-    return whole.unionByName(partial)
+    both = target.withColumn("_new", F.lit(False)).unionByName(updates.select(*cols).withColumn("_new", F.lit(True)))
+    others = [c for c in cols if c not in HIT_KEY and c != "callsign"]
+    recency = [F.col("_new"), F.col("weather_ts").isNotNull(), F.col("weather_ts")]
+    newest = F.struct(*recency, *[F.col(c) for c in others if c != "weather_ts"])
+    named = F.when(F.col("callsign").isNotNull(), F.struct(*recency, F.col("callsign")))
+    merged = both.groupBy(*HIT_KEY).agg(F.max(newest).alias("_r"), F.max(named).getField("callsign").alias("callsign"))
+    return merged.select(*[F.col("_r").getField(c).alias(c) if c in others else F.col(c) for c in cols])
 
 
 def new_keys_only(rows: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:

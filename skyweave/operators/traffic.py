@@ -22,6 +22,12 @@ from skyweave.operators.joins import nearest_asof_join, restrict_to_keys
 CELL_ID = r"^6_(-?\d{1,9})_(-?\d{1,9})$"
 
 
+def observed_labels(history: DataFrame) -> DataFrame:
+    """The report label of each cell and observation time, read once from the greatest payload of that time."""
+    newest = history.groupBy("cell", "fetched_at").agg(F.max("weather").alias("weather"))
+    return newest.select("cell", "fetched_at", label_report("weather").alias("label"))
+
+
 def with_nearest_label(states: DataFrame, history: DataFrame) -> DataFrame:
     """States with the report label of the same-cell weather nearest in time, within 15 minutes.
 

@@ -42,7 +42,6 @@ from skyweave.operators.flatten import (
 )
 from skyweave.operators.geo import assign_cells, first_tiles
 from skyweave.operators.joins import (
-    landed_feed,
     nearest_asof_join,
     observe_cells,
     stale_active_cells,
@@ -106,7 +105,7 @@ def refresh_stale_weather(latest: DataFrame, raw: DataFrame, feed: DataFrame, as
     skipped and use no budget.
     """
     plan = refresh_queue(latest, raw, as_of, max_age, batch, limit)
-    return observe_cells(plan, landed_feed(feed, as_of), as_of, grid=grid)
+    return observe_cells(plan, feed, as_of, grid=grid)
 
 
 def sync_latest_weather(raw: DataFrame, latest: DataFrame, as_of: datetime) -> DataFrame:
@@ -138,14 +137,13 @@ def drain_stale_weather(latest: DataFrame, raw: DataFrame, feed: DataFrame, as_o
     table and the number of rounds that appended rows.
     """
     current = store.replace("weather_latest", latest)
-    answers = landed_feed(feed, as_of)
     rounds = 0
     while True:
         used = raw.select("fetched_at")
         if store.has("weather_raw_appended"):
             used = used.unionByName(store.read("weather_raw_appended").select("fetched_at"))
         plan = refresh_queue(current, used, as_of, max_age, batch, limit)
-        rows = store.replace("weather_round", observe_cells(plan, answers, as_of, grid=grid))
+        rows = store.replace("weather_round", observe_cells(plan, feed, as_of, grid=grid))
         if rows.isEmpty():
             break
         store.append("weather_raw_appended", rows)
@@ -167,7 +165,7 @@ def refresh_active_cells(states: DataFrame, latest: DataFrame, feed: DataFrame,
     """
     stale = stale_active_cells(active_cells(states, as_of, lookback, cap), latest, as_of, max_age)
     raw_rows = store.replace("active_refresh",
-                             observe_cells(stale, landed_feed(feed, as_of), as_of, grid=grid)
+                             observe_cells(stale, feed, as_of, grid=grid)
                              .withColumn("units", F.lit(None).cast("string"))
                              .withColumn("source", F.lit(None).cast("string")))
     history_rows = raw_rows.select("cell", "fetched_at", F.col("payload").alias("weather"))

@@ -398,8 +398,7 @@ def observe_cells(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF)
     latest = _t(spark, tables_dir, "cell_weather")
     plan = latest.filter(F.col("last_updated").isNull()
                          | (F.col("last_updated") < C.ts_lit(as_of - timedelta(minutes=30))))
-    feed = J.landed_feed(_t(spark, tables_dir, "weather_obs"), as_of)
-    return J.observe_cells(plan, feed, as_of)
+    return J.observe_cells(plan, _t(spark, tables_dir, "weather_obs"), as_of)
 
 
 # --- latest, aggregates and top-k -------------------------------------------------------------
@@ -717,9 +716,8 @@ def recent_weather_exposure(spark: SparkSession, tables_dir: str, as_of: datetim
     obs = _t(spark, tables_dir, "cell_history").filter(
         F.col("fetched_at") >= C.ts_lit(as_of - timedelta(hours=2))).select("cell", "fetched_at",
                                                                            "weather")
-    matched = J.nearest_asof_join(states, obs)
-    mix = R.label_mix(matched.select(C.label_report("weather").alias("label")), count_name="states")
-    return mix
+    matched = J.nearest_asof_join(states, W.observed_labels(obs), right_cols=("label",))
+    return R.label_mix(matched, count_name="states")
 
 
 BUILD_CITY_CELLS_SQL = """
@@ -1061,9 +1059,9 @@ def hourly_weather_exposure(spark: SparkSession, tables_dir: str) -> DataFrame:
     states per report label with their share of that hour.
     """
     states = _t(spark, tables_dir, "flight_states").select("ts", "cell")
-    matched = J.nearest_asof_join(states, _t(spark, tables_dir, "cell_history"))
+    matched = J.nearest_asof_join(states, W.observed_labels(_t(spark, tables_dir, "cell_history")), right_cols=("label",))
     hour = F.timestamp_micros(F.floor(F.unix_micros("ts") / C.MICROS_PER_HOUR) * C.MICROS_PER_HOUR)
-    labelled = matched.select(hour.alias("hour"), C.label_report("weather").alias("label"))
+    labelled = matched.select(hour.alias("hour"), "label")
     return R.label_mix(labelled, count_name="states", by=("hour",))
 
 
@@ -1090,9 +1088,9 @@ def cell_traffic_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     states = _t(spark, tables_dir, "flight_states").filter(F.col("cell").isNotNull())
     traffic = states.groupBy("cell").agg(F.count(F.lit(1)).alias("states"))
-    matched = J.nearest_asof_join(states.select("ts", "cell"), _t(spark, tables_dir, "cell_history"))
-    per_label = matched.groupBy("cell", C.label_report("weather").alias("label")) \
-        .agg(F.count(F.lit(1)).alias("n"))
+    matched = J.nearest_asof_join(states.select("ts", "cell"), W.observed_labels(_t(spark, tables_dir, "cell_history")),
+                                  right_cols=("label",))
+    per_label = matched.groupBy("cell", "label").agg(F.count(F.lit(1)).alias("n"))
     rank = F.row_number().over(Window.partitionBy("cell").orderBy(F.col("n").desc(), F.col("label")))
     summary = per_label.withColumn("_k", rank).groupBy("cell").agg(
         F.sum("n").cast("bigint").alias("matched"),

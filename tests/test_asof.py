@@ -80,12 +80,12 @@ def test_one_hot_cell(spark):
     assert run(spark, states, obs, timedelta(minutes=20)) == brute_force(states, obs)
 
 
-def test_hot_buckets_are_split_without_changing_results(spark):
+def test_many_states_and_observations_in_one_bucket(spark):
     states = [(f"s{i}", at(i * 0.05), "hub") for i in range(300)] + [("x", at(3), "cold")]
     obs = [("hub", at(i * 0.7), f"w{i % 4}") for i in range(30)] + [("cold", at(2), "c")]
     left = spark.createDataFrame(states, "icao24 string, ts timestamp, cell string")
     right = spark.createDataFrame(obs, "cell string, fetched_at timestamp, weather string")
-    got = nearest_asof_join(left, right, bucket=timedelta(minutes=30), max_group_rows=7).collect()
+    got = nearest_asof_join(left, right, bucket=timedelta(minutes=30)).collect()
     got = sorted((r.icao24, r.ts.replace(tzinfo=timezone.utc), r.cell,
                   r.weather_ts.replace(tzinfo=timezone.utc), r.weather) for r in got)
     assert got == brute_force(states, obs)
@@ -95,12 +95,25 @@ def test_hot_buckets_are_split_without_changing_results(spark):
 @given(st.lists(st.tuples(st.sampled_from(["a", "b"]), minute, st.sampled_from(["c1", "c2"])),
                 min_size=1, max_size=40),
        st.lists(st.tuples(st.sampled_from(["c1", "c2"]), minute, st.sampled_from(["x", "y"])),
-                min_size=0, max_size=20),
-       st.integers(min_value=1, max_value=4))
-def test_split_matches_brute_force(spark, states, obs, cap):
+                min_size=0, max_size=20))
+def test_narrow_buckets_match_brute_force(spark, states, obs):
     left = spark.createDataFrame(states, "icao24 string, ts timestamp, cell string")
     right = spark.createDataFrame(obs, "cell string, fetched_at timestamp, weather string")
-    got = nearest_asof_join(left, right, bucket=timedelta(minutes=20), max_group_rows=cap).collect()
+    got = nearest_asof_join(left, right, bucket=timedelta(minutes=20)).collect()
     got = sorted((r.icao24, r.ts.replace(tzinfo=timezone.utc), r.cell,
                   r.weather_ts.replace(tzinfo=timezone.utc), r.weather) for r in got)
     assert got == brute_force(states, obs)
+
+
+def test_many_states_at_one_cell_and_instant(spark):
+    states = [(f"s{i % 400}", at(10), "hub") for i in range(2000)] + [("x", at(31), "hub")]
+    obs = [("hub", at(3), "a"), ("hub", at(17), "b"), ("hub", at(17), "c"), ("hub", at(17), "c")]
+    assert run(spark, states, obs) == brute_force(states, obs)
+
+
+def test_one_row_per_state_and_cell(spark):
+    left = spark.createDataFrame([("s", at(1), "c", "A"), ("s", at(1), "c", "B"), ("s", at(1), "d", None), ("s", at(2), "c", None)],
+                                 "icao24 string, ts timestamp, cell string, callsign string")
+    right = spark.createDataFrame([("c", at(0), "w"), ("d", at(0), "v")], "cell string, fetched_at timestamp, weather string")
+    got = nearest_asof_join(left, right, dedupe_on=["icao24", "ts"]).collect()
+    assert sorted(((r.ts.minute, r.cell, r.callsign, r.weather) for r in got), key=str) == [(1, "c", "B", "w"), (1, "d", None, "v"), (2, "c", None, "w")]

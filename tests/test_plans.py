@@ -25,13 +25,11 @@ def test_scan_pushes_filter_and_prunes_columns(spark, sf001):
     assert "ReadSchema: struct<ts:timestamp,icao24:string,cell:string>" in text
 
 
-def test_asof_shuffles_once(spark, sf001):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        text = plan(Q.nearest_asof_join(spark, sf001))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    assert text.count("Exchange hashpartitioning") == 1
+def test_asof_sorts_only_cells_and_times(spark, sf001):
+    text = plan(Q.nearest_asof_join(spark, sf001))
+    windows = [line for line in text.splitlines() if " Window " in line]
+    assert len(windows) == 2
+    assert not any(column in line for line in windows for column in ("icao24", "weather"))
 
 
 def test_tiles_join_is_a_broadcast_equi_join(spark, sf001):
@@ -39,23 +37,15 @@ def test_tiles_join_is_a_broadcast_equi_join(spark, sf001):
     assert "BroadcastHashJoin" in text and "NestedLoop" not in text
 
 
-def test_hits_upsert_join_reuses_the_fold_shuffles(spark, sf001):
-    import re
-
-    from skyweave.operators.merge import _merge_folded_hits, fold_hits
+def test_hits_merge_is_one_aggregation(spark, sf001):
+    from skyweave.operators.merge import upsert_hits
     from skyweave.sources.readers import read_table
 
     hits = read_table(spark, sf001, "flight_hits")
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        merged = _merge_folded_hits(fold_hits(hits), fold_hits(hits), hits.columns, null_safe=False)
-        text = plan(merged)
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-    # The folds shuffle on the full key (the second fold reuses the first's
-    # exchange); the join on complete keys adds no exchange of its own.
-    exchanges = re.findall(r"(?m)^[\s:+\-]*Exchange hashpartitioning\((\w+)", text)
-    assert "SortMergeJoin [icao24" in text
-    assert exchanges == ["icao24"]
+    text = plan(upsert_hits(hits.where("ts < '2026-02-09'"), hits.where("ts >= '2026-02-08'")))
+    assert "Join" not in text and text.count("Exchange hashpartitioning") == 1 and text.count("Scan parquet") == 2
+
+
+def test_feed_is_restricted_before_newest_rows_are_found(spark, sf001):
+    text = plan(Q.observe_cells(spark, sf001))
+    assert 0 <= text.index("SortAggregate(key=[cell") < text.index("LeftSemi")
