@@ -79,21 +79,14 @@ def is_valid_json(payload: Column | str) -> Column:
     JSON readers stop after the first value and ignore what follows, so the text is
     checked inside ``[...]`` (exactly one element) and inside ``{"v": ...}`` (still
     an object): trailing content either adds an element or breaks the object.
-    Both checks stream the text without building it, and accept repeated keys. They
-    also accept single quotes and bare line breaks, which the third check refuses.
+    Both checks accept repeated keys. The second also accepts single quotes and bare
+    line breaks, which the first refuses.
     """
     text = _col(payload)
-    elements = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
     keys = F.json_object_keys(F.concat(F.lit('{"v":'), text, F.lit("}")))
     strict = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>",
                          {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.coalesce((elements == 1) & keys.isNotNull() & (F.size(strict) == 1), F.lit(False))
-
-
-def parse_json_strict(text: Column | str) -> Column:
-    """The text as a VARIANT when it is exactly one JSON value, else NULL."""
-    text = _col(text)
-    return F.when(is_valid_json(text), F.try_parse_json(text))
+    return F.coalesce((F.size(strict) == 1) & keys.isNotNull(), F.lit(False))
 
 
 def payload_to_json(payload: Column | str) -> Column:
@@ -121,6 +114,18 @@ def label_hits(payload: Column | str) -> Column:
     return label_counts(payload)
 
 
+def read_payload(payload: Column | str) -> Column:
+    """Label and temperature of a valid payload as one value, for :func:`payload_attributes`."""
+    payload = _col(payload)
+    return F.when(is_valid_json(payload), F.from_json(payload, "weather array<struct<main string>>, main struct<temp variant>"))
+
+
+def payload_attributes(read: Column | str) -> tuple[Column, Column]:
+    """What :func:`label_hits` and :func:`temp_kelvin` say of a payload that :func:`read_payload` has read."""
+    read = _col(read)
+    return F.get(read.getField("weather"), 0).getField("main"), _kelvin(read)
+
+
 # The first label kept as a VARIANT, so a JSON string can be told from a number.
 LABEL_VARIANT = "weather array<struct<main variant>>"
 
@@ -147,7 +152,10 @@ TEMP_VARIANT = "main struct<temp variant>"
 def temp_kelvin(payload: Column | str) -> Column:
     """``main.temp`` when it is a JSON number, else NULL (Kelvin for standard units)."""
     payload = _col(payload)
-    parsed = F.when(is_valid_json(payload), F.from_json(payload, TEMP_VARIANT))
+    return _kelvin(F.when(is_valid_json(payload), F.from_json(payload, TEMP_VARIANT)))
+
+
+def _kelvin(parsed: Column) -> Column:
     temp = parsed.getField("main").getField("temp")
     is_number = F.schema_of_variant(temp).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
     return F.when(is_number, F.try_variant_get(temp, "$", "double"))

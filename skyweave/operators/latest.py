@@ -8,29 +8,33 @@ from __future__ import annotations
 
 from typing import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyweave.session import run_folder
+
 
 def latest_per_key(df: DataFrame, key: str, order: str, keys: DataFrame | None = None,
                    tiebreak: Sequence[Column] = ()) -> DataFrame:
     """The whole newest row for each key; NULL ``order`` values rank last.
 
-    ``max_by`` over ``(order is not NULL, order, other columns)`` keeps a key whose
-    times are all NULL and breaks ties by the remaining columns. Being an ordinary
-    aggregate it combines map-side, so a hot key is reduced to one row per input
-    partition before the shuffle. With ``keys`` only those keys are kept (a
-    semi-join; an empty set gives no rows). ``tiebreak`` columns, when given, are
-    compared before the remaining columns.
+    The newest time of each key comes first, from a scan of two columns. It is stored
+    in the shared folder, so Spark knows its size and broadcasts it only if it is small;
+    whole rows then stay where they are, but for those of the newest times. Ties are
+    settled among these: by ``tiebreak``, if given, then by the remaining columns. With
+    ``keys`` only those keys are kept (a semi-join; an empty set gives no rows).
     """
     if keys is not None:
         df = df.join(keys.select(key), key, "left_semi")
-    cols = df.columns
-    others = [c for c in cols if c not in (key, order)]
-    row = F.struct(*[F.col(c) for c in cols])
-    rank = F.struct(F.col(order).isNotNull(), F.col(order), *tiebreak, *[F.col(c) for c in others])
-    return df.groupBy(key).agg(F.max_by(row, rank).alias("_row")).select(
-        *[F.col("_row").getField(c).alias(c) for c in cols])
+    path = f"{run_folder(df.sparkSession, 'newest')}/times"
+    df.groupBy(F.col(key).alias("_k")).agg(F.max(order).alias("_t")).write.parquet(path)
+    times = df.sparkSession.read.parquet(path)
+    newest = df.join(times, F.col(key).eqNullSafe(F.col("_k")) & F.col(order).eqNullSafe(F.col("_t")), "left_semi")
+    others = [F.col(c) for c in df.columns if c not in (key, order)]
+    first = Window.partitionBy(key).orderBy(F.desc(F.struct(*tiebreak, *others))) if others or tiebreak else None
+    if first is None:
+        return newest.distinct()
+    return newest.withColumn("_n", F.row_number().over(first)).filter("_n = 1").drop("_n")
 
 
 def aircraft_ids(states: Column) -> Column:

@@ -14,7 +14,7 @@ from typing import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyweave.operators.latest import one_per_key
+from skyweave.operators.latest import latest_per_key, one_per_key
 
 CITY_ATTRS = ("name", "state", "country", "lat", "lon")
 
@@ -54,14 +54,18 @@ def upsert_payloads(target: DataFrame, updates: DataFrame, key: str = "cell",
     """Replace payload and time per key with the newest update; insert new keys.
 
     The update wins even when it is older than the stored row (last write wins).
-    Among updates tied on time the greatest payload wins. Updates fold map-side,
-    so a hot key costs one row per partition before the shuffle.
+    Among updates tied on time the greatest payload wins.
     """
-    folded = updates.filter(F.col(key).isNotNull() & F.col(ts).isNotNull()
-                            & F.col(payload).isNotNull()) \
-        .groupBy(key).agg(F.max(F.struct(F.col(ts), F.col(payload))).alias("_w"))
-    u = folded.select(F.col(key), F.col("_w").getField(ts).alias(target_ts),
-                      F.col("_w").getField(payload).alias(target_payload),
+    usable = updates.filter(F.col(key).isNotNull() & F.col(ts).isNotNull() & F.col(payload).isNotNull())
+    newest = latest_per_key(usable.select(key, ts, payload), key, ts)
+    return replace_payloads(target, newest, key, payload, ts, target_payload, target_ts)
+
+
+def replace_payloads(target: DataFrame, newest: DataFrame, key: str = "cell",
+                     payload: str = "payload", ts: str = "fetched_at",
+                     target_payload: str = "weather", target_ts: str = "last_updated") -> DataFrame:
+    """:func:`upsert_payloads` for updates that hold each key once, with its time and payload."""
+    u = newest.select(F.col(key), F.col(ts).alias(target_ts), F.col(payload).alias(target_payload),
                       F.lit(True).alias("_in")).alias("u")
     t = target.select(key, target_ts, target_payload).alias("t")
     joined = t.join(u, F.col(f"t.{key}") == F.col(f"u.{key}"), "full_outer") \

@@ -17,8 +17,8 @@ from pyspark.sql import types as T
 from skyweave import schemas
 from skyweave.functions.columns import (
     is_valid_json,
-    label_hits,
-    temp_kelvin,
+    payload_attributes,
+    read_payload,
     ts_lit,
     utc_date,
     utc_date_text,
@@ -48,13 +48,14 @@ from skyweave.operators.joins import (
 )
 from skyweave.operators.latest import latest_per_key, latest_snapshots, one_per_key
 from skyweave.operators.maintenance import expire_rows
-from skyweave.operators.merge import new_keys_only, seed_cells, upsert_cities, upsert_hits, \
-    upsert_payloads
+from skyweave.operators.merge import new_keys_only, replace_payloads, seed_cells, upsert_cities, \
+    upsert_hits
 from skyweave.operators.traffic import daily_weather
-from skyweave.sinks.store import PartitionedTable, TableStore
+from skyweave.session import run_folder
+from skyweave.sinks.store import GrowingTable, PartitionedTable, TableStore
 from skyweave.operators.reports import condition_counts, temperature_histogram
 from skyweave.sinks.writers import counted_write, write_partitioned
-from skyweave.sources.readers import read_json_array, read_latest_export
+from skyweave.sources import read_json_array, read_latest_export
 
 STATE_KEY = ["icao24", "ts"]
 HIT_KEY = ["icao24", "ts", "cell"]
@@ -66,9 +67,10 @@ def with_partition_text(df: DataFrame, ts_col: str) -> DataFrame:
 
 
 def weather_attributes(hits: DataFrame, payload: str = "weather") -> DataFrame:
-    """Fill typed ``weather_kind`` and ``weather_temp_k`` from the payload."""
-    return hits.withColumn("weather_kind", label_hits(payload)) \
-        .withColumn("weather_temp_k", temp_kelvin(payload))
+    """Fill typed ``weather_kind`` and ``weather_temp_k`` from the payload, which is read once."""
+    kind, temp = payload_attributes("_read")
+    return hits.withColumn("_read", read_payload(payload)).withColumn("weather_kind", kind) \
+        .withColumn("weather_temp_k", temp).drop("_read")
 
 
 # --- cities and cells -------------------------------------------------------------------------
@@ -117,8 +119,12 @@ def sync_latest_weather(raw: DataFrame, latest: DataFrame, as_of: datetime) -> D
     """
     newest = latest_per_key(raw.select("cell", "fetched_at", "payload"), "cell", "fetched_at",
                             keys=latest)
-    updates = payload_updates(newest, as_of).filter(is_valid_json("payload"))
-    return upsert_payloads(latest, updates)
+    return replace_payloads(latest, payload_updates(newest, as_of).filter(is_valid_json("payload")))
+
+
+def raw_weather(store: TableStore, stored: DataFrame) -> GrowingTable:
+    """The raw weather table: the stored observations and those that refreshes appended in ``store``."""
+    return GrowingTable(store, "weather_raw_appended", stored)
 
 
 def drain_stale_weather(latest: DataFrame, raw: DataFrame, feed: DataFrame, as_of: datetime,
@@ -127,27 +133,21 @@ def drain_stale_weather(latest: DataFrame, raw: DataFrame, feed: DataFrame, as_o
                         grid: HexGrid = DEFAULT_GRID) -> tuple[DataFrame, int]:
     """Refresh and sync stale cells round after round at one run time.
 
-    ``raw`` is the raw table as it stood; the rows this run appends are kept in the
-    store's ``weather_raw_appended`` table, and the budget counts both, so the raw
-    table is never copied. Each round's rows are appended and the latest table
-    rewritten, so every round starts from stored tables and the plan's lineage stays
-    short. Stops after a round that appends nothing (budget spent, queue empty or
+    ``raw`` is the stored raw table; each round's rows are appended to it (see
+    :func:`raw_weather`), count towards the budget, and go into the rewritten latest
+    table, so every round starts from stored tables and the plan's lineage stays short. Stops after a round that appends nothing (budget spent, queue empty or
     no answers left). Every appending round spends at least one fetch of the day's
     ``limit``, so there are at most ``limit`` such rounds. Returns the final latest
     table and the number of rounds that appended rows.
     """
-    current = store.replace("weather_latest", latest)
-    rounds = 0
+    current, table, rounds = store.replace("weather_latest", latest), raw_weather(store, raw), 0
     while True:
-        used = raw.select("fetched_at")
-        if store.has("weather_raw_appended"):
-            used = used.unionByName(store.read("weather_raw_appended").select("fetched_at"))
-        plan = refresh_queue(current, used, as_of, max_age, batch, limit)
+        plan = refresh_queue(current, table.read(), as_of, max_age, batch, limit)
         rows = store.replace("weather_round", observe_cells(plan, feed, as_of, grid=grid))
         if rows.isEmpty():
             break
-        store.append("weather_raw_appended", rows)
-        current = store.replace("weather_latest", upsert_payloads(current, rows))
+        table.append(rows)
+        current = store.replace("weather_latest", replace_payloads(current, rows))
         rounds += 1
     return current, rounds
 
@@ -169,9 +169,9 @@ def refresh_active_cells(states: DataFrame, latest: DataFrame, feed: DataFrame,
                              .withColumn("units", F.lit(None).cast("string"))
                              .withColumn("source", F.lit(None).cast("string")))
     history_rows = raw_rows.select("cell", "fetched_at", F.col("payload").alias("weather"))
-    store.replace("weather_latest", upsert_payloads(latest, raw_rows))
+    store.replace("weather_latest", replace_payloads(latest, raw_rows))
     store.append("weather_history", history_rows)
-    store.append("weather_raw", raw_rows)
+    raw_weather(store, feed).append(raw_rows)
     if raw_export is not None:
         write_partitioned(with_partition_text(raw_rows, "fetched_at"), raw_export, ["dt", "hour"])
     return history_rows
@@ -246,24 +246,41 @@ def hits_table(store: TableStore) -> PartitionedTable:
     return PartitionedTable(store.spark, f"{store.root}/hits_by_day", HITS_BY_DAY, ["dt"], store)
 
 
+def _on_days(rows: DataFrame, days: list[str]) -> DataFrame:
+    """Rows whose ``ts`` falls on these UTC dates; the range they span reaches the scan as a filter."""
+    first, last = (datetime.fromisoformat(day) for day in (min(days), max(days)))
+    spanned = rows.filter((F.col("ts") >= ts_lit(first)) & (F.col("ts") < ts_lit(last + timedelta(days=1))))
+    return spanned.filter(utc_date_text("ts").isin(days))
+
+
+def read_hits(store: TableStore, existing: DataFrame | None = None) -> DataFrame:
+    """All hits: the store's days, and those of ``existing`` that no merge has touched yet."""
+    table = hits_table(store)
+    stored = table.read().drop("dt")
+    if existing is None:
+        return stored
+    untouched = F.col("ts").isNull() | ~utc_date_text("ts").isin(list(table.stored_values()))
+    return stored.unionByName(existing.filter(untouched))
+
+
 def merge_hits(store: TableStore, new_hits: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """Upsert hits into the date-partitioned hits table, rewriting only touched dates.
 
-    ``existing`` seeds the table the first time. Only the updates' dates are read
-    from the table (partition pruning), merged and written back. ``new_hits``
-    should be stored rows, as it is read twice. Returns the merged rows of those
-    dates.
+    ``existing`` holds hits from before there was such a table; a date is taken from it
+    when a merge first touches that date, and no other date is read. :func:`read_hits`
+    gives both. ``new_hits`` should be stored rows, as it is read twice. Returns the
+    merged rows of the touched dates.
     """
     table = hits_table(store)
-    if not table.exists():
-        seed = existing if existing is not None else store.spark.createDataFrame([], schemas.FLIGHT_HITS)
-        table.write_all(seed.withColumn("dt", utc_date_text("ts")))
     updates = weather_attributes(new_hits).select(*schemas.column_names(schemas.FLIGHT_HITS)) \
         .withColumn("dt", utc_date_text("ts"))
     days = [r["dt"] for r in updates.select("dt").distinct().collect()]
     if not days:
         return updates
     target = table.read().filter(F.col("dt").isin(days)).drop("dt")
+    unseen = [day for day in days if day not in table.stored_values()]
+    if existing is not None and unseen:
+        target = target.unionByName(_on_days(existing, unseen))
     merged = upsert_hits(target, updates.drop("dt")).withColumn("dt", utc_date_text("ts"))
     return table.overwrite_partitions(merged, "hits_merged")
 
@@ -333,7 +350,7 @@ def summarise_daily_weather(raw: DataFrame, as_of: datetime, store: TableStore,
 
 # --- landing and loading ----------------------------------------------------------------------
 
-RESPONSE_BODY = "time bigint, states array<array<string>>"
+RESPONSE = "bbox_id string, fetched long, body struct<time: bigint, states: array<array<string>>>"
 
 
 def land_state_snapshots(responses: DataFrame, tiles: DataFrame, store: TableStore,
@@ -341,14 +358,20 @@ def land_state_snapshots(responses: DataFrame, tiles: DataFrame, store: TableSto
     """Store landed aircraft responses of the first ``max_tiles`` boxes as raw snapshots.
 
     ``responses`` holds ``bbox_id``, ``fetched_at`` and the response ``body`` text.
-    Failed responses (body not valid JSON) and other boxes store nothing. Returns the
+    Failed responses (body not valid JSON) and other boxes store nothing. The valid
+    ones are written as JSON lines and read from there, since only the file reader
+    keeps numbers as they were written (``35.10`` stays ``35.10``). Returns the
     stored rows and the aircraft count of each stored snapshot.
     """
     polled = responses.join(F.broadcast(first_tiles(tiles, max_tiles).select("bbox_id")),
                             "bbox_id", "left_semi")
-    ok = polled.filter(is_valid_json("body")).withColumn("_b", F.from_json("body", RESPONSE_BODY))
-    rows = ok.select("bbox_id", "fetched_at", F.col("_b.time").alias("time"),
-                     F.col("_b.states").alias("states"))
+    envelope = F.to_json(F.struct("bbox_id", F.unix_micros("fetched_at").alias("fetched")))
+    # In valid JSON line breaks stand only between values.
+    line = F.concat(F.rtrim(envelope, F.lit("}")), F.lit(',"body":'), F.translate("body", "\r\n", "  "), F.lit("}"))
+    landed = f"{run_folder(store.spark, 'responses')}/lines"
+    polled.filter(is_valid_json("body")).select(line).write.text(landed)
+    rows = store.spark.read.schema(RESPONSE).json(landed).select(
+        "bbox_id", F.timestamp_micros("fetched").alias("fetched_at"), "body.time", "body.states")
     stored = store.replace("snapshots_batch", rows)
     store.append("snapshots_raw", stored)
     return stored, aircraft_per_snapshot(stored)

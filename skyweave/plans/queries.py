@@ -775,11 +775,9 @@ def refresh_stale_weather(spark: SparkSession, tables_dir: str, as_of: datetime
     """Stale cells within the daily budget, each with one landed observation appended as raw."""
     raw = _t(spark, tables_dir, "weather_obs")
     rows = E.refresh_stale_weather(_t(spark, tables_dir, "cell_weather"), raw, raw, as_of)
-    # The stored raw table is the input folder's; this run's rows go to a table of
-    # appended rows, so the raw table is never copied.
     store = _store(spark, "refresh_stale_weather")
     written = store.replace("refresh_batch", rows)
-    store.append("weather_raw_appended", written)
+    E.raw_weather(store, raw).append(written)
     return written
 
 

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyweave import schemas
-from skyweave.functions.columns import utc_date_text
 from skyweave.operators.merge import new_keys_only
 from skyweave.plans import jobs as E
 from skyweave.sinks.store import TableStore
@@ -73,8 +72,7 @@ def ensure_tables(store: TableStore, inputs: FlowInputs | None = None) -> None:
             ensure_columns(store, name, schema)
     hits = E.hits_table(store)
     if not hits.exists():
-        start = spark.createDataFrame([], schemas.FLIGHT_HITS) if inputs is None else inputs.hits
-        hits.write_all(start.withColumn("dt", utc_date_text("ts")))
+        hits.write_all(spark.createDataFrame([], E.HITS_BY_DAY))
 
 
 def full_refresh(spark: SparkSession, inputs: FlowInputs, root: str, as_of: datetime,
@@ -124,7 +122,7 @@ def full_refresh(spark: SparkSession, inputs: FlowInputs, root: str, as_of: date
         E.load_recent_states(store.read("snapshots_raw"), as_of, store, export=export)
 
     def hits() -> None:
-        E.build_snapshot_hits(inputs.keyed_snapshots, store.read("weather_latest"), as_of, store)
+        E.build_snapshot_hits(inputs.keyed_snapshots, store.read("weather_latest"), as_of, store, existing=inputs.hits)
 
     for name, run in [("city_cells", city_cells), ("refresh_weather", refresh),
                       ("sync_weather", sync), ("expire_weather", retention),
@@ -133,5 +131,5 @@ def full_refresh(spark: SparkSession, inputs: FlowInputs, root: str, as_of: date
         step(name, run)
     for name in FLOW_TABLES:
         summary.append(("full_refresh", name, store.read(name).count()))
-    summary.append(("full_refresh", "hits", E.hits_table(store).read().count()))
+    summary.append(("full_refresh", "hits", E.read_hits(store, inputs.hits).count()))
     return spark.createDataFrame(summary, STEP_SUMMARY)

@@ -68,6 +68,22 @@ class TableStore:
         writer.parquet(path)
 
 
+class GrowingTable:
+    """A stored table and the rows appended to it, read as one.
+
+    The stored part stays where it is; ``store`` holds only what came later, as table ``name``.
+    """
+
+    def __init__(self, store: TableStore, name: str, stored: DataFrame):
+        self.store, self.name, self.stored = store, name, stored
+
+    def read(self) -> DataFrame:
+        return self.stored.unionByName(self.store.read(self.name, self.stored.schema))
+
+    def append(self, rows: DataFrame) -> None:
+        self.store.append(self.name, rows.select(*self.stored.columns))
+
+
 class PartitionedTable:
     """A Parquet table partitioned by date-like columns, merged one partition at a time.
 
@@ -95,6 +111,11 @@ class PartitionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path)
 
+    def stored_values(self) -> set[str]:
+        """Values of the first partition column that have a folder."""
+        prefix = f"{self.partition_by[0]}="
+        return {d[len(prefix):] for d in child_dirs(self.spark, self.path) if d.startswith(prefix)}
+
     def write_all(self, df: DataFrame) -> None:
         """Replace the whole table (used once, to create it)."""
         df.select(*self.schema.fieldNames()).write.mode("overwrite") \

@@ -7,32 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyweave import schemas
-from skyweave.functions.columns import parse_json_strict
 from skyweave.sources.fs import child_dirs
 
 
-def read_json_array(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
-    """Rows from files that each hold one top-level JSON array; ``.gz`` files are decompressed.
-
-    Each file is one text value (a gzip stream cannot be split, so files are the
-    unit of parallelism). Non-object elements are skipped; fields absent from an
-    object are NULL and unknown fields are ignored. A file whose top level is not
-    an array fails the job.
-    """
-    paths = path if isinstance(path, list) else [path]
-    files = spark.read.option("recursiveFileLookup", "true").text(paths, wholetext=True)
-    doc = parse_json_strict(F.col("value"))
-    kind = F.schema_of_variant(doc)
-    checked = files.select(
-        F.when(kind.startswith("ARRAY"), doc)
-        .otherwise(F.raise_error(F.concat(F.lit("not a top-level JSON array: "),
-                                          F.input_file_name()))).alias("doc"))
-    elems = checked.select(F.explode(F.variant_get(F.col("doc"), "$", "array<variant>")).alias("e"))
-    objects = elems.filter(F.schema_of_variant(F.col("e")).startswith("OBJECT"))
-    return objects.select(F.try_variant_get(F.col("e"), "$", schema.simpleString()).alias("r")) \
-        .select(*[F.col("r").getField(f.name).alias(f.name) for f in schema.fields])
-
-
 def read_snapshots(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """Landed aircraft responses as JSON lines with an explicit schema.
 

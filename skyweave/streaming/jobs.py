@@ -23,7 +23,7 @@ from skyweave.functions.grid import DEFAULT_GRID, HexGrid
 from skyweave.operators.flatten import explode_state_vectors, states_with_cells
 from skyweave.operators.joins import nearest_asof_join
 from skyweave.operators.latest import latest_per_key, one_per_key
-from skyweave.operators.merge import new_keys_only, upsert_payloads
+from skyweave.operators.merge import new_keys_only, replace_payloads
 from skyweave.sinks.store import PartitionedTable, TableStore
 
 STATE_KEY = ["icao24", "ts"]
@@ -132,7 +132,7 @@ def stream_latest_weather(spark: SparkSession, raw: DataFrame, start: DataFrame,
         updates = newest.filter(F.col("payload").isNotNull() & is_valid_json("payload")) \
             .select("cell", F.coalesce(F.col("fetched_at"), ts_lit(as_of)).alias("fetched_at"),
                     "payload")
-        store.replace("weather_latest", upsert_payloads(known, updates))
+        store.replace("weather_latest", replace_payloads(known, updates))
 
     _run(raw, f"{root}/checkpoint", handle, "latest_weather")
     return store.read("weather_latest")

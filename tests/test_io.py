@@ -1,6 +1,7 @@
 """Sources and sinks: JSON arrays, landed responses, exports, partitioned writes, the store."""
 
 import gzip
+import json
 import os
 from datetime import datetime, timedelta, timezone
 
@@ -8,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from skyweave import schemas
+from skyweave import sources as S
 from skyweave.plans import jobs as E
 from skyweave.sinks import exports as X
 from skyweave.sinks import writers as W
 from skyweave.sinks.store import TableStore
-from skyweave.sources import readers as S
 
 AS_OF = datetime(2026, 2, 10, tzinfo=timezone.utc)
 
@@ -34,8 +35,24 @@ def test_json_array_plain_and_gzip(spark, tmp_root):
     assert (three.coord.lat, three.coord.lon, three.name) == (1.5, 2.0, None)
 
 
+def test_json_array_elements_are_read_one_by_one(spark, tmp_root):
+    # Made up for the test: repeated keys, and marks inside texts.
+    names = ["a, b", 'x"]}, {"id": 9', "back\\slash\\", "line\nbreak", "é"] * 40
+    elements = [json.dumps({"id": k, "name": name, "coord": {"lat": k, "lon": 0.5}}) for k, name in enumerate(names)]
+    text = "\n [ " + " ,\n".join(['{"id":1,"name":"a","name":"b"}', "[1, [2, 3]]", *elements, '"last, one"']) + "\n]\n"
+    write(f"{tmp_root}/in/a.json", text)
+    write(f"{tmp_root}/in/b.json", " [ ] ")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        got = S.read_json_array(spark, f"{tmp_root}/in", schemas.CITY_DOCS).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((r.id, r.name) for r in got) == sorted([(1, "b"), *enumerate(names)])
+
+
 # Files that are not one top-level array, made up for the test.
-@pytest.mark.parametrize("text", ['{"id": 1}', '[{"id": 1}] trailing', "[{"])
+@pytest.mark.parametrize("text", ['{"id": 1}', '[{"id": 1}] trailing', "[{", '[{"id": 1}', "[1, 2], 3", "[1] [2]", '[{"id": 1,}]', "7"])
 def test_json_array_rejects_other_top_levels(spark, tmp_root, text):
     write(f"{tmp_root}/bad/a.json", text)
     with pytest.raises(Exception):
@@ -57,8 +74,8 @@ def test_failed_ingest_keeps_previous_collection(spark, tmp_root):
 def test_snapshot_lines_keep_element_text(spark, tmp_root):
     write(f"{tmp_root}/snaps/a.json",
           '{"bbox_id": "W1", "fetched_at": "2025-10-03T20:02:21.370Z", "time": 1759521738, '
-          '"states": [["ad5623", "AAL1133 ", "United States", 1759521737, 1759521737, -118.9784, 34.9973, '
-          '10668, false, 264.39, 115.47, 0, null, 10995.66]]}\n{"bbox_id": "W2", "states": null}\n')
+          '"states": [["abc123", "TEST01 ", "Nowhere", 1759521700, 1759521701, -118.9784, 34.9973, '
+          '10668, false, 250.5, 115.25, 0, null, 10995.5]]}\n{"bbox_id": "W2", "states": null}\n')
     got = S.read_snapshots(spark, f"{tmp_root}/snaps").orderBy("bbox_id").collect()
     assert got[0].states[0][5:9] == ["-118.9784", "34.9973", "10668", "false"]
     assert got[0].states[0][12] is None and got[1].states is None and got[1].time is None
@@ -77,6 +94,18 @@ def test_landing_skips_failed_responses_and_other_boxes(spark, tmp_root):
     assert sorted(r.aircraft for r in counts.collect()) == [0, 2]
 
 
+def test_landing_keeps_numbers_as_written(spark, tmp_root):
+    tiles = spark.createDataFrame([(0, "W1", 32.0, -125.0, 42.0, -114.0)], schemas.TILE_BOXES)
+    # A response made up for the test, with line breaks between its values.
+    body = '{"time": 5,\n "states": [["a}", "b \\"c\\"", 35.10, 0.00001234, 1e5, true, null]]}\r\n'
+    fetched = AS_OF + timedelta(microseconds=123456)
+    stored, _ = E.land_state_snapshots(spark.createDataFrame([("W1", fetched, body)], "bbox_id string, fetched_at timestamp, body string"),
+                                       tiles, TableStore(spark, tmp_root))
+    row = stored.first()
+    assert (row.bbox_id, row.fetched_at.microsecond, row.time) == ("W1", 123456, 5)
+    assert row.states == [["a}", 'b "c"', "35.10", "0.00001234", "1e5", "true", None]]
+
+
 def test_recent_hits_go_to_each_rows_hour(spark, tmp_root):
     t1, t2 = AS_OF - timedelta(minutes=10), AS_OF + timedelta(minutes=10)
     hits = spark.createDataFrame([("a", None, t1, 0.0, 0.0, "c", t1, "{}", None, None),

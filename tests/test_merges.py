@@ -81,7 +81,7 @@ def test_hits_merge_rewrites_only_touched_days(spark, tmp_root):
     old = spark.createDataFrame([("a", "A", day1, 1.0, 2.0, "c", day1, '{"x":1}', None, None),
                                  ("b", "B", day2, 1.0, 2.0, "c", day2, '{"x":2}', None, None)],
                                 schemas.FLIGHT_HITS)
-    E.merge_hits(store, old.limit(0), existing=old)
+    E.merge_hits(store, old)
     folder = f"{tmp_root}/hits_by_day/dt={day1.date()}"
     before = sorted(os.listdir(folder))
     update = spark.createDataFrame([("b", None, day2, 1.0, 2.0, "c", day2 + timedelta(minutes=5),
@@ -91,3 +91,24 @@ def test_hits_merge_rewrites_only_touched_days(spark, tmp_root):
     assert sorted(os.listdir(folder)) == before
     got = {r.icao24: (r.callsign, r.weather_kind) for r in E.hits_table(store).read().collect()}
     assert got == {"a": ("A", None), "b": ("B", "Rain")}
+
+
+def test_hits_from_before_are_read_by_touched_day(spark, tmp_root):
+    from datetime import timedelta
+
+    from skyweave.plans import jobs as E
+    from skyweave.sinks.store import TableStore
+
+    store, day1, day2 = TableStore(spark, tmp_root), T - timedelta(days=3), T
+    before = spark.createDataFrame([("a", "A", day1, 1.0, 2.0, "c", day1, "{}", "Snow", None), ("b", "B", day2, 1.0, 2.0, "c", day2, "{}", None, None),
+                                    ("d", "D", day2, 1.0, 2.0, "c", day2, "{}", None, None)], schemas.FLIGHT_HITS)
+    before.write.parquet(f"{tmp_root}/before")
+    existing = spark.read.parquet(f"{tmp_root}/before")
+    update = spark.createDataFrame([("b", None, day2, 1.0, 2.0, "c", T2, '{"weather":[{"main":"Rain"}]}', None, None)], schemas.FLIGHT_HITS)
+    E.merge_hits(store, update, existing)
+    E.merge_hits(store, update, existing)
+    assert E.hits_table(store).stored_values() == {str(day2.date())}
+    assert {r.icao24: (r.callsign, r.weather_kind) for r in E.read_hits(store, existing).collect()} == {
+        "a": ("A", "Snow"), "b": ("B", "Rain"), "d": ("D", None)}
+    scan = E._on_days(existing, [str(day2.date())])._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(ts" in scan and "LessThan(ts" in scan

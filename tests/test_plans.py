@@ -49,3 +49,9 @@ def test_hits_merge_is_one_aggregation(spark, sf001):
 def test_feed_is_restricted_before_newest_rows_are_found(spark, sf001):
     text = plan(Q.observe_cells(spark, sf001))
     assert 0 <= text.index("SortAggregate(key=[cell") < text.index("LeftSemi")
+
+
+def test_newest_rows_are_found_without_sorting_payloads(spark, sf001):
+    for query in (Q.latest_per_key, Q.latest_snapshots):
+        text = plan(query(spark, sf001))
+        assert "SortAggregate" not in text and "LeftSemi" in text

@@ -78,6 +78,19 @@ def test_drain_stops_when_nothing_is_left(spark, tmp_root):
     assert rounds == 2
 
 
+def test_sync_after_a_refresh_shows_the_new_weather(spark, tmp_root):
+    store = TableStore(spark, tmp_root)
+    start = latest(spark, [("6_1_1", None, None), ("6_2_2", AS_OF - timedelta(days=2), "old")])
+    stored = raw(spark, [("6_2_2", 0.0, 0.0, None, None, AS_OF - timedelta(days=2), "old")])
+    # A landed response made up for the test.
+    feed = raw(spark, [("6_1_1", 0.0, 0.0, None, None, AS_OF - timedelta(minutes=1), '{"x":1}')])
+    table = E.raw_weather(store, stored)
+    table.append(E.refresh_stale_weather(start, table.read(), feed, AS_OF))
+    assert table.read().count() == 2 and A.budget_left(table.read(), AS_OF) == 899
+    synced = {r.cell: r.weather for r in E.sync_latest_weather(E.raw_weather(store, stored).read(), start, AS_OF).collect()}
+    assert synced == {"6_1_1": '{"x":1}', "6_2_2": "old"}
+
+
 def test_tables_gain_missing_columns_once(spark, tmp_root):
     from skyweave.plans.refresh import ensure_columns
 
