@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyweave.functions.columns import (
@@ -78,13 +78,26 @@ def flight_legs(states: DataFrame, history: DataFrame, gap: timedelta = timedelt
     seen = states.select("icao24", "ts", "cell", clean_callsign("callsign").alias("callsign")).distinct()
     met = with_nearest_label(states.select("icao24", "ts", "cell").distinct(), history)
     rows = seen.unionByName(met.select("icao24", "ts", "label"), allowMissingColumns=True)
-    in_time = Window.partitionBy("icao24").orderBy("ts")
-    pause = F.unix_micros("ts") - F.unix_micros(F.lag("ts").over(in_time))
-    begins = F.when(pause.isNull() | (pause > gap // timedelta(microseconds=1)), F.col("ts"))
-    return rows.withColumn("begins", begins).withColumn("start_ts", F.max("begins").over(in_time)).groupBy(
+
+    def leg_start(first: str, last: str, *within: str) -> Column:
+        """When the leg of a row began: at its own `first` time or that of an earlier row."""
+        in_time = Window.partitionBy("icao24", *within).orderBy(first)
+        pause = F.unix_micros(first) - F.unix_micros(F.lag(last).over(in_time))
+        return F.when(pause.isNull() | (pause > gap // timedelta(microseconds=1)), F.col(first))
+
+    def running(column: str, first: str, *within: str) -> Column:
+        return F.max(column).over(Window.partitionBy("icao24", *within).orderBy(first))
+
+    # Legs of one UTC day each, then those joined that go on over midnight.
+    daily = rows.withColumn("day", utc_date("ts")).withColumn("begins", leg_start("ts", "ts", "day")) \
+        .withColumn("part_ts", running("begins", "ts", "day")).groupBy("icao24", "day", "part_ts").agg(
+        F.max("ts").alias("part_end"), F.count_distinct("ts").alias("polls"), F.collect_set("cell").alias("cells"),
+        F.max("callsign").alias("callsign"), F.collect_set("label").alias("labels"))
+    return daily.withColumn("begins", leg_start("part_ts", "part_end")).withColumn("start_ts", running("begins", "part_ts")).groupBy(
         "icao24", "start_ts").agg(
-        F.max("ts").alias("end_ts"), F.count_distinct("ts").alias("polls"), F.count_distinct("cell").alias("cells"),
-        F.max("callsign").alias("callsign"), F.sort_array(F.collect_set("label")).alias("labels"))
+        F.max("part_end").alias("end_ts"), F.sum("polls").alias("polls"),
+        F.size(F.array_distinct(F.flatten(F.collect_list("cells")))).cast("long").alias("cells"), F.max("callsign").alias("callsign"),
+        F.sort_array(F.array_distinct(F.flatten(F.collect_list("labels")))).alias("labels"))
 
 
 def nearby_weather_hits(states: DataFrame, latest: DataFrame, as_of: datetime, reach: int = 5,

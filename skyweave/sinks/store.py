@@ -4,7 +4,9 @@ Spark cannot overwrite a Parquet path that the same plan reads, and a merge must
 read the table it replaces. Each replacement is therefore written to a new
 numbered version folder; readers take the newest version whose write completed
 (Spark's ``_SUCCESS`` marker), so a job killed mid-write leaves the previous
-version current. Appends go into the current version. Older versions are kept.
+version current. Appends go into the current version. A store keeps the newest two
+versions of those that it wrote itself, so a long run doesn't pile them up; versions
+of earlier runs are never removed.
 """
 
 from __future__ import annotations
@@ -14,13 +16,14 @@ from typing import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from skyweave.sources.fs import child_dirs, exists
+from skyweave.sources.fs import child_dirs, exists, remove
 
 
 class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: dict[str, list[str]] = {}
 
     def _versions(self, name: str) -> list[int]:
         """Numbers of all versions, finished or not."""
@@ -55,6 +58,10 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
+        made = self._made.setdefault(name, [])
+        made.append(path)
+        while len(made) > 2:
+            remove(self.spark, made.pop(0))
         return self.spark.read.schema(df.schema).parquet(path)
 
     def append(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> None:

@@ -23,7 +23,7 @@ from skyweave.functions.grid import DEFAULT_GRID, HexGrid
 from skyweave.operators.flatten import explode_state_vectors, states_with_cells
 from skyweave.operators.joins import nearest_asof_join
 from skyweave.operators.latest import latest_per_key, one_per_key
-from skyweave.operators.merge import new_keys_only, replace_payloads
+from skyweave.operators.merge import replace_payloads
 from skyweave.sinks.store import PartitionedTable, TableStore
 
 STATE_KEY = ["icao24", "ts"]
@@ -60,41 +60,24 @@ def stream_states_ingest(spark: SparkSession, snapshots: DataFrame, root: str,
     """Flatten arriving snapshots into the keyed states table, partitioned by dt and hour.
 
     Per batch: flatten and keep one row per (icao24, ts), the greatest by its other
-    columns. Keys not yet stored are appended (only the batch's dates are scanned,
-    by partition pruning); appends are atomic, so replaying a batch adds nothing.
-    When a batch brings a greater row for a stored key, the table is rewritten with
-    it, so the final table never depends on where batches or restarts fell.
-    Returns the final states table.
+    columns, together with the stored rows of the hours that the batch touches. Only
+    these hours are read and rewritten. The greatest row wins whatever the order of
+    arrival, so neither batch boundaries nor replays matter. Returns the final states table.
     """
     store = TableStore(spark, f"{root}/tables")
-    if not store.has("states"):
-        store.replace("states", spark.createDataFrame([], STATES_PARTITIONED), ["dt", "hour"])
+    states = PartitionedTable(spark, f"{root}/states", STATES_PARTITIONED, ["dt", "hour"], store)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         flat = states_with_cells(explode_state_vectors(batch.filter(F.col("time").isNotNull())), grid)
-        rows = one_per_key(flat, STATE_KEY).withColumn("dt", utc_date_text("ts")) \
-            .withColumn("hour", hour_text("ts"))
-        rows = store.replace("states_batch", rows)
-        days = [r["dt"] for r in rows.select("dt").distinct().collect()]
-        if not days:
+        rows = store.replace("states_batch", flat.withColumn("dt", utc_date_text("ts")).withColumn("hour", hour_text("ts")))
+        hours = [r["h"] for r in rows.select(F.concat("dt", "hour").alias("h")).distinct().collect()]
+        if not hours:
             return
-        table = store.read("states", STATES_PARTITIONED)
-        stored = table.filter(F.col("dt").isin(days))
-        others = [c for c in STATES_PARTITIONED.fieldNames() if c not in STATE_KEY]
-        new_row = F.struct(*[F.col(f"n.{c}") for c in others])
-        old_row = F.struct(*[F.col(f"o.{c}") for c in others])
-        greater = rows.alias("n").join(stored.alias("o"), STATE_KEY, "inner") \
-            .filter(new_row > old_row).select(*STATE_KEY)
-        if greater.isEmpty():
-            new = new_keys_only(rows, stored, STATE_KEY)
-            store.append("states", new.select(*STATES_PARTITIONED.fieldNames()), ["dt", "hour"])
-        else:
-            merged = one_per_key(table.unionByName(rows.select(*STATES_PARTITIONED.fieldNames())),
-                                 STATE_KEY)
-            store.replace("states", merged.select(*STATES_PARTITIONED.fieldNames()), ["dt", "hour"])
+        stored = states.read().filter(F.concat("dt", "hour").isin(hours))
+        states.overwrite_partitions(one_per_key(stored.unionByName(rows), STATE_KEY), "states_merged")
 
     _run(snapshots, f"{root}/checkpoint", handle, "states_ingest")
-    return store.read("states", STATES_PARTITIONED).select(*schemas.column_names(schemas.FLIGHT_STATES))
+    return states.read().select(*schemas.column_names(schemas.FLIGHT_STATES))
 
 
 # --- latest weather ---------------------------------------------------------------------------

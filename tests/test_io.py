@@ -163,6 +163,15 @@ def test_store_versions_and_appends(spark, tmp_root):
     assert store.read("missing", schemas.CELL_WEATHER).count() == 0
 
 
+def test_store_removes_only_versions_it_wrote_itself(spark, tmp_root):
+    earlier = TableStore(spark, tmp_root)
+    earlier.replace("t", spark.range(1))
+    store = TableStore(spark, tmp_root)
+    for size in range(2, 6):
+        assert store.replace("t", spark.range(size)).count() == size
+    assert sorted(os.listdir(f"{tmp_root}/t")) == ["v=00000001", "v=00000004", "v=00000005"]
+
+
 def test_tiles_edges_and_outside_points(spark):
     from skyweave.operators.geo import assign_tiles
 
