@@ -13,8 +13,11 @@ from skyweave.llm.queries import tokenizer_path
 from skyweave.llm.similar import similar_documents
 from skyweave.session import run_folder
 
-#: Benchmark items of fewer words are everyday phrases and don't condemn a document.
+#: Benchmark items of fewer words may be everyday phrases.
 LEAST_PHRASE = 8
+WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+#: They are if more than this share of the documents have them, and more than two.
+EVERYDAY = 0.001
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -49,10 +52,22 @@ def repeated_passages(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without a phrase of the benchmark; rows with one id stay or go together."""
-    benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = contaminated_documents(docs, benchmark).where(F.exists("spans", lambda s: s["end"] - s["start"] >= LEAST_PHRASE))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Documents without a phrase of the benchmark. Everyday phrases don't count.
+
+    Documents are told apart by their texts, since that is all that is judged.
+    """
+    digest, benchmark = F.md5("text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet")
+    items = benchmark.select(F.xxhash64("text").alias("item_id"), "text").distinct()
+    path = f"{run_folder(spark, 'contaminated')}/documents"
+    contaminated_documents(docs.select(digest.alias("digest"), "text"), items, doc_id="digest").where("spans is not null").select(
+        "doc_id", "spans", "items").write.parquet(path)
+    found = spark.read.parquet(path)
+    long = found.where(F.exists("spans", lambda s: s["end"] - s["start"] >= LEAST_PHRASE)).select("doc_id")
+    short = found.select("doc_id", F.explode("items").alias("item")).join(
+        items.where(F.size(F.regexp_extract_all("text", F.lit(f"({WORD})"))) < LEAST_PHRASE).select(F.col("item_id").cast("string").alias("item")), "item")
+    rare = short.groupBy("item").agg(F.count("*").alias("n")).where(F.col("n") <= max(2, int(EVERYDAY * docs.count()))).select("item")
+    condemned = long.union(short.join(rare, "item", "left_semi").select("doc_id")).distinct().withColumnRenamed("doc_id", "condemned text")
+    return docs.join(condemned, digest == F.col("`condemned text`"), "left_anti")
 
 
 def packing(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
