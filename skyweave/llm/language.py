@@ -9,7 +9,6 @@ to separate that language. If the second-best codeword is close, the text is amb
 from __future__ import annotations
 
 import itertools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -20,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from skyweave.llm.text import BYTES, LOWER, Texts, blocks
+from skyweave.session import run_folder
 
 FEATURES = 1 << 14
 #: Evidence of at most this many trigrams counts, since neighbouring ones aren't independent.
 EVIDENCE = 200
+#: Languages whose counts a task holds at once, 128 KB each.
+HELD = 64
 #: Texts under this score are ambiguous.
 CLEAR = 0.9
 
@@ -80,37 +82,63 @@ class LanguageModel:
         return distance.argmin(axis=1), 1 / likely.sum(axis=1)
 
 
-def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang", max_languages: int = 64) -> LanguageModel:
-    """Learn from every row that has a language; the `max_languages` most frequent ones are kept.
-
-    Tasks add up trigram counts of whole texts, so the driver gets at most `max_languages`
-    times `FEATURES` sums, whatever the number of documents.
+def _count_trigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Trigram counts by language, handed on whenever `HELD` languages have come up in a task."""
+    sums: dict[str, np.ndarray] = {}
+
+    def held() -> pa.RecordBatch:
+        names, features, counts = [], [], []
+        for name, own in sums.items():
+            features.append(np.flatnonzero(own))
+            counts.append(own[features[-1]])
+            names += [name] * len(features[-1])
+        whole = [np.concatenate([np.empty(0, np.int64), *parts]) for parts in (features, counts)]
+        return pa.record_batch([pa.array(names, pa.string()), *map(pa.array, whole)], ["lang", "feature", "n"])
+
+    for batch in batches:
+        for block in blocks(batch, 1):
+            features, per_text = trigrams(Texts(block.column(1)))
+            names = block.column(0).to_pylist()
+            number = {name: k for k, name in enumerate(dict.fromkeys(names))}
+            own = np.repeat(np.array([number[name] for name in names], np.int64), per_text)
+            for name, k in number.items():
+                found = np.bincount(features[own == k], minlength=FEATURES)
+                sums[name] = sums[name] + found if name in sums else found
+                if len(sums) == HELD:
+                    yield held()
+                    sums.clear()
+    yield held()
+
+
+def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang") -> LanguageModel:
+    """Learn every language from all rows that have one and a text with letters.
+
+    Trigrams are counted over whole texts and stored by language. The driver takes the
+    languages one after the other and adds each to the classifiers of its codeword's bits, so
+    it holds the names, the classifiers and one language's counts, not those of all.
     """
+    spark, path = docs.sparkSession, f"{run_folder(docs.sparkSession, 'languages')}/trigrams"
     rows = docs.select(F.col(f"`{lang}`").alias("lang"), F.col(f"`{text}`").alias("text")).where("lang is not null")
-    top = rows.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).collect()
-    languages = sorted(row["lang"] for row in top)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros((len(languages), FEATURES), np.int64)
-        number = {name: k for k, name in enumerate(languages)}
-        for batch in batches:
-            for block in blocks(batch, 1):
-                features, per_text = trigrams(Texts(block.column(1)))
-                own = np.array([number.get(name, -1) for name in block.column(0).to_pylist()])
-                own = np.repeat(own, per_text)
-                sums += np.bincount((own * FEATURES + features)[own >= 0], minlength=sums.size).reshape(sums.shape)
-        k, feature = np.nonzero(sums)
-        yield pa.record_batch([pa.array(k), pa.array(feature), pa.array(sums[k, feature])], ["k", "feature", "n"])
-
-    counts = np.full((len(languages), FEATURES), 0.5)
-    if languages:
-        for row in rows.mapInArrow(count, "k long, feature long, n long").groupBy("k", "feature").agg(F.sum("n").alias("n")).toLocalIterator():
-            counts[row["k"], row["feature"]] += row["n"]
-    share = counts / counts.sum(axis=1, keepdims=True)
+    counted = rows.mapInArrow(_count_trigrams, "lang string, feature long, n long").groupBy("lang", "feature").agg(F.sum("n").alias("n"))
+    counted.groupBy("lang").agg(F.collect_list("feature").alias("features"), F.collect_list("n").alias("counts")).write.parquet(path)
+    stored = spark.read.parquet(path)
+
+    def shares() -> Iterator[np.ndarray]:
+        for row in stored.sort("lang").toLocalIterator():
+            counts = np.full(FEATURES, 0.5)
+            counts[row["features"]] += row["counts"]
+            yield counts / counts.sum()
+
+    languages = [row["lang"] for row in stored.select("lang").sort("lang").collect()]
     codes = codewords(len(languages)) if len(languages) > 1 else np.ones((len(languages), 0), np.int8)
-    weights = np.array([np.log(share[bit > 0].mean(axis=0)) - np.log(share[bit < 0].mean(axis=0)) for bit in codes.T])
-    weights = weights.reshape(-1, FEATURES)
-    trust = np.maximum((share @ weights.T) * codes, 1e-6)
+    ones, zeros = np.zeros((codes.shape[1], FEATURES)), np.zeros((codes.shape[1], FEATURES))
+    for code, share in zip(codes, shares(), strict=True):
+        ones[code > 0] += share
+        zeros[code < 0] += share
+    weights = np.log(ones / (codes > 0).sum(axis=0)[:, None]) - np.log(zeros / (codes < 0).sum(axis=0)[:, None])
+    trust = np.ones(codes.shape)
+    for k, share in enumerate(shares()):
+        trust[k] = np.maximum((weights @ share) * codes[k], 1e-6)
     return LanguageModel(languages, codes, weights.astype(np.float32), trust / np.maximum(trust.sum(axis=1, keepdims=True), 1e-9))
 
 
@@ -126,7 +154,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text",
             texts = Texts(block.column(0))
             lettered = texts.counts(_ASCII_LETTER) > 0
             for k in np.flatnonzero(~lettered & (texts.counts(BYTES >= 0x80) > 0)):
-                lettered[k] = re.search(r"[^\W\d_]", block.column(0)[int(k)].as_py()) is not None
+                lettered[k] = any(map(str.isalpha, block.column(0)[int(k)].as_py()))
             if not model.languages:
                 lettered[:] = False
                 best, score = np.zeros(len(texts), int), np.zeros(len(texts))

@@ -95,19 +95,19 @@ def _member(data: memoryview, start: int) -> tuple[bytes, int]:
     return b"".join(parts), at - len(unpack.unused_data)
 
 
-def _parse(data: bytes | memoryview, start: int) -> tuple[dict, int]:
+def _parse(data: bytes, start: int) -> tuple[dict, int]:
     """The record at `start` and where it ends; ValueError if a check fails."""
-    head = bytes(data[start:start + 65536]).partition(_END)
-    if not head[0].startswith(_VERSION) or not head[1]:
+    closing = data.find(_END, start) if data.startswith(_VERSION, start) else -1
+    if closing < 0:
         raise ValueError("no record header")
-    lines = head[0].decode("utf-8", "replace").split("\r\n")[1:]
+    lines = data[start:closing].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {name.strip().lower(): value.strip() for name, _, value in (line.partition(":") for line in lines)}
     if not fields.get("content-length", "").isdecimal():
         raise ValueError("no content length")
-    begin = start + len(head[0]) + 4
+    begin = closing + 4
     end = begin + int(fields["content-length"])
-    block = bytes(data[begin:end])
-    if bytes(data[end:end + 4]) != _END:
+    block = data[begin:end]
+    if data[end:end + 4] != _END:
         raise ValueError("record doesn't end where it should")
     digest = fields.get("warc-block-digest", "")
     if digest.startswith("sha1:") and base64.b32encode(hashlib.sha1(block).digest()).decode() != digest[5:]:
@@ -122,15 +122,22 @@ def _parse(data: bytes | memoryview, start: int) -> tuple[dict, int]:
 
 
 def salvage(data: bytes) -> Iterator[dict]:
-    """Valid records of an archive in order, and between them the gaps, which have a `problem`."""
+    """Valid records of an archive in order, and between them the gaps, which have a `problem`.
+
+    A gzip member may hold several records; they and the gaps between them all have the
+    member's place. A member without a valid record is a gap itself.
+    """
     view, at, gap, problem = memoryview(data), 0, None, None
     while at < len(data):
         try:
             if data.startswith(_MEMBER, at):
                 content, end = _member(view, at)
-                found = _parse(content, 0)[0] if content else None
+                records = list(salvage(content))
+                if records and all("problem" in record for record in records):
+                    raise ValueError(records[0]["problem"])
             else:
-                found, end = _parse(view, at)
+                record, end = _parse(data, at)
+                records = [record]
         except (ValueError, zlib.error) as error:
             gap, problem = (at, str(error)) if gap is None else (gap, problem)
             places = [place for mark in (_MEMBER, _VERSION) if (place := data.find(mark, at + 1)) >= 0]
@@ -139,8 +146,8 @@ def salvage(data: bytes) -> Iterator[dict]:
         if gap is not None:
             yield {"start": gap, "size": at - gap, "problem": problem}
             gap = None
-        if found:
-            yield {"start": at, "size": end - at, **found}
+        for record in records:
+            yield {**record, "start": at, "size": end - at}
         at = end
     if gap is not None:
         yield {"start": gap, "size": at - gap, "problem": problem}

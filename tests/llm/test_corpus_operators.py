@@ -1,5 +1,6 @@
 """Each corpus operator against a plain version of what it computes, on small rows with odd ones."""
 
+import base64
 import gzip
 import hashlib
 import math
@@ -242,6 +243,26 @@ def test_texts_without_letters_have_no_language(spark):
     assert (found[1], found[2], found[3], found[4], found[5]) == ("en", "de", "und", "und", "und") and found[6] in ("de", "en")
 
 
+def test_many_languages_are_all_learned(spark):
+    """Each of these invented languages has its own syllables."""
+    draw = random.Random(11)
+    rows = []
+    for k in range(70):
+        syllables = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyzäöüñç", k=3)) for _ in range(12)]
+        rows += [(f"l{k:02}", " ".join("".join(draw.choices(syllables, k=2)) for _ in range(60))) for _ in range(4)]
+    docs = spark.createDataFrame(rows, "lang string, text string")
+    model = language.train_language_model(docs)
+    assert len(model.languages) == 70
+    found = language.identify_language(docs, model).collect()
+    assert sum(r.lang == r.prediction.lang for r in found) > 0.98 * len(found)
+
+
+def test_numbers_are_no_letters(spark):
+    docs = spark.createDataFrame([("½ ² Ⅷ", "en"), ("word", "en")], "text string, lang string")
+    found = language.identify_language(docs, language.train_language_model(docs)).collect()
+    assert [r.prediction.lang for r in found] == ["und", "en"]
+
+
 def test_url_rules(spark):
     pages = spark.createDataFrame([
         (1, "http://A.Example.net/en/x?y"), (2, "http://example.net"), (3, "https://net/"), (4, "http://badexample.com/de/"),
@@ -280,6 +301,21 @@ def test_archives_hold_all_pages(spark, tmp_root):
     assert found == {1: (9, "response", None), 3: (9, "revisit", 1), 2: (0, "response", None), 4: (0, "revisit", 2), 5: (12, "response", None)}
 
 
+def test_long_urls_are_archived(spark, tmp_root):
+    pages = spark.createDataFrame([(1, "http://a/" + "x" * 70_000, "one"), (2, "u", "two")], "page_id long, url string, html string")
+    found = {r.page_id: r.payload_digest for r in warc.archive_pages(pages, f"{tmp_root}/warc").collect()}
+    assert found == {k: base64.b32encode(hashlib.sha1(text).digest()).decode() for k, text in ((1, b"one"), (2, b"two"))}
+    assert warc.archive_pages(pages.where("false"), f"{tmp_root}/empty").count() == 0
+
+
+def test_archives_compressed_as_a_whole():
+    """The damage is made up: one record has a wrong byte."""
+    records = [warc._record({"id": str(k), "url": "u", "payload": b"text %d" % k, "bytes": 6, "digest": "", "first": None}, "now") for k in range(4)]
+    records[2] = records[2].replace(b"text 2", b"text ?")
+    found = list(warc.salvage(gzip.compress(b"".join(records))))
+    assert [f.get("payload") for f in found] == [b"text 0", b"text 1", None, b"text 3"] and "problem" in found[2]
+
+
 @pytest.mark.parametrize("compressed", [True, False])
 def test_damaged_archives_are_salvaged(compressed):
     """The damage is made up: one record is overwritten, one cut off."""
