@@ -133,7 +133,11 @@ LABEL_VARIANT = "weather array<struct<main variant>>"
 def label_text(payload: Column | str) -> Column:
     """``weather[0].main`` when it is a non-empty JSON string, else NULL."""
     payload = _col(payload)
-    parsed = F.when(is_valid_json(payload), F.from_json(payload, LABEL_VARIANT))
+    return first_label(F.when(is_valid_json(payload), F.from_json(payload, LABEL_VARIANT)))
+
+
+def first_label(parsed: Column) -> Column:
+    """:func:`label_text` of a payload read with ``weather[].main`` as a VARIANT."""
     main = F.get(parsed.getField("weather"), 0).getField("main")
     text = F.try_variant_get(main, "$", "string")
     is_text = F.schema_of_variant(main) == F.lit("STRING")
@@ -156,6 +160,10 @@ def temp_kelvin(payload: Column | str) -> Column:
 
 
 def _kelvin(parsed: Column) -> Column:
-    temp = parsed.getField("main").getField("temp")
-    is_number = F.schema_of_variant(temp).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
-    return F.when(is_number, F.try_variant_get(temp, "$", "double"))
+    return json_number(parsed.getField("main").getField("temp"))
+
+
+def json_number(value: Column) -> Column:
+    """A VARIANT as a double when it holds a JSON number, else NULL."""
+    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    return F.when(is_number, F.try_variant_get(value, "$", "double"))

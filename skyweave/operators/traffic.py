@@ -100,26 +100,35 @@ def flight_legs(states: DataFrame, history: DataFrame, gap: timedelta = timedelt
         F.sort_array(F.array_distinct(F.flatten(F.collect_list("labels")))).alias("labels"))
 
 
+def nearby_cells(cells: DataFrame, reach: int) -> DataFrame:
+    """For each `cell`, the cells `near` it with their distance in grid `steps`, at most `reach`; itself included.
+
+    Cell ids of another form are near themselves only.
+    """
+    q, r = (F.regexp_extract("cell", CELL_ID, part).cast("int") for part in (1, 2))
+    around = cells.where(F.col("cell").rlike(CELL_ID)).select(
+        "cell", q.alias("q"), r.alias("r"), F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("dq"))
+    around = around.withColumn("dr", F.explode(F.sequence(
+        F.greatest(F.lit(-reach), -reach - F.col("dq")), F.least(F.lit(reach), reach - F.col("dq")))))
+    own = cells.where(~F.col("cell").rlike(CELL_ID)).select("cell", F.col("cell").alias("near"), F.lit(0).alias("steps"))
+    return around.select(
+        "cell", F.concat(F.lit("6_"), F.col("q") + F.col("dq"), F.lit("_"), F.col("r") + F.col("dr")).alias("near"),
+        F.greatest(F.abs("dq"), F.abs("dr"), F.abs(F.col("dq") + F.col("dr"))).alias("steps")).unionByName(own)
+
+
 def nearby_weather_hits(states: DataFrame, latest: DataFrame, as_of: datetime, reach: int = 5,
                         lookback: timedelta = timedelta(hours=1), max_age: timedelta = timedelta(hours=1)) -> DataFrame:
     """Each recent state with the fresh weather the fewest grid steps away, at most `reach`.
 
     Every cell with fresh weather is offered to the cells around it, by id only, and each
-    cell keeps its nearest offer; among equally near ones the first id. Cell ids of another
-    form match only themselves. Repeated states give one row.
+    cell keeps its nearest offer; among equally near ones the first id. Repeated states
+    give one row.
     """
     fresh = fresh_weather(latest, as_of, max_age).where("weather is not null").select(
         F.col("cell").alias("weather_cell"), F.col("last_updated").alias("weather_ts"), "weather")
-    q, r = (F.regexp_extract("weather_cell", CELL_ID, part).cast("int") for part in (1, 2))
-    around = fresh.where(F.col("weather_cell").rlike(CELL_ID)).select(
-        "weather_cell", q.alias("q"), r.alias("r"), F.explode(F.sequence(F.lit(-reach), F.lit(reach))).alias("dq"))
-    around = around.withColumn("dr", F.explode(F.sequence(
-        F.greatest(F.lit(-reach), -reach - F.col("dq")), F.least(F.lit(reach), reach - F.col("dq")))))
-    offers = around.select(
-        F.concat(F.lit("6_"), F.col("q") + F.col("dq"), F.lit("_"), F.col("r") + F.col("dr")).alias("cell"),
-        F.greatest(F.abs("dq"), F.abs("dr"), F.abs(F.col("dq") + F.col("dr"))).alias("steps"), "weather_cell")
-    own = fresh.select(F.col("weather_cell").alias("cell"), F.lit(0).alias("steps"), "weather_cell")
-    nearest = offers.unionByName(own).groupBy("cell").agg(F.min(F.struct("steps", "weather_cell")).alias("n")).select("cell", "n.*")
+    offers = nearby_cells(fresh.select(F.col("weather_cell").alias("cell")), reach)
+    nearest = offers.groupBy(F.col("near").alias("cell")).agg(
+        F.min(F.struct("steps", F.col("cell").alias("weather_cell"))).alias("n")).select("cell", "n.*")
     recent = states.where((F.col("ts") >= ts_lit(as_of - lookback)) & F.col("cell").isNotNull())
     return recent.select("icao24", "ts", "cell").distinct().join(nearest, "cell").join(fresh, "weather_cell").select(
         "icao24", "ts", "cell", "steps", "weather_cell", "weather_ts", "weather")

@@ -30,6 +30,8 @@ from skyweave.operators.aggregates import (
     cell_assignment_stats,
     refresh_queue,
 )
+from skyweave.operators.conditions import KELVIN_OFFSET, unusable_reason
+from skyweave.operators.conditions import curate_weather as typed_conditions
 from skyweave.operators.flatten import (
     curate_cities,
     explode_state_records,
@@ -43,6 +45,7 @@ from skyweave.operators.flatten import (
 from skyweave.operators.geo import assign_cells, first_tiles
 from skyweave.operators.joins import (
     nearest_asof_join,
+    nearest_times,
     observe_cells,
     stale_active_cells,
 )
@@ -263,16 +266,18 @@ def read_hits(store: TableStore, existing: DataFrame | None = None) -> DataFrame
     return stored.unionByName(existing.filter(untouched))
 
 
-def merge_hits(store: TableStore, new_hits: DataFrame, existing: DataFrame | None = None) -> DataFrame:
+def merge_hits(store: TableStore, new_hits: DataFrame, existing: DataFrame | None = None,
+               typed: bool = False) -> DataFrame:
     """Upsert hits into the date-partitioned hits table, rewriting only touched dates.
 
     ``existing`` holds hits from before there was such a table; a date is taken from it
     when a merge first touches that date, and no other date is read. :func:`read_hits`
-    gives both. ``new_hits`` should be stored rows, as it is read twice. Returns the
-    merged rows of the touched dates.
+    gives both. ``new_hits`` should be stored rows, as it is read twice; ``typed`` says
+    that they have their weather attributes already. Returns the merged rows of the
+    touched dates.
     """
     table = hits_table(store)
-    updates = weather_attributes(new_hits).select(*schemas.column_names(schemas.FLIGHT_HITS)) \
+    updates = (new_hits if typed else weather_attributes(new_hits)).select(*schemas.column_names(schemas.FLIGHT_HITS)) \
         .withColumn("dt", utc_date_text("ts"))
     days = [r["dt"] for r in updates.select("dt").distinct().collect()]
     if not days:
@@ -312,12 +317,43 @@ def build_hourly_hits(states: DataFrame, history: DataFrame, as_of: datetime, st
                       export: str | None = None, existing: DataFrame | None = None) -> DataFrame:
     """Hourly as-of hits -> merged into the hits table -> hourly Parquet."""
     rows = store.replace("hourly_hits", hourly_hit_rows(states, history, as_of))
-    merge_hits(store, rows, existing)
+    merge_hits(store, rows, existing, typed=True)
     if export is not None:
         write_partitioned(with_partition_text(rows, "ts"), export, ["dt", "hour"])
     return rows
 
 
+def missed_hit_rows(states: DataFrame, history: DataFrame, raw: DataFrame,
+                    tolerance: timedelta = timedelta(minutes=15)) -> DataFrame:
+    """States without stored history near them, matched to the nearest raw observation instead."""
+    placed = states.filter(F.col("cell").isNotNull()).select("icao24", "callsign", "ts", "lat", "lon", "cell")
+    answered = nearest_times(placed.select(F.col("cell").alias("_k"), F.col("ts").alias("_t")),
+                             history.filter(F.col("cell").isNotNull()).select(F.col("cell").alias("_k"), F.col("fetched_at").alias("_t")),
+                             tolerance, bucket=2 * tolerance)
+    missed = placed.join(answered, (F.col("cell") == F.col("_k")) & (F.col("ts") == F.col("_t")), "left_anti")
+    seen = raw.filter(is_valid_json("payload")).select("cell", "fetched_at", F.col("payload").alias("weather"), "units")
+    hits = weather_attributes(nearest_asof_join(missed, seen, right_cols=("weather", "units"), tolerance=tolerance,
+                                                dedupe_on=["icao24", "ts"]))
+    kelvin = F.when(F.coalesce("units", F.lit("standard")) == "standard", F.col("weather_temp_k")) \
+        .when(F.col("units") == "metric", F.col("weather_temp_k") + KELVIN_OFFSET)
+    return hits.withColumn("weather_temp_k", kelvin).select(*schemas.column_names(schemas.FLIGHT_HITS))
+
+
+def recover_missed_hits(states: DataFrame, history: DataFrame, raw: DataFrame, store: TableStore,
+                        existing: DataFrame | None = None) -> DataFrame:
+    """Hits that the history doesn't give, found in the raw weather and merged into the hits table."""
+    rows = store.replace("missed_hits", missed_hit_rows(states, history, raw))
+    merge_hits(store, rows, existing, typed=True)
+    return rows
+
+
+def curate_weather(raw: DataFrame, store: TableStore) -> tuple[DataFrame, DataFrame]:
+    """Raw weather as a typed table, and the rows that can't be used in another, each with its reason."""
+    judged = raw.withColumn("reason", unusable_reason())
+    aside = store.replace("weather_quarantine", judged.filter(F.col("reason").isNotNull()))
+    return store.replace("weather_conditions", typed_conditions(judged.filter(F.col("reason").isNull()).drop("reason"))), aside
+
+
 # --- retention --------------------------------------------------------------------------------
 
 def expire_table(store: TableStore, name: str, df: DataFrame, ts_col: str, as_of: datetime,

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from skyweave import schemas
 from skyweave.functions import columns as C
 from skyweave.operators import aggregates as A
+from skyweave.operators import conditions as N
 from skyweave.operators import flatten as P
 from skyweave.operators import geo as G
 from skyweave.operators import joins as J
@@ -27,6 +28,7 @@ from skyweave.operators import maintenance as K
 from skyweave.operators import merge as M
 from skyweave.operators import reports as R
 from skyweave.operators import traffic as W
+from skyweave.plans import areas as Z
 from skyweave.plans import jobs as E
 from skyweave.plans.refresh import FlowInputs
 from skyweave.plans.refresh import full_refresh as run_flow
@@ -35,6 +37,7 @@ from skyweave.plans.reference_sql import (
     cell_sql,
     label_counts_sql,
     label_report_sql,
+    number_sql,
     pct_sql,
     temp_sql,
     valid_sql,
@@ -1223,3 +1226,140 @@ FROM newest GROUP BY day
 def stale_cell_backlog(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Cells due for a weather fetch at the end of each UTC day."""
     return W.stale_cell_backlog(_t(spark, tables_dir, "cell_weather"), _t(spark, tables_dir, "weather_obs"), as_of)
+
+
+# --- conditions -------------------------------------------------------------------------------
+
+CITY_CONDITIONS_SQL = f"""
+WITH c AS (SELECT city_id, name, state, coalesce(cell, {cell_sql('lat', 'lon')}) AS cell FROM city_rows),
+seen AS (SELECT cell, count(DISTINCT icao24) AS aircraft FROM flight_states
+         WHERE ts >= {AS_OF_SQL} - INTERVAL 60 MINUTE GROUP BY cell)
+SELECT city_id, name, state, c.cell, last_updated,
+       CASE WHEN json_valid(weather) AND json_type(json_extract(weather, '$.weather[0].main')) = 'VARCHAR'
+            THEN nullif(json_extract_string(weather, '$.weather[0].main'), '') END AS label,
+       {temp_sql('weather')} AS temp_k, coalesce(aircraft, 0) AS aircraft
+FROM c LEFT JOIN cell_weather w ON c.cell = w.cell LEFT JOIN seen ON c.cell = seen.cell
+"""
+
+
+def city_conditions(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Current weather and air traffic over every city."""
+    return N.city_conditions(_t(spark, tables_dir, "city_rows"), _t(spark, tables_dir, "cell_weather"),
+                             _t(spark, tables_dir, "flight_states"), as_of)
+
+
+CURATE_WEATHER_SQL = f"""
+SELECT cell, fetched_at,
+       CASE WHEN json_type(json_extract(payload, '$.weather[0].main')) = 'VARCHAR'
+            THEN nullif(json_extract_string(payload, '$.weather[0].main'), '') END AS label,
+       {temp_sql('payload')} + CASE WHEN units = 'metric' THEN 273.15 ELSE 0 END AS temp_k,
+       {', '.join(f"{number_sql('payload', path)} AS {name}" for name, path in N.MEASURES.items())}
+FROM (SELECT DISTINCT * FROM weather_obs
+      WHERE cell IS NOT NULL AND fetched_at IS NOT NULL AND coalesce(units, 'standard') IN ('standard', 'metric')
+        AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' ELSE false END)
+"""
+
+
+def curate_weather(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw weather as a typed table; rows that can't be used are stored apart with a reason."""
+    curated, _aside = E.curate_weather(_t(spark, tables_dir, "weather_obs"), _store(spark, "conditions"))
+    return curated
+
+
+WEATHER_TRAFFIC_EFFECT_SQL = f"""
+WITH h AS (SELECT cell, date_trunc('hour', fetched_at AT TIME ZONE 'UTC') AS hour, fetched_at, {label_report_sql('weather')} AS label
+           FROM cell_history WHERE cell IS NOT NULL),
+s AS (SELECT icao24, cell, date_trunc('hour', ts AT TIME ZONE 'UTC') AS hour, on_ground FROM flight_states),
+labels AS (SELECT cell, hour, label FROM (SELECT *, row_number() OVER (PARTITION BY cell, hour ORDER BY fetched_at DESC, label) AS rn FROM h)
+           WHERE rn = 1 AND hour IN (SELECT hour FROM s)),
+seen AS (SELECT cell, hour, count(DISTINCT icao24) AS aircraft FROM s WHERE NOT on_ground GROUP BY cell, hour),
+t AS (SELECT l.cell, label, coalesce(aircraft, 0) AS aircraft FROM labels l LEFT JOIN seen ON l.cell = seen.cell AND l.hour = seen.hour),
+clear AS (SELECT cell, avg(aircraft) AS clear FROM t WHERE label = 'Clear' GROUP BY cell)
+SELECT label, count(*) AS hours, count(clear) AS compared, avg(aircraft) FILTER (clear IS NOT NULL) AS traffic, avg(clear) AS clear_traffic
+FROM t LEFT JOIN clear ON t.cell = clear.cell GROUP BY label
+"""
+
+
+def weather_traffic_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether aircraft avoid bad weather: hourly traffic under each label beside clear hours of the same cells."""
+    return N.weather_traffic_effect(_t(spark, tables_dir, "flight_states"), _t(spark, tables_dir, "cell_history"))
+
+
+RECOVER_MISSED_HITS_SQL = f"""
+WITH missed AS (
+  SELECT icao24, ts, cell, arg_max(callsign, k) AS callsign, arg_max(lat, k) AS lat, arg_max(lon, k) AS lon
+  FROM (SELECT icao24, ts, cell, [callsign] AS callsign, [lat] AS lat, [lon] AS lon,
+               row_number() OVER (PARTITION BY icao24, ts, cell ORDER BY callsign DESC NULLS LAST, lat DESC NULLS LAST,
+                                                                        lon DESC NULLS LAST) * -1 AS k
+        FROM flight_states s WHERE cell IS NOT NULL AND NOT EXISTS (
+          SELECT 1 FROM cell_history h WHERE h.cell = s.cell
+            AND h.fetched_at BETWEEN s.ts - INTERVAL 15 MINUTE AND s.ts + INTERVAL 15 MINUTE))
+  GROUP BY icao24, ts, cell),
+m AS (SELECT s.*, o.fetched_at AS weather_ts, o.payload AS weather, o.units,
+             row_number() OVER (PARTITION BY icao24, ts, s.cell
+                                ORDER BY abs(epoch_us(o.fetched_at) - epoch_us(ts)), o.fetched_at, o.payload DESC, o.units DESC NULLS LAST) AS rn
+      FROM missed s JOIN weather_obs o ON o.cell = s.cell AND o.fetched_at BETWEEN ts - INTERVAL 15 MINUTE AND ts + INTERVAL 15 MINUTE
+      WHERE CASE WHEN json_valid(o.payload) THEN true ELSE false END)
+SELECT icao24, callsign[1] AS callsign, ts, lat[1] AS lat, lon[1] AS lon, cell, weather_ts, weather, {label_counts_sql('weather')} AS weather_kind,
+       CASE WHEN coalesce(units, 'standard') = 'standard' THEN {temp_sql('weather')}
+            WHEN units = 'metric' THEN {temp_sql('weather')} + 273.15 END AS weather_temp_k
+FROM m WHERE rn = 1
+"""
+
+
+def recover_missed_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits of states that the history has no weather for, found in the raw observations."""
+    return E.recover_missed_hits(_t(spark, tables_dir, "flight_states"), _t(spark, tables_dir, "cell_history"),
+                                 _t(spark, tables_dir, "weather_obs"), _store(spark, "missed_hits"), _t(spark, tables_dir, "flight_hits"))
+
+
+UPCOMING_WEATHER_SQL = f"""
+WITH s AS (SELECT *, max(ts) OVER (PARTITION BY icao24) AS newest FROM flight_states
+           WHERE ts BETWEEN {AS_OF_SQL} - INTERVAL 20 MINUTE AND {AS_OF_SQL}),
+moved AS (SELECT icao24, minute, radians(lat) AS lat, lon, radians(heading) AS course,
+                 velocity * (epoch({AS_OF_SQL}) + minute * 60 - epoch_us(ts) / 1e6) / 6371008.8 AS far
+          FROM s, (SELECT unnest(range(16)) AS minute)
+          WHERE ts = newest AND NOT on_ground AND {valid_sql('lat', 'lon')} AND isfinite(velocity) AND isfinite(heading)),
+turned AS (SELECT *, greatest(-1, least(1, sin(lat) * cos(far) + cos(lat) * sin(far) * cos(course))) AS sine FROM moved),
+places AS (SELECT icao24, minute, degrees(asin(sine)) AS lat,
+                  lon + degrees(atan2(sin(course) * sin(far) * cos(lat), cos(far) - sin(lat) * sine)) AS lon FROM turned),
+cells AS (SELECT icao24, min(minute) AS minute, {cell_sql('lat', 'lon')} AS cell
+          FROM (SELECT icao24, minute, lat, CASE WHEN lon > 180 THEN lon - 360 WHEN lon < -180 THEN lon + 360 ELSE lon END AS lon FROM places)
+          GROUP BY ALL),
+axes AS (SELECT icao24, min(minute) AS minute, CAST(split_part(cell, '_', 2) AS INTEGER) AS q, CAST(split_part(cell, '_', 3) AS INTEGER) AS r
+         FROM cells GROUP BY ALL),
+fresh AS (SELECT cell, last_updated, {label_report_sql('weather')} AS label, TRY_CAST(split_part(cell, '_', 2) AS INTEGER) AS q,
+                 TRY_CAST(split_part(cell, '_', 3) AS INTEGER) AS r
+          FROM cell_weather WHERE weather IS NOT NULL AND last_updated >= {AS_OF_SQL} - INTERVAL 60 MINUTE)
+SELECT icao24, f.cell, {AS_OF_SQL} + min(minute) * INTERVAL 1 MINUTE AS at, any_value(last_updated) AS weather_ts, any_value(label) AS label
+FROM axes a JOIN fresh f ON abs(a.q - f.q) <= 5 AND abs(a.r - f.r) <= 5 AND abs(a.q - f.q + a.r - f.r) <= 5
+GROUP BY icao24, f.cell
+"""
+
+
+def upcoming_weather(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Weather that each airborne aircraft comes near in the next 15 minutes."""
+    return N.upcoming_weather(_t(spark, tables_dir, "flight_states"), _t(spark, tables_dir, "cell_weather"), as_of)
+
+
+WEATHER_AREAS_SQL = f"""
+WITH RECURSIVE c AS (
+  SELECT cell, json_extract_string(weather, '$.weather[0].main') AS label, TRY_CAST(split_part(cell, '_', 2) AS INTEGER) AS q,
+         TRY_CAST(split_part(cell, '_', 3) AS INTEGER) AS r
+  FROM cell_weather
+  WHERE last_updated >= {AS_OF_SQL} - INTERVAL 60 MINUTE AND json_valid(weather)
+    AND json_type(json_extract(weather, '$.weather[0].main')) = 'VARCHAR' AND json_extract_string(weather, '$.weather[0].main') <> ''),
+links AS (SELECT a.cell, b.cell AS near FROM c a JOIN c b ON a.label = b.label
+            AND abs(a.q - b.q) <= 5 AND abs(a.r - b.r) <= 5 AND abs(a.q - b.q + a.r - b.r) <= 5),
+reached AS (SELECT cell, cell AS near FROM c UNION SELECT r.cell, l.near FROM reached r JOIN links l ON r.near = l.cell),
+areas AS (SELECT cell, min(near) AS area FROM reached GROUP BY cell),
+seen AS (SELECT area, count(DISTINCT icao24) AS aircraft FROM flight_states s JOIN areas a ON s.cell = a.cell
+         WHERE ts >= {AS_OF_SQL} - INTERVAL 20 MINUTE GROUP BY area)
+SELECT a.area, any_value(label) AS label, count(*) AS cells, coalesce(any_value(aircraft), 0) AS aircraft
+FROM areas a JOIN c ON a.cell = c.cell LEFT JOIN seen ON a.area = seen.area GROUP BY a.area
+"""
+
+
+def weather_areas(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Neighbouring cells under the same weather as areas, with the aircraft inside them."""
+    return Z.weather_areas(_t(spark, tables_dir, "cell_weather"), _t(spark, tables_dir, "flight_states"), as_of, _store(spark, "areas"))

@@ -44,7 +44,12 @@ def label_report_sql(payload: str) -> str:
 
 
 def temp_sql(payload: str) -> str:
-    t = f"json_extract({payload}, '$.main.temp')"
+    return number_sql(payload, "main.temp")
+
+
+def number_sql(payload: str, path: str) -> str:
+    """A JSON number at a path of the payload as a double, else NULL."""
+    t = f"json_extract({payload}, '$.{path}')"
     return (f"(CASE WHEN json_valid({payload}) AND json_type({t}) IN ('DOUBLE', 'BIGINT', 'UBIGINT') "
             f"THEN CAST({t} AS DOUBLE) END)")
 
