@@ -27,8 +27,8 @@ from skyweave.session import run_folder
 TRIGGER = 32
 #: Phrases that a task compares with each other before it passes them on.
 TASK_PHRASES = 1_000_000
-#: A place holds the first window's start, how many windows there are, and a mark of the text.
-COUNT_BITS, MARK_BITS = 8, 20
+#: A place holds the first window's start and how many windows there are.
+COUNT_BITS = 8
 
 CUT = T.StructType([T.StructField("kept", T.BinaryType()), *(
     T.StructField(name, T.LongType()) for name in ("n_bytes", "n_removed", "n_spans"))])
@@ -60,12 +60,12 @@ def phrases(texts: Texts, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarr
     return starts, ends - starts, hashes[triggers[starts]], texts.fingerprints(starts, ends + length - 1) | np.uint64(1)
 
 
-def _place(start: np.ndarray, count: np.ndarray, mark: np.ndarray) -> np.ndarray:
-    return start.astype(np.int64) << (COUNT_BITS + MARK_BITS) | count.astype(np.int64) << MARK_BITS | mark
+def _place(start: np.ndarray, count: np.ndarray) -> np.ndarray:
+    return start.astype(np.int64) << COUNT_BITS | count.astype(np.int64)
 
 
-def _unplace(place: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    return place >> (COUNT_BITS + MARK_BITS), place >> MARK_BITS & ((1 << COUNT_BITS) - 1), place & ((1 << MARK_BITS) - 1)
+def _unplace(place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return place >> COUNT_BITS, place & ((1 << COUNT_BITS) - 1)
 
 
 def _parse(length: int):
@@ -75,17 +75,18 @@ def _parse(length: int):
 
         def rows() -> pa.RecordBatch:
             own = pa.concat_arrays(ids)
-            document, trigger, phrase, place = (np.concatenate(column) for column in zip(*parts, strict=True))
+            document, trigger, phrase, place, digest = (np.concatenate(column) for column in zip(*parts, strict=True))
             rank = pc.rank(own, sort_keys="ascending", null_placement="at_start", tiebreaker="dense").to_numpy()[document]
-            order = np.lexsort((place, rank, phrase, trigger))
-            document, trigger, phrase, place, rank = document[order], trigger[order], phrase[order], place[order], rank[order]
+            order = np.lexsort((place, digest, rank, phrase, trigger))
+            document, trigger, phrase, place, digest, rank = (column[order] for column in (document, trigger, phrase, place, digest, rank))
             again = np.zeros(len(order), bool)
             again[1:] = (trigger[1:] == trigger[:-1]) & (phrase[1:] == phrase[:-1])
             once = ~again  # of phrases that repeated rows bring, one is left
-            once[1:] |= (place[1:] != place[:-1]) | (rank[1:] != rank[:-1])
+            once[1:] |= (place[1:] != place[:-1]) | (digest[1:] != digest[:-1]) | (rank[1:] != rank[:-1])
             trigger = np.where(again, mix(place.view(np.uint64) + rank.astype(np.uint64)), trigger)  # spread them
             return pa.record_batch([pa.array(trigger.view(np.int64)[once]), pa.array(np.where(again, 0, phrase.view(np.int64))[once]),
-                                    own.take(pa.array(document[once])), pa.array(place[once])], ["trigger", "phrase", "doc_id", "place"])
+                                    own.take(pa.array(document[once])), pa.array(place[once]), pa.array(digest[once])],
+                                   ["trigger", "phrase", "doc_id", "place", "digest"])
 
         found = 0
         for batch in batches:
@@ -93,9 +94,9 @@ def _parse(length: int):
                 texts = Texts(block.column(2))
                 starts, counts, trigger, phrase = phrases(texts, length)
                 owner = texts.owner(starts)
-                place = _place(starts - texts.offsets[owner], counts, block.column(1).to_numpy()[owner])
+                place = _place(starts - texts.offsets[owner], counts)
                 ids.append(block.column(0))
-                parts.append((owner + documents, trigger, phrase, place))
+                parts.append((owner + documents, trigger, phrase, place, block.column(1).to_numpy()[owner]))
                 documents, found = documents + len(texts), found + len(starts)
                 if found > TASK_PHRASES:
                     yield rows()
@@ -112,7 +113,7 @@ def _once(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not batch.num_rows:
             continue
         new = np.ones(batch.num_rows, bool)
-        numbers = [name for name in ("trigger", "phrase", "place") if name in batch.schema.names]
+        numbers = [name for name in ("trigger", "phrase", "place", "digest") if name in batch.schema.names]
         new[1:] = np.any([np.diff(batch[name].to_numpy()) != 0 for name in numbers], axis=0)
         alike = np.flatnonzero(~new)
         new[alike] = ~_same(batch["doc_id"].take(pa.array(alike)), batch["doc_id"].take(pa.array(alike - 1)))
@@ -161,25 +162,26 @@ def _settle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _found(batch: pa.RecordBatch, rows: np.ndarray, repeats: bool) -> pa.RecordBatch:
     part = batch.take(pa.array(rows, pa.int64()))
     trigger = pa.nulls(len(rows), pa.int64()) if repeats else part.column(0)
-    return pa.record_batch([trigger, part.column(2), part.column(3)], ["trigger", "doc_id", "place"])
+    return pa.record_batch([trigger, *part.columns[2:]], ["trigger", "doc_id", "place", "digest"])
 
 
 def _excerpts(length: int):
     """The bytes of the phrases that each text is asked for."""
     def excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in blocks(batch, 1):
-                texts, asked = Texts(block.column(1)), block.column(2)
+            for block in blocks(batch, 2):
+                texts, asked = Texts(block.column(2)), block.column(3)
                 owner = np.repeat(np.arange(len(texts)), pc.list_value_length(asked).to_numpy(zero_copy_only=False).astype(int))
                 triggers, places = asked.flatten().flatten()
-                starts, counts, _ = _unplace(places.to_numpy())
+                starts, counts = _unplace(places.to_numpy())
                 sizes = counts + length - 1
                 begins = texts.offsets[owner] + starts
                 ends = np.cumsum(sizes)
                 at = np.repeat(begins - ends + sizes, sizes) + np.arange(sizes.sum())
                 offsets = np.concatenate([[0], ends]).astype(np.int32)
                 data = pa.Array.from_buffers(pa.binary(), len(owner), [None, pa.py_buffer(offsets), pa.py_buffer(texts.data[at])])
-                yield pa.record_batch([triggers, block.column(0).take(pa.array(owner)), places, data], ["trigger", "doc_id", "place", "bytes"])
+                ids, digests = (block.column(k).take(pa.array(owner)) for k in (0, 1))
+                yield pa.record_batch([triggers, ids, places, digests, data], ["trigger", "doc_id", "place", "digest", "bytes"])
     return excerpts
 
 
@@ -208,9 +210,9 @@ def _compare(length: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trigger, seen = None, np.empty(0, np.uint64)  # windows of the trigger at the end of the last block
         for batch in _once(batches):
-            for block in blocks(batch, 3):
+            for block in blocks(batch, 4):
                 own = block.column(0).to_numpy()
-                texts = Texts(block.column(3))
+                texts = Texts(block.column(4))
                 counts = texts.sizes - length + 1
                 ends = np.cumsum(counts)
                 row = np.repeat(np.arange(len(own)), counts)
@@ -233,9 +235,10 @@ def _compare(length: int):
                 finish = repeated.copy()
                 finish[:-1] &= ~repeated[1:] | (row[1:] != row[:-1])
                 begin, finish = np.flatnonzero(begin), np.flatnonzero(finish) + 1
-                start, _, mark = _unplace(block.column(2).to_numpy()[row[begin]])
-                place = _place(start + begin - (ends - counts)[row[begin]], finish - begin, mark)
-                yield pa.record_batch([block.column(1).take(pa.array(row[begin])), pa.array(place)], ["doc_id", "place"])
+                start, _ = _unplace(block.column(2).to_numpy()[row[begin]])
+                place = _place(start + begin - (ends - counts)[row[begin]], finish - begin)
+                ids, digests = (block.column(k).take(pa.array(row[begin])) for k in (1, 3))
+                yield pa.record_batch([ids, pa.array(place), digests], ["doc_id", "place", "digest"])
     return compare
 
 
@@ -245,7 +248,7 @@ def _cut(length: int, characters: bool):
         kept, figures = [], []
         for raw, places in zip(text.cast(pa.large_binary()), repeats, strict=True):
             data = np.frombuffer(raw.as_py() or b"", np.uint8)
-            starts, counts, _ = _unplace(places.values.to_numpy() if places.is_valid else np.empty(0, np.int64))
+            starts, counts = _unplace(places.values.to_numpy() if places.is_valid else np.empty(0, np.int64))
             steps = np.bincount(starts, minlength=len(data) + 1) - np.bincount(starts + counts + length - 1, minlength=len(data) + 1)
             gone = np.cumsum(steps[:-1]) > 0
             if characters:
@@ -266,38 +269,39 @@ def remove_repeated_passages(docs: DataFrame, length: int = 100, doc_id: str = "
     id, or before in the same text. Texts are compared as they came, so it doesn't matter what
     else is removed. A null or empty text has 0 bytes. A null id comes before all others. Rows
     with the same id and text count as one document and all get its result; those with the same
-    id and another text are ordered by where the passage stands. `length` is 33 to 280.
+    id and another text come in the order of a hash of their texts. `length` is 33 to 280.
     """
     if not TRIGGER < length <= TRIGGER + (1 << COUNT_BITS) - 8:
         raise ValueError("length must be 33 to 280")
-    folder, id_type = run_folder(docs.sparkSession, "passages"), docs.schema[doc_id].dataType.simpleString()
-    mark = F.pmod(F.xxhash64(F.col(f"`{text}`")), F.lit(1 << MARK_BITS))
-    source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), mark.alias("mark"), F.col(f"`{text}`").alias("text"))
-    parsed = source.where("text is not null").mapInArrow(_parse(length), f"trigger long, phrase long, doc_id {id_type}, place long")
-    parsed.repartition("trigger").sortWithinPartitions("trigger", "phrase", "doc_id", "place").mapInArrow(
-        _settle, f"trigger long, doc_id {id_type}, place long").write.parquet(f"{folder}/settled")
-    settled = docs.sparkSession.read.parquet(f"{folder}/settled")
+    spark, folder, id_type = docs.sparkSession, run_folder(docs.sparkSession, "passages"), docs.schema[doc_id].dataType.simpleString()
+    source = docs.select(F.col(f"`{doc_id}`").alias("doc_id"), F.xxhash64(F.col(f"`{text}`")).alias("digest"), F.col(f"`{text}`").alias("text"))
+    found = f"trigger long, doc_id {id_type}, place long, digest long"
+    parsed = source.where("text is not null").mapInArrow(_parse(length), f"trigger long, phrase long, doc_id {id_type}, place long, digest long")
+    parsed.repartition("trigger").sortWithinPartitions("trigger", "phrase", "doc_id", "digest", "place").mapInArrow(
+        _settle, found).write.parquet(f"{folder}/settled")
+    settled = spark.read.parquet(f"{folder}/settled")
 
     asked = _by_text(settled.where("trigger is not null"), F.struct("trigger", "place"))
-    excerpts = source.join(asked.hint("shuffle_hash"), _same_text(F.col("doc_id"), F.col("mark"))).select("doc_id", "text", "found").mapInArrow(
-        _excerpts(length), f"trigger long, doc_id {id_type}, place long, bytes binary")
-    excerpts.repartition("trigger").sortWithinPartitions("trigger", "doc_id", "place").mapInArrow(
-        _compare(length), f"doc_id {id_type}, place long").write.parquet(f"{folder}/compared")
-    compared = docs.sparkSession.read.parquet(f"{folder}/compared")
+    excerpts = source.join(asked.hint("shuffle_hash"), _same_text(F.col("doc_id"), F.col("digest"))).select(
+        "doc_id", "digest", "text", "found").mapInArrow(_excerpts(length), f"{found}, bytes binary")
+    excerpts.repartition("trigger").sortWithinPartitions("trigger", "doc_id", "digest", "place").mapInArrow(
+        _compare(length), f"doc_id {id_type}, place long, digest long").write.parquet(f"{folder}/compared")
+    compared = spark.read.parquet(f"{folder}/compared")
 
-    repeats = _by_text(settled.where("trigger is null").select("doc_id", "place").union(compared), F.col("place"))
-    joined = docs.join(repeats.hint("shuffle_hash"), _same_text(F.col(f"`{doc_id}`"), mark), "left")
-    cut = F.arrow_udf(_cut(length, characters), CUT)(F.col(f"`{text}`"), F.col("found"))
-    return joined.withColumn("found", cut).select(*[docs[f"`{c}`"] for c in docs.columns if c != result], F.col("found").alias(result))
+    repeats = _by_text(settled.where("trigger is null").select("doc_id", "place", "digest").union(compared), F.col("place"))
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"))  # no name in it can clash
+    own_text = F.col("row")[text]
+    cut = F.arrow_udf(_cut(length, characters), CUT)(own_text, F.col("found"))
+    joined = rows.join(repeats.hint("shuffle_hash"), _same_text(F.col("row")[doc_id], F.xxhash64(own_text)), "left")
+    return joined.select(*[F.col("row")[c].alias(c) for c in docs.columns if c != result], cut.alias(result))
 
 
 def _by_text(places: DataFrame, value: Column) -> DataFrame:
-    own_mark = F.col("place").bitwiseAND(F.lit((1 << MARK_BITS) - 1))
-    return places.groupBy(F.col("doc_id").alias("own_id"), own_mark.alias("own_mark")).agg(F.collect_list(value).alias("found"))
+    return places.groupBy(F.col("doc_id").alias("own_id"), F.col("digest").alias("own_digest")).agg(F.collect_list(value).alias("found"))
 
 
-def _same_text(doc_id: Column, mark: Column) -> Column:
-    return doc_id.eqNullSafe(F.col("own_id")) & (mark == F.col("own_mark"))
+def _same_text(doc_id: Column, digest: Column) -> Column:
+    return doc_id.eqNullSafe(F.col("own_id")) & (digest == F.col("own_digest"))
 
 
 def unrepeated_texts(docs: DataFrame) -> DataFrame:

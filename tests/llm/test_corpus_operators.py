@@ -124,6 +124,23 @@ def test_repeated_rows_keep_their_text(spark, key, parts):
     assert sorted((r.doc_id == 2, bytes(r.kept).decode()) for r in found) == [(False, first + common)] * 3 + [(True, last)] * 2
 
 
+def test_many_texts_without_an_id_stay_apart(spark):
+    """The texts are invented: the first half is unique, the second half starts with a passage that all have."""
+    letters = random.Random(9)
+    common = "".join(letters.choices("abcdefgh ", k=150))
+    own = ["".join(letters.choices("abcdefgh ", k=120)) for _ in range(4000)]
+    texts = own[:2000] + [common + text for text in own[2000:]]
+    docs = spark.createDataFrame([(None, text, 1, "x") for text in texts], "doc_id long, text string, found int, own_id string")
+    cut = passages.remove_repeated_passages(docs)
+    assert cut.columns == [*docs.columns, "passages"]
+    kept = [bytes(r.kept).decode() for r in cut.select("passages.kept").collect()]
+    assert sum(text.startswith(common) for text in kept) == 1
+    assert set(own[:2000]) <= set(kept)
+    # Where the passage ends, a few letters may go on like in another text.
+    assert sorted(text[-110:] for text in kept) == sorted(text[-110:] for text in own)
+    assert sum(len(text) > 120 for text in kept) == 1
+
+
 def test_suffix_array_orders_places_by_what_follows():
     data = b"abracadabra abracadabra" * 5 + b"bra"
     order, group = passages.suffix_array(np.frombuffer(data, np.uint8), 33)
@@ -137,8 +154,8 @@ def test_phrases_compare_alike_in_one_batch_and_one_by_one():
     letters = random.Random(3)
     common = bytes(letters.choices(b"abcd", k=120))
     texts = [bytes(letters.choices(b"xyz", k=n)) + common[n:] + bytes(letters.choices(b"xyz", k=n)) for n in (0, 5, 9, 5, 2, 30)]
-    rows = pa.record_batch([pa.array([1, 1, 1, 1, 2, 2]), pa.array(range(6)), pa.array([0] * 6), pa.array(texts)],
-                           ["trigger", "doc_id", "place", "bytes"])
+    rows = pa.record_batch([pa.array([1, 1, 1, 1, 2, 2]), pa.array(range(6)), pa.array([0] * 6), pa.array([0] * 6), pa.array(texts)],
+                           ["trigger", "doc_id", "place", "digest", "bytes"])
     def found(batches):
         return [row for batch in passages._compare(100)(iter(batches)) for row in batch.to_pylist()]
     seen, repeated = set(), 0
