@@ -41,7 +41,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Measurements, failed rules and verdict of each document."""
-    return quality.judge_documents(_table(spark, tables_dir, "documents"))
+    return quality.judge_documents(_table(spark, tables_dir, "documents"), labels=_table(spark, tables_dir, "labels"))
 
 
 def document_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

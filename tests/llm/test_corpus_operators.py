@@ -64,6 +64,27 @@ def test_quality_measurements(docs, rows):
         assert row.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
 
 
+def test_hostile_words_are_learned_from_labels(spark):
+    """Invented words: "grolk" marks toxic texts; one text with "copied" is there 50 times, and a long one repeats "often"."""
+    draw = random.Random(4)
+    vocabulary = ["".join(draw.choices("abdeilnorst", k=5)) for _ in range(300)]
+    def prose(*more):
+        words = draw.choices(vocabulary, k=80)
+        for word in more:
+            words.insert(draw.randrange(1, 80), word)
+        return " ".join(words)
+    copy = prose("copied")
+    texts = [(prose(), 0) for _ in range(200)] + [(prose("Grolk"), 1) for _ in range(30)] + [(copy, 1)] * 50 + [(prose(*["often"] * 40), 1)]
+    labels = [(k, toxic) for k, (_, toxic) in enumerate(texts)] + [(0, None), (None, 1), (3, 0)]
+    asked = [prose("grolk", "GROLK"), prose("grolk"), prose("copied", "copied"), prose("often", "often"), prose("idiot", "morons"),
+             " ".join(["grolk", *draw.choices(vocabulary, k=600), "grolk"])]
+    docs = spark.createDataFrame([*((k, text) for k, (text, _) in enumerate(texts)), *((1000 + k, text) for k, text in enumerate(asked))],
+                                 "doc_id long, text string")
+    ledger = quality.quality_ledger(docs, labels=spark.createDataFrame(labels, "doc_id long, toxic int"))
+    found = ledger.where("doc_id >= 1000").orderBy("doc_id").select("ledger.n_hostile").collect()
+    assert [r.n_hostile for r in found] == [2, 1, 0, 0, 2, 1]
+
+
 def test_ablation_counts_what_only_one_rule_rejects(docs):
     ledger = quality.quality_ledger(docs)
     figures = {r.rule: (r.n_failed, r.n_only) for r in quality.ablation(ledger, "base").collect()}

@@ -15,6 +15,7 @@ def tables(spark, tmp_path_factory):
     path = str(tmp_path_factory.mktemp("tables"))
     items = [("a", "How many marbles does the clockmaker keep in the seventh drawer"), ("b", "purple Zanzibar theorem"), ("c", "of the house"), (None, None)]
     spark.createDataFrame(items, "item_id string, text string").write.parquet(f"{path}/benchmark.parquet")
+    spark.createDataFrame([(1, 1, 0), (None, 0, 1)], "doc_id long, quality int, toxic int").write.parquet(f"{path}/labels.parquet")
     return path
 
 
