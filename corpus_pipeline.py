@@ -21,9 +21,12 @@ EVERYDAY = 0.001
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules. Null, empty and very short texts don't."""
-    ledger = "quality ledger"
-    return quality_ledger(docs, ledger=ledger).where(passes(F.col(f"`{ledger}`.failures"))).drop(ledger)
+    """Documents that pass the quality rules. Null, empty and very short texts don't.
+
+    What makes a text hostile is learned from the table `labels`.
+    """
+    ledger, labels = "quality ledger", spark.read.parquet(f"{tables_dir}/labels.parquet")
+    return quality_ledger(docs, ledger=ledger, labels=labels).where(passes(F.col(f"`{ledger}`.failures"))).drop(ledger)
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
