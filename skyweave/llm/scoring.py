@@ -159,13 +159,16 @@ def expectation(contexts: DataFrame, weights: np.ndarray) -> np.ndarray:
     return sum((np.frombuffer(row["sums"]).reshape(weights.shape) for row in parts), np.zeros_like(weights))
 
 
-def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame, path: str, text: str = "text") -> DataFrame:
-    """All other columns of `docs`, and `n_tokens`, `n_known`, `base_score` and `score` of each text.
+def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame, path: str, text: str = "text", result: str = "scores") -> DataFrame:
+    """All other columns of `docs`, and a struct `result` of `n_tokens`, `n_known`, `base_score` and `score` of each text.
 
+    `docs` may have columns of any names but that of `result`.
     Scores are log10 probabilities: `base_score` counts words alone, `score` is the model's.
     A null or empty text has one token, its end. Each row is scored for itself, repeated ones too.
     """
-    keep = [c for c in docs.columns if c != text]
+    if result in docs.columns:
+        raise ValueError(f"the documents already have a column {result!r}; name another one for the scores")
+    keep = {f"kept {k}": c for k, c in enumerate(docs.columns) if c != text}
     normal = np.stack([np.logaddexp.reduce(row + model.weights[1], axis=1) for row in model.weights[0]])
     names = ["key", "n_tokens", "n_known", "logs", "class_score", "rare"]
 
@@ -190,8 +193,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame, path: s
                     [*keep, *names])
                 key += n
 
-    source = docs.select(F.col(f"`{text}`"), *[F.col(f"`{c}`") for c in keep])
-    schema = docs.select(*[F.col(f"`{c}`") for c in keep]).schema
+    kept = [F.col(f"`{c}`").alias(name) for name, c in keep.items()]
+    source, schema = docs.select(F.col(f"`{text}`"), *kept), docs.select(*kept).schema
     for name, kind in zip(names, ("long", "long", "long", "double", "double", T.ArrayType(T.LongType())), strict=True):
         schema = schema.add(name, kind)
     source.mapInArrow(score, schema).write.parquet(path)
@@ -200,9 +203,11 @@ def score_texts(docs: DataFrame, model: LanguageModel, words: DataFrame, path: s
     more = seen.groupBy("key").agg(F.count("*").alias("more_known"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs"))
     extra = F.coalesce("more_logs", F.lit(0.0))
     return scored.join(more, "key", "left").select(
-        *[F.col(f"`{c}`") for c in keep], "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
-        (F.col("logs") + extra - F.col("n_tokens") * float(np.log10(model.total + model.distinct + 1))).alias("base_score"),
-        (F.col("class_score") + extra).alias("score"))
+        *[F.col(f"`{name}`").alias(c) for name, c in keep.items()],
+        F.struct(
+            "n_tokens", (F.col("n_known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
+            (F.col("logs") + extra - F.col("n_tokens") * float(np.log10(model.total + model.distinct + 1))).alias("base_score"),
+            (F.col("class_score") + extra).alias("score")).alias(result))
 
 
 def document_scores(docs: DataFrame) -> DataFrame:
@@ -213,4 +218,5 @@ def document_scores(docs: DataFrame) -> DataFrame:
     model = train_scorer(texts, words, f"{folder}/features")
     rows = docs.select("doc_id", out.alias("held_out"), "text")
     return score_texts(rows, model, words, f"{folder}/scored").select(
-        "doc_id", "held_out", "n_tokens", "n_known", F.lit(model.total).cast("long").alias("train_tokens"), "base_score", "score")
+        "doc_id", "held_out", "scores.n_tokens", "scores.n_known", F.lit(model.total).cast("long").alias("train_tokens"),
+        "scores.base_score", "scores.score")

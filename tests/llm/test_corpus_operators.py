@@ -267,6 +267,41 @@ def test_rare_words_are_counted_by_the_join(docs, monkeypatch):
     assert {r.doc_id: r.base_score for r in scoring.document_scores(docs).collect()} == pytest.approx(whole)
 
 
+def test_scores_are_products_of_class_and_word_chances(docs, rows, tmp_path, monkeypatch):
+    """Also with columns that are named like the results, and with words that only a join finds."""
+    monkeypatch.setattr(scoring, "FREQUENT_WORDS", 250)
+    words = scoring.count_words(docs.select("text"), f"{tmp_path}/words")
+    model = scoring.train_scorer(docs.select("text"), words, f"{tmp_path}/features")
+    clashing = {name: F.lit(name) for name in ("n_tokens", "n_known", "logs", "rare", "score", "word", "more_logs")}
+    table = scoring.score_texts(docs.withColumns(clashing), model, words, f"{tmp_path}/scored", result="found")
+    assert table.columns == ["doc_id", "key", "n_words", *clashing, "found"]
+    found = {r.doc_id: r for r in table.collect()}
+    assert len(found) == len(rows) and all(r[name] == name for r in found.values() for name in clashing)
+
+    split = {key: [*SPACED.findall((text or "").translate(LOWER)), ""] for key, text in rows}
+    counts = Counter(word for tokens in split.values() for word in tokens)
+    own = {mark: k for k, mark in enumerate(model.own.tolist())}
+    classes = {}
+    for word in counts:
+        mark, ending = int(scoring.tokens(pa.array([word]))[0][0]), (b"\0" + word.encode())[-2:]
+        shared = (ending[1] * 31 + ending[0]) % scoring.SHARED_CLASSES if word else 0
+        classes[word] = own.get(mark, scoring.OWN_CLASSES + shared)
+    sizes = Counter({k: 1 for k in range(scoring.OWN_CLASSES, scoring.CLASSES)})
+    for word, n in counts.items():
+        sizes[classes[word]] += n + 1
+    for key, tokens in split.items():
+        score, skip, last = 0.0, classes[""], classes[""]
+        for word in tokens:
+            odds = np.exp(model.weights[0, last] + model.weights[1, skip])
+            score += math.log10(odds[classes[word]] / odds.sum())
+            if classes[word] >= scoring.OWN_CLASSES:
+                score += math.log10((counts[word] + 1) / sizes[classes[word]])
+            skip, last = last, classes[word]
+        assert found[key].found.score == pytest.approx(score), key
+    with pytest.raises(ValueError, match="already have a column"):
+        scoring.score_texts(docs, model, words, f"{tmp_path}/again", result="key")
+
+
 def test_languages_of_held_out_texts(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     found = language.document_languages(docs).join(docs.select("doc_id", "lang"), "doc_id").where("held_out and lang is not null")
