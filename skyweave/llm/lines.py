@@ -1,9 +1,10 @@
 """Lines that many documents share, found with levelled sorted runs of line hashes.
 
-Documents arrive in batches, those with the largest ids first. Each batch is anti-joined with
-the runs: keys that no run holds yet become a new run, so every key stands in one run only,
-with the largest id that has it. Runs of a level are merged into one of the next level when
-there are enough of them. Only hashes and ids are shuffled, and no Python runs on the executors.
+Documents arrive in batches, those with the largest ids first. Each batch is joined with the
+runs once: keys that no run holds yet become a new run, so every key stands in one run only,
+with the largest id that has it; the others are stored beside it and only counted. Runs of a
+level are merged into one of the next level when it is full and another comes. Only hashes
+and ids are shuffled, and no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -38,28 +39,30 @@ class LineRuns:
 
     def _write(self, rows: DataFrame, kind: str) -> DataFrame:
         path, self._written = f"{self.path}/{kind}-{self._written}", self._written + 1
-        rows.write.parquet(path)
+        rows.sortWithinPartitions("key").write.parquet(path)
         return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
     def add(self, batch: DataFrame) -> None:
         """Take in a batch of (key, keeper, docs) with one row per key; earlier batches keep their keepers."""
-        held = self.rows()
+        self._make_room(0)
+        held, columns = self.rows(), ["key", "keeper", "docs"]
         if held is None:
-            new = batch
+            run = self._write(batch.select(columns), "level-0")
         else:
-            keys = held.select("key").hint("merge")
-            new = batch.join(keys, "key", "left_anti")
-            self.repeats.append(self._write(batch.join(keys, "key", "left_semi").select("key", "docs"), "repeats"))
-        self._place(new, 0)
+            keys = held.select("key", F.lit(True).alias("held")).hint("merge")
+            met = self._write(batch.join(keys, "key", "left").select(*columns, "held"), "level-0")
+            self.repeats.append(met.where("held").select("key", "docs"))
+            run = met.where("held is null").select(columns)
+        self.levels[0].append(run)
 
-    def _place(self, rows: DataFrame, level: int) -> None:
+    def _make_room(self, level: int) -> None:
         if level == len(self.levels):
             self.levels.append([])
-        runs = self.levels[level]
-        runs.append(self._write(rows.sortWithinPartitions("key"), f"level-{level}"))
-        if len(runs) == self.fanout:
+        if len(self.levels[level]) == self.fanout:
+            self._make_room(level + 1)
+            merged = reduce(DataFrame.union, self.levels[level]).repartition("key")
+            self.levels[level + 1].append(self._write(merged, f"level-{level + 1}"))
             self.levels[level] = []
-            self._place(reduce(DataFrame.union, runs).repartition("key"), level + 1)
 
     def shared_by(self, least: int) -> DataFrame:
         """(key, keeper) of the keys that at least so many documents of all batches have."""
@@ -88,10 +91,14 @@ def _hashes(text: Column, least_chars: int) -> Column:
 
 
 def _batch_of(docs: DataFrame, batches: int) -> Column:
-    """The number of a document's batch by its id: largest ids first, null last. Only `batches` bounds reach the driver."""
+    """The number of a document's batch by its id, below `batches`: largest ids first, null last.
+
+    Only the bounds of ranges reach the driver. However many ranges there are, neighbours share a batch.
+    """
     ordered = docs.select("doc_id").where("doc_id is not null").repartitionByRange(batches, F.desc("doc_id"))
-    bounds = ordered.groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("least")).sort(F.desc("least")).collect()
-    later = [F.when(F.col("doc_id") < F.lit(row.least), 1).otherwise(0) for row in bounds[:-1]]
+    ranges = ordered.groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("least")).sort(F.desc("least")).collect()
+    each = max(1, -(-len(ranges) // batches))
+    later = [F.when(F.col("doc_id") < F.lit(row.least), 1).otherwise(0) for row in ranges[:-1][each - 1::each]]
     return F.when(F.col("doc_id").isNull(), len(later)).otherwise(reduce(Column.__add__, later, F.lit(0)))
 
 
@@ -112,9 +119,8 @@ def drop_shared_lines(docs: DataFrame, least_chars: int = 40, least_docs: int =
     # A null id is counted by its presence, since a distinct count leaves nulls out.
     documents = F.count_distinct("doc_id") + F.max(F.col("doc_id").isNull().cast("int"))
     held.where("key is not null").groupBy("batch", F.unhex("key").alias("key")).agg(
-        F.max("doc_id").alias("keeper"), documents.alias("docs")).write.partitionBy("batch").parquet(f"{folder}/batches")
-    stored = spark.read.schema(f"key binary, keeper {source.schema['doc_id'].dataType.simpleString()}, docs long, batch int").parquet(
-        f"{folder}/batches")
+        F.max("doc_id").alias("keeper"), documents.alias("docs")).sortWithinPartitions("batch", "key").write.parquet(f"{folder}/batches")
+    stored = spark.read.parquet(f"{folder}/batches")
 
     runs = LineRuns(f"{folder}/runs")
     for number in range(batches):

@@ -1,6 +1,7 @@
 """Shared lines against a plain version, on small rows with odd ones."""
 
 import hashlib
+import os
 from collections import defaultdict
 
 import pytest
@@ -45,6 +46,16 @@ def test_shared_lines(spark, batches):
     assert sorted(found, key=str) == plain(rows)
 
 
+def test_ids_in_more_ranges_than_batches(spark, monkeypatch):
+    rows = made_up_rows()
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    ranged = type(docs).repartitionByRange
+    monkeypatch.setattr(type(docs), "repartitionByRange", lambda self, number, *by: ranged(self, 5 * number, *by))
+    assert {r[0] for r in docs.select(lines._batch_of(docs, 3)).distinct().collect()} == {0, 1, 2}
+    cut = lines.document_lines(docs.repartition(5))
+    assert sorted((tuple(r) for r in cut.collect()), key=str) == plain(rows)
+
+
 def test_few_documents_keep_their_lines(spark):
     rows = [(k, COMMON) for k in range(4)] + [(0, COMMON)] * 3
     found = lines.document_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
@@ -60,3 +71,11 @@ def test_runs_are_merged_and_hold_each_key_once(spark, tmp_root):
     assert [len(level) for level in runs.levels] == [1, 2]
     assert sorted((r.key[0], r.keeper) for r in runs.rows().collect()) == [(k, max(0, k - 3)) for k in range(10)]
     assert sorted(r.key[0] for r in runs.shared_by(4).collect()) == [3, 4, 5, 6]
+
+
+def test_each_batch_is_written_once(spark, tmp_root):
+    runs = lines.LineRuns(tmp_root, fanout=4)
+    for number in range(8):
+        runs.add(spark.createDataFrame([(b"common", number, 1), (bytes([number]), number, 1)], "key binary, keeper long, docs long"))
+    assert len(os.listdir(tmp_root)) == 9  # eight batches and one merge
+    assert [tuple(r) for r in runs.shared_by(8).collect()] == [(b"common", 0)]
